@@ -24,4 +24,4 @@ def lenient_int(text: Column) -> Column:
 
 def period_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd`` text to a zone-less timestamp at midnight; NULL if invalid."""
-    return F.try_to_date(text, F.lit(PERIOD_FORMAT)).cast("timestamp_ntz")
+    return F.try_to_date(text, PERIOD_FORMAT).cast("timestamp_ntz")

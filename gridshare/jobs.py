@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import checks, filters, marts, quality, requests, serving, staging
+from gridshare.plans import (checks, feeds, filters, marts, quality, requests, serving,
+                             staging)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +62,13 @@ JOBS: dict[str, Job] = {
     "trailing_month": requests.run_trailing_month,
     "month_slices": requests.run_month_slices,
     "backfill_gaps": requests.run_backfill_gaps,
+    # landed pages
+    "parse_envelope": feeds.run_parse_envelope,
+    "coerce_value": feeds.run_coerce_value,
+    "value_rejects": feeds.run_value_rejects,
+    "page_audit": feeds.run_page_audit,
+    "record_key_drift": feeds.run_record_key_drift,
+    "page_completeness": feeds.run_page_completeness,
+    "slice_record_counts": feeds.run_slice_record_counts,
+    "facet_coverage": feeds.run_facet_coverage,
 }
