@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import (checks, feeds, filters, marts, quality, requests, serving,
-                             staging)
+from gridshare.plans import (checks, feeds, filters, loads, marts, quality, requests,
+                             serving, staging)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +71,9 @@ JOBS: dict[str, Job] = {
     "page_completeness": feeds.run_page_completeness,
     "slice_record_counts": feeds.run_slice_record_counts,
     "facet_coverage": feeds.run_facet_coverage,
+    # loads
+    "incremental_load": loads.run_incremental_load,
+    "historical_backfill": loads.run_historical_backfill,
+    "union_loads": loads.run_union_loads,
+    "load_counts": loads.run_load_counts,
 }

@@ -21,9 +21,9 @@ audited AS (
     FROM classified
 ),
 recs AS (
-    SELECT page_id, run_id, fetched_at, slice_start, CAST(pos AS INTEGER) AS position,
-           json_extract(body, '$.response.data[' || pos || ']') AS rec
-    FROM (SELECT *, unnest(range(CAST(records AS BIGINT))) AS pos FROM audited WHERE outcome = 'ok')
+    SELECT page_id, run_id, fetched_at, slice_start,
+           CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position, unnest(arr) AS rec
+    FROM (SELECT *, json_extract(body, '$.response.data[*]') AS arr FROM audited WHERE outcome = 'ok')
 ),
 typed AS (
     SELECT page_id, run_id, fetched_at, slice_start, position,
