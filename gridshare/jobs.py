@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import (checks, feeds, filters, loads, marts, quality, requests,
-                             serving, staging)
+from gridshare.plans import (checks, feeds, filters, loads, marts, quality, rebuild,
+                             requests, serving, staging)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,5 @@ JOBS: dict[str, Job] = {
     "historical_backfill": loads.run_historical_backfill,
     "union_loads": loads.run_union_loads,
     "load_counts": loads.run_load_counts,
+    "full_rebuild": rebuild.run_full_rebuild,
 }

@@ -210,3 +210,19 @@ def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, runs = read_feed_pages(spark, data_dir), read_load_runs(spark, data_dir)
     raw = read_raw(spark, data_dir)
     return offered_and_written(runs, pages, raw.select(*KEY_COLUMNS))
+
+
+def insert_if_absent(table: RawTable, batch: DataFrame, order: Sequence[Column] | None = None,
+                     load_id: str | None = None,
+                     load_time: dt.datetime | None = None) -> DataFrame:
+    """Append the batch rows whose fully non-NULL key is not stored yet (the
+    first of repeated keys under ``order``), plus every row with a NULL key
+    part.  Rows keep their own ids.  Stored keys are read only for the
+    batch's months.  A retry writes only the NULL-key rows again."""
+    table.ensure()
+    stored = table.keys_in_months(months_of(batch))
+    written = new_records(batch, stored, order or [F.col("id").asc()]).select(
+        *RAW_COLUMNS, F.lit(None).cast("bigint").alias("source_page_id"),
+        F.lit(None).cast("int").alias("source_position"))
+    table.append(written, "insert", load_id or uuid.uuid4().hex, load_time)
+    return written
