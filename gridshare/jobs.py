@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.plans import (checks, feeds, filters, loads, marts, quality, rebuild,
                              requests, serving, staging)
+from gridshare.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -77,4 +78,7 @@ JOBS: dict[str, Job] = {
     "union_loads": loads.run_union_loads,
     "load_counts": loads.run_load_counts,
     "full_rebuild": rebuild.run_full_rebuild,
+    # streaming
+    "stream_ingest": ingest.run_stream_ingest,
+    "stream_mart_refresh": ingest.run_stream_mart_refresh,
 }

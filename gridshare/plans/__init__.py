@@ -5,15 +5,3 @@ Transform functions take and return DataFrames.  Job functions named
 folder and return the job's result as a DataFrame.
 """
 
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what query ``name`` returns, over tables registered
-    as views under their own names; used to test the Spark jobs."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))

@@ -50,6 +50,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def month_ranges(column: str, months: Iterable[dt.date | None]):
     """A filter on a timestamp column selecting whole calendar months, as
     comparisons of the column itself so that the scan can use them."""
