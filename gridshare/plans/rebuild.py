@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import month_start
@@ -81,23 +81,26 @@ def _marts(staged: DataFrame) -> dict[str, DataFrame]:
             "monthly_share": monthly_share(staged)}
 
 
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` and return the rows written, observed
+    while writing rather than by reading the table again."""
+    seen = Observation()
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, [PART])
+    return seen.get["rows"]
+
+
 def full_rebuild(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace all four tables from ``raw``; returns rows stored per table.
 
     Fails, like the strict daily mart, when a day's total is exactly zero."""
+    counts = {}
     staging = _with_part(stg_energy_data(raw), "stg_energy_data")
-    replace_table(staging, warehouse.table_path("stg_energy_data"), [PART])
+    counts["stg_energy_data"] = _write_counted(staging, warehouse.table_path("stg_energy_data"))
     staged = warehouse.read("stg_energy_data")
     for name, mart in _marts(staged).items():
-        # Marts hold one row per bucket and label, so one file per month.
-        replace_table(_with_part(mart, name).repartition(PART), warehouse.table_path(name),
-                      [PART])
-    return stored_counts(warehouse)
-
-
-def stored_counts(warehouse: Warehouse) -> DataFrame:
-    counts = [(name, warehouse.read(name).count()) for name in TABLES]
-    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
+        counts[name] = _write_counted(_with_part(mart, name), warehouse.table_path(name))
+    return warehouse.spark.createDataFrame([(name, counts[name]) for name in TABLES],
+                                           "table_name string, row_count bigint")
 
 
 def refresh_months(warehouse: Warehouse, raw: DataFrame,
@@ -117,8 +120,7 @@ def refresh_months(warehouse: Warehouse, raw: DataFrame,
     overwrite_partitions(staging, warehouse.table_path("stg_energy_data"), [PART])
     staged = warehouse.read("stg_energy_data", months)
     for name, mart in _marts(staged).items():
-        overwrite_partitions(_with_part(mart, name).repartition(PART),
-                             warehouse.table_path(name), [PART])
+        overwrite_partitions(_with_part(mart, name), warehouse.table_path(name), [PART])
 
 
 def touched_months(batch: DataFrame) -> list[dt.date | None]:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.functions.calendar import month_start
+from gridshare.sinks.tables import append_rows
 from gridshare.schemas import KEY_COLUMNS, LINEAGE_COLUMNS, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 
 STORED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [
@@ -172,5 +173,5 @@ class RawTable:
         if count:
             stored = rows.select(*RAW_COLUMNS, *LINEAGE_COLUMNS,
                                  month_start(F.col("period")).alias(RAW_PARTITION))
-            stored.write.mode("append").partitionBy(RAW_PARTITION).parquet(self.path)
+            append_rows(stored, self.path, [RAW_PARTITION])
         return count

@@ -14,10 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridshare.session import fresh_folder
 
 
+def sized_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the table's partition columns before a write.
+
+    The rebalance hint lets adaptive execution split a large partition value
+    into advisory-sized tasks and merge small ones, so each partition folder
+    gets a few right-sized files instead of one file per upstream task."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str,
                   partition_by: Sequence[str] = ()) -> str:
     """Replace everything stored at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = sized_for_partitions(df, partition_by).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,14 +37,15 @@ def replace_table(df: DataFrame, path: str,
 def overwrite_partitions(df: DataFrame, path: str,
                          partition_by: Sequence[str]) -> str:
     """Replace only the partitions present in ``df``; others stay as stored."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sized_for_partitions(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
     return path
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Append ``df`` to the table at ``path``, creating it if absent."""
-    writer = df.write.mode("append")
+    writer = sized_for_partitions(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
