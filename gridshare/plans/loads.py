@@ -103,17 +103,16 @@ def as_raw_rows(records: DataFrame, load_time: dt.datetime) -> DataFrame:
 
 
 def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime,
-                     load_id: str | None = None) -> DataFrame:
+                     load_id: str | None = None) -> int:
     """Insert records whose full key is neither stored nor arrived earlier.
 
     Stored keys are read only for the batch's reporting months.  Returns the
-    written rows."""
+    number of rows written."""
     table.ensure()
     stored = table.keys_in_months(months_of(records))
     written = as_raw_rows(with_new_ids(new_records(records, stored), table.max_id()),
                           load_time)
-    table.append(written, "incremental", load_id or uuid.uuid4().hex, load_time)
-    return written
+    return table.append(written, "incremental", load_id or uuid.uuid4().hex, load_time)
 
 
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
@@ -214,15 +213,15 @@ def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_if_absent(table: RawTable, batch: DataFrame, order: Sequence[Column] | None = None,
                      load_id: str | None = None,
-                     load_time: dt.datetime | None = None) -> DataFrame:
+                     load_time: dt.datetime | None = None) -> int:
     """Append the batch rows whose fully non-NULL key is not stored yet (the
     first of repeated keys under ``order``), plus every row with a NULL key
     part.  Rows keep their own ids.  Stored keys are read only for the
-    batch's months.  A retry writes only the NULL-key rows again."""
+    batch's months.  A retry writes only the NULL-key rows again.  Returns
+    the number of rows written."""
     table.ensure()
     stored = table.keys_in_months(months_of(batch))
     written = new_records(batch, stored, order or [F.col("id").asc()]).select(
         *RAW_COLUMNS, F.lit(None).cast("bigint").alias("source_page_id"),
         F.lit(None).cast("int").alias("source_position"))
-    table.append(written, "insert", load_id or uuid.uuid4().hex, load_time)
-    return written
+    return table.append(written, "insert", load_id or uuid.uuid4().hex, load_time)
