@@ -32,8 +32,11 @@ DEFAULT_TRIGGER = "30 minutes"
 
 def page_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages as a stream of rows; schema given, never inferred."""
-    reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
+    """Landed pages as a stream of rows; schema given, never inferred.
+
+    Files are found at any depth below ``landing``, so a poller may land each
+    batch in a subfolder of its own."""
+    reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
