@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,12 @@ def key_anti_join(batch: DataFrame, stored: DataFrame,
     """Batch rows whose key no stored row has.  Equality is plain, so a NULL
     key part never matches and such rows always stay; repeats within the
     batch all stay."""
-    stored_keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in keys])
+    # Only fully non-NULL stored keys can match, and each is needed once: the
+    # distinct collapses repeated copies of a key map-side, so a key stored
+    # millions of times cannot overload one join partition.
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    stored_keys = (stored.filter(complete)
+                         .select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct())
     cond = [F.col(k) == F.col(f"__s_{k}") for k in keys]
     return batch.join(stored_keys, cond, "left_anti")
 

@@ -25,11 +25,14 @@ RECORD_COLUMNS = ["period", "respondent", "respondent_name", "fueltype", "type_n
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id with ``deliveries``, the number of copies landed."""
-    others = [c for c in pages.columns if c != "page_id"]
-    return pages.groupBy("page_id").agg(
-        F.count(F.lit(1)).cast("int").alias("deliveries"),
-        *[F.first(c).alias(c) for c in others])
+    """One row per page_id with ``deliveries``, the number of copies landed.
+
+    Copies of a page are identical rows, so grouping by every column gives
+    one row per page.  The only aggregate is a count, which keeps this a hash
+    aggregation with map-side combining; picking columns with ``first`` would
+    force a sort of the page bodies, the largest column."""
+    return pages.groupBy(*pages.columns).agg(
+        F.count(F.lit(1)).cast("int").alias("deliveries"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
