@@ -112,9 +112,13 @@ def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime
                      load_id: str | None = None) -> int:
     """Insert records whose full key is neither stored nor arrived earlier.
 
-    Stored keys are read only for the batch's reporting months.  Returns the
-    number of rows written."""
+    Stored keys are read only for the batch's reporting months.  The load
+    reads the records three times (months, new keys, ids), so they are first
+    materialised in the shared checkpoint folder: page bodies are parsed once,
+    and a lost executor cannot make the passes see different rows.  Returns
+    the number of rows written."""
     table.ensure()
+    records = records.checkpoint(eager=True)
     stored = table.keys_in_months(months_of(records))
     written = as_raw_rows(with_new_ids(new_records(records, stored), table.max_id()),
                           load_time)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,19 +58,29 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def _next_month(m: dt.date) -> dt.date:
+    return (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+
+
 def month_ranges(column: str, months: Iterable[dt.date | None]):
-    """A filter on a timestamp column selecting whole calendar months, as
-    comparisons of the column itself so that the scan can use them."""
+    """A filter on a timestamp column selecting whole calendar months.
+
+    One range from the first month's start to the end of the last month
+    reaches the scan (row-group statistics skip the rest); within it, the
+    month of each row is looked up in a hash set, so the cost per row does
+    not grow with the number of months.  ``None`` selects NULL values."""
+    months = list(months)
+    wanted = sorted({m for m in months if m is not None})
     c = F.col(column)
-    conds = []
-    for m in months:
-        if m is None:
-            conds.append(c.isNull())
-            continue
-        nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        conds.append((c >= F.lit(dt.datetime.combine(m, dt.time())).cast("timestamp_ntz"))
-                     & (c < F.lit(dt.datetime.combine(nxt, dt.time())).cast("timestamp_ntz")))
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+    cond = None
+    if wanted:
+        lo = dt.datetime.combine(wanted[0], dt.time())
+        hi = dt.datetime.combine(_next_month(wanted[-1]), dt.time())
+        cond = ((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+                & month_start(c).isin(wanted))
+    if None in months:
+        cond = c.isNull() if cond is None else (cond | c.isNull())
+    return F.lit(False) if cond is None else cond
 
 
 class RawTable:

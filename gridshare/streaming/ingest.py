@@ -64,7 +64,7 @@ class IngestBatch:
         latest = fresh.agg(F.max("fetched_at")).first()[0]
         if latest is None:
             return
-        records = feed.arriving_records(fresh)
+        records = feed.arriving_records(fresh).checkpoint(eager=True)
         incremental_load(self.table, records, latest, load_id=f"stream-{batch_id}")
         if self.warehouse is not None:
             refresh_after_batch(self.warehouse, self.table.read(), records)
