@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import iso_day_text
 from gridshare.plans.requests import month_slices
+from gridshare.sinks.tables import store_and_read
 from gridshare.sources import pages as feed
 from gridshare.sources.tables import read_feed_pages, read_load_runs
 
@@ -40,8 +41,17 @@ def facet_coverage(load_runs: DataFrame, pages: DataFrame) -> DataFrame:
     return pairs.join(seen, cond, "left_anti")
 
 
+def pages_without_rows(pages: DataFrame) -> DataFrame:
+    """Distinct pages that give no record rows, with their outcome."""
+    return feed.page_audit(pages).filter(F.col("records") == 0)
+
+
 def run_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.parse_envelope(read_feed_pages(spark, data_dir))
+    """Typed records of every usable page; the pages giving no rows are
+    stored beside them as a quarantine list, keyed by page_id."""
+    pages = read_feed_pages(spark, data_dir)
+    store_and_read(spark, "pages_without_rows", pages_without_rows(pages))
+    return feed.parse_envelope(pages)
 
 
 def run_coerce_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +59,9 @@ def run_coerce_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.value_rejects(read_feed_pages(spark, data_dir))
+    """Write rejected values to a quarantine table with their page and
+    position; returns the stored rows."""
+    return store_and_read(spark, "value_rejects", feed.value_rejects(read_feed_pages(spark, data_dir)))
 
 
 def run_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
