@@ -128,23 +128,36 @@ def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
                         load_id: str | None = None,
                         slices_per_commit: int = SLICES_PER_COMMIT) -> int:
-    """Append every record, repeated keys included, slice wave by slice wave.
-
-    Records of pages already stored (a restarted backfill) are skipped, so
-    no page is appended twice.  Returns the number of rows appended."""
+    """Append every record, repeated keys included, in commit waves of
+    ``slices_per_commit`` month slices.
+
+    Slices are numbered into waves on the cluster, and the pending records
+    are staged in the shared folder partitioned by wave, so the driver holds
+    only the number of waves and each wave reads just its own partition.
+    The slices of a wave load in parallel and commit together.  Records of
+    pages already stored (a restarted backfill) are skipped, so no page is
+    appended twice.  Returns the number of rows appended."""
     table.ensure()
+    spark = records.sparkSession
     load_id = load_id or uuid.uuid4().hex
-    pending = records.join(table.loaded_pages(), "page_id", "left_anti").checkpoint(eager=True)
-    slices = [(r[0], r[1]) for r in pending.select("run_id", "slice_start").distinct()
-              .orderBy("run_id", "slice_start").collect()]
+    per_wave = max(1, slices_per_commit)
+    pending = records.join(table.loaded_pages(), "page_id", "left_anti")
+    slices = number_rows(pending.select("run_id", "slice_start").distinct(),
+                         [F.col("run_id").asc_nulls_last(), F.col("slice_start").asc()],
+                         "__slice", start=0)
+    waves = slices.select(F.col("run_id").alias("__run"), F.col("slice_start").alias("__start"),
+                          F.floor(F.col("__slice") / per_wave).alias("__wave"))
+    n_slices = waves.count()
+    staged = f"{fresh_folder(spark, 'backfill')}/pending"
+    (pending.join(waves, F.col("run_id").eqNullSafe(F.col("__run"))
+                  & (F.col("slice_start") == F.col("__start")))
+            .drop("__run", "__start")
+            .write.partitionBy("__wave").parquet(staged))
     appended = 0
-    for i in range(0, len(slices), max(1, slices_per_commit)):
-        wave = slices[i:i + slices_per_commit]
-        chosen = F.lit(False)
-        for run, start in wave:
-            chosen = chosen | ((F.col("run_id") == F.lit(run)) & (F.col("slice_start") == F.lit(start)))
-        rows = as_raw_rows(with_new_ids(pending.filter(chosen), table.max_id()), load_time)
-        appended += table.append(rows, "backfill", load_id, load_time)
+    for wave in range((n_slices + per_wave - 1) // per_wave):
+        rows = spark.read.parquet(staged).filter(F.col("__wave") == wave).drop("__wave")
+        appended += table.append(as_raw_rows(with_new_ids(rows, table.max_id()), load_time),
+                                 "backfill", load_id, load_time)
     return appended
 
 
