@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "late_arrivals": quality.run_late_arrivals,
     "duplicate_key_stats": quality.run_duplicate_key_stats,
     "label_code_conflicts": quality.run_label_code_conflicts,
+    "label_variants": quality.run_label_variants,
     "raw_quality_report": quality.run_raw_quality_report,
     "data_freshness": quality.run_data_freshness,
     "approx_distinct_keys": quality.run_approx_distinct_keys,

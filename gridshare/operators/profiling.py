@@ -75,6 +75,23 @@ def label_code_conflicts(raw: DataFrame) -> DataFrame:
          .alias("label_codes"))
 
 
+def label_variants(raw: DataFrame, column: str = "type_name") -> DataFrame:
+    """Spellings of a label that differ only in case or surrounding spaces.
+
+    Such spellings form separate groups in the share marts, splitting one
+    fuel's energy over several rows.  One row per spelling whose normalised
+    form (spaces trimmed, lower case) has two or more spellings, with its row
+    count.  The window runs over distinct spellings, a small set."""
+    spellings = (raw.filter(F.col(column).isNotNull())
+                    .groupBy(F.lower(F.btrim(F.col(column), F.lit(" "))).alias("normalized"),
+                             F.col(column).alias("spelling"))
+                    .agg(F.count(F.lit(1)).alias("rows")))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("normalized")).cast("int")
+    return (spellings.withColumn("variants", variants)
+                     .filter(F.col("variants") >= 2)
+                     .select("normalized", "spelling", "rows", "variants"))
+
+
 def null_counts(raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per reporting month and column: the month's rows and NULLs in the column."""
     counted = raw.groupBy(month_start(F.col("period")).alias("month")).agg(

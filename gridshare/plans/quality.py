@@ -31,6 +31,10 @@ def run_label_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_code_conflicts(read_raw(spark, data_dir))
 
 
+def run_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.label_variants(read_raw(spark, data_dir))
+
+
 def run_raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(read_raw(spark, data_dir))
 
