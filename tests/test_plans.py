@@ -43,3 +43,20 @@ def test_day_filter_passes_below_the_windows(spark, small_dir):
     text = optimized(days_between(daily, "2024-01-01", "2024-01-31"))
     scan_side = text[text.rindex("Window"):]
     assert "Filter" in scan_side
+
+
+def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
+    from pyspark.sql import functions as F
+
+    from gridshare.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
+    from gridshare.sinks.raw_table import RawTable
+
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    rows = raw.select(*RAW_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
+                                      zip(LINEAGE_COLUMNS, ("bigint", "int"))])
+    table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
+    kept = period_between(table.read_all(), "2024-02-01", "2024-02-29")
+    text = plan(kept)
+    partition_filters = text[text.index("PartitionFilters"):].split("\n")[0]
+    assert "period_month" in partition_filters
+    assert sorted(r["id"] for r in kept.collect()) == [5, 6, 7, 8, 9]
