@@ -9,8 +9,11 @@ nothing twice.  Progress is checkpointed by the stream, so a restart neither
 skips nor repeats a file.  Optionally the same micro-batch brings the
 staging table and marts up to date for just the months it touched.
 
-A micro-batch's load time is the latest ``fetched_at`` among its pages, so a
-replay of the same files gives the same rows.
+A micro-batch's load time is the latest ``fetched_at`` among its new pages,
+so a replay of the same files gives the same rows.  The refresh always
+recomputes the months of every incoming page, new or already stored, so a
+micro-batch replayed after a crash between the append and the refresh brings
+the marts up to date.
 """
 
 from __future__ import annotations
@@ -55,19 +58,21 @@ class IngestBatch:
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         self.table.ensure()
-        known_runs = pages.join(self.load_runs, "run_id", "left_semi")
-        fresh = known_runs.join(self.table.loaded_pages(), "page_id", "left_anti") \
-                          .checkpoint(eager=True)
+        incoming = pages.join(self.load_runs, "run_id", "left_semi").checkpoint(eager=True)
+        fresh = incoming.join(self.table.loaded_pages(), "page_id", "left_anti")
         audit = feed.page_audit(fresh)
         (audit.filter(~F.col("outcome").isin(feed.OK, feed.EMPTY))
               .write.mode("append").parquet(f"{self.table.path}_quarantine"))
         latest = fresh.agg(F.max("fetched_at")).first()[0]
-        if latest is None:
-            return
-        records = feed.arriving_records(fresh).checkpoint(eager=True)
-        incremental_load(self.table, records, latest, load_id=f"stream-{batch_id}")
+        if latest is not None:
+            incremental_load(self.table, feed.arriving_records(fresh), latest,
+                             load_id=f"stream-{batch_id}")
         if self.warehouse is not None:
-            refresh_after_batch(self.warehouse, self.table.read(), records)
+            # Months come from every incoming page, including pages a crashed
+            # run already appended, so replaying the micro-batch repairs marts
+            # that missed their refresh.
+            refresh_after_batch(self.warehouse, self.table.read(),
+                                feed.arriving_records(incoming))
 
 
 def start_ingest(spark: SparkSession, landing: str, table: RawTable, load_runs: DataFrame,

@@ -57,3 +57,25 @@ def test_golden_rows_survive_rebuild(spark, workdir):
     assert counts == {"stg_energy_data": 10, "energy_report": 10, "daily_share": 8,
                       "monthly_share": 8}
     assert golden_raw(spark).count() == 14
+
+
+def test_replayed_batch_repairs_marts_after_a_crash(spark, workdir):
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    seed = without_ids(spark, {10, 11})
+    table = RawTable(spark, f"{workdir}/raw", seed=seed).ensure()
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    full_rebuild(warehouse, seed)  # stale once the batch is appended
+    # the append ran but the process stopped before refreshing the marts
+    IngestBatch(table, runs)(pages, 0)
+    # the stream replays the same micro-batch after the restart
+    IngestBatch(table, runs, warehouse)(pages, 0)
+    rebuilt = Warehouse(spark, f"{workdir}/rebuilt")
+    full_rebuild(rebuilt, table.read())
+    touched = {r[0] for r in rebuilt.read("monthly_share").select("month").collect()}
+    assert touched
+    for name in ("stg_energy_data", "monthly_share"):
+        got = sorted(warehouse.read(name).collect(), key=str)
+        want = sorted(rebuilt.read(name).collect(), key=str)
+        assert got == want, name
