@@ -13,10 +13,6 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
 def test_marts_stay_in_the_jvm(spark, small_dir):
     stg = stg_energy_data(read_raw(spark, small_dir))
     for df in (stg, daily_share(stg), monthly_share(stg)):
@@ -38,11 +34,11 @@ def test_period_filter_reaches_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(period" in pushed and "LessThan(period" in pushed
 
 
-def test_day_filter_passes_below_the_windows(spark, small_dir):
+def test_day_filter_reaches_the_scan_through_the_windows(spark, small_dir):
     daily = daily_share(stg_energy_data(read_raw(spark, small_dir)))
-    text = optimized(days_between(daily, "2024-01-01", "2024-01-31"))
-    scan_side = text[text.rindex("Window"):]
-    assert "Filter" in scan_side
+    text = plan(days_between(daily, "2024-01-01", "2024-01-31"))
+    pushed = text[text.index("PushedFilters"):].split("\n")[0]
+    assert "GreaterThanOrEqual(period" in pushed and "LessThan(period" in pushed
 
 
 def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
