@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "request_summary": serving.run_request_summary,
     "monthly_energy_series": serving.run_monthly_energy_series,
     "fuel_monthly_share": serving.run_fuel_monthly_share,
+    "share_year_over_year": serving.run_share_year_over_year,
     # raw selections and load planning
     "facet_filter": filters.run_facet_filter,
     "period_filter": filters.run_period_filter,

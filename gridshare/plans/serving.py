@@ -91,6 +91,24 @@ def label_monthly_share(monthly: DataFrame, label: str) -> DataFrame:
     return monthly.filter(F.col("type_name") == F.lit(label)).select("month", "share_pct")
 
 
+def share_year_over_year(monthly: DataFrame) -> DataFrame:
+    """Each label's monthly share next to its share in the same calendar
+    month one year earlier, and the change in percentage points.
+
+    The earlier month is matched by date, so a gap in a label's series gives
+    NULL rather than comparing with the wrong month.  Both sides are the
+    monthly mart (one row per month and label), so the join is small."""
+    before = monthly.select(F.add_months(F.col("month"), 12).alias("b_month"),
+                            F.col("type_name").alias("b_label"),
+                            F.col("share_pct").alias("share_pct_year_before"))
+    joined = monthly.filter(F.col("month").isNotNull()).join(
+        before, (F.col("month") == F.col("b_month"))
+        & F.col("type_name").eqNullSafe(F.col("b_label")), "left")
+    return joined.select(
+        "month", "type_name", "share_pct", "share_pct_year_before",
+        (F.col("share_pct") - F.col("share_pct_year_before")).alias("change_points"))
+
+
 def _stored_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = daily_share(stg_energy_data(read_raw(spark, data_dir)))
     return store_and_read(spark, "daily_share", mart)
@@ -135,6 +153,11 @@ def run_monthly_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_energy_series(monthly).orderBy(*mart_order("month"))
 
 
+def run_share_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = _stored_monthly(spark, data_dir)
+    return share_year_over_year(monthly).orderBy(F.col("month"), F.col("type_name").asc_nulls_last())
+
+
 def run_fuel_monthly_share(spark: SparkSession, data_dir: str,
                            label: str = "Solar") -> DataFrame:
     monthly = _stored_monthly(spark, data_dir)

@@ -72,3 +72,23 @@ def test_monthly_bar_series(raw):
     solar = label_monthly_share(monthly, "Solar").orderBy(F.col("month")).collect()
     assert [(r["month"], round(r["share_pct"], 6)) for r in solar] == [
         (D(2024, 1, 1), 30.0), (D(2024, 2, 1), 60.0)]
+
+
+def test_share_year_over_year(spark):
+    from gridshare.plans.serving import share_year_over_year
+    from tests.golden import golden_raw
+
+    # made-up rows: Solar and Wind in Jan 2023 and Jan 2024, Wind alone in Feb 2024
+    rows = [(1, "2023-01-05", "CISO", "SUN", "Solar", "Pacific", 25),
+            (2, "2023-01-05", "CISO", "WND", "Wind", "Pacific", 75),
+            (3, "2024-01-05", "CISO", "SUN", "Solar", "Pacific", 50),
+            (4, "2024-01-05", "CISO", "WND", "Wind", "Pacific", 50),
+            (5, "2024-02-05", "CISO", "WND", "Wind", "Pacific", 10)]
+    monthly = monthly_share(stg_energy_data(golden_raw(spark, rows)))
+    got = {(r["month"], r["type_name"]): (r["share_pct"], r["share_pct_year_before"],
+                                         r["change_points"])
+           for r in share_year_over_year(monthly).collect()}
+    assert got[(D(2024, 1, 1), "Solar")] == (50.0, 25.0, 25.0)
+    assert got[(D(2024, 1, 1), "Wind")] == (50.0, 75.0, -25.0)
+    assert got[(D(2024, 2, 1), "Wind")] == (100.0, None, None)
+    assert got[(D(2023, 1, 1), "Solar")] == (25.0, None, None)
