@@ -70,6 +70,16 @@ def respondent_daily_share(staging: DataFrame) -> DataFrame:
                                      "total", "share_pct")
 
 
+def operator_monthly_share(staging: DataFrame) -> DataFrame:
+    """Each operator's monthly energy over all fuels and its share of the
+    month's total pooled over operators: which grid operators drive the
+    monthly mart."""
+    return share_of_total(
+        with_month(staging), ["month", "respondent"], ["month"], "amt_energy",
+        "null", value_alias="operator_value", total_alias="monthly_total"
+    ).select("month", "respondent", "operator_value", "monthly_total", "share_pct")
+
+
 def code_monthly_share(staging: DataFrame) -> DataFrame:
     """Monthly share per fuel code, so codes sharing a label stay apart."""
     return share_of_total(
@@ -108,5 +118,9 @@ def run_respondent_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return respondent_daily_share(_staging(spark, data_dir))
 
 
+def run_operator_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_monthly_share(_staging(spark, data_dir))
+
+
 def run_code_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_monthly_share(_staging(spark, data_dir))
