@@ -18,12 +18,12 @@ def _files():
                 yield entry.name[:-4], entry
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     for found, entry in _files():
         if found == name:
             return entry.read_text()
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(name for name, _ in _files())
