@@ -141,7 +141,8 @@ def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datet
     spark = records.sparkSession
     load_id = load_id or uuid.uuid4().hex
     per_wave = max(1, slices_per_commit)
-    pending = records.join(table.loaded_pages(), "page_id", "left_anti")
+    records = records.checkpoint(eager=True)
+    pending = records.join(table.loaded_pages(months_of(records)), "page_id", "left_anti")
     slices = number_rows(pending.select("run_id", "slice_start").distinct(),
                          [F.col("run_id").asc_nulls_last(), F.col("slice_start").asc()],
                          "__slice", start=0)

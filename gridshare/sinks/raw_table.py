@@ -134,20 +134,30 @@ class RawTable:
 
         The stored part is pruned by partition; the seed by a range filter on
         ``period`` that reaches its scan."""
-        wanted = [m for m in months if m is not None]
-        part = F.col(RAW_PARTITION).isin(wanted)
-        if None in months:
-            part = part | F.col(RAW_PARTITION).isNull()
-        keys = self.stored().filter(part).select(*KEY_COLUMNS)
+        keys = self.stored().filter(self._months_filter(months)).select(*KEY_COLUMNS)
         if self.seed is not None:
             keys = self.seed.filter(month_ranges("period", months)) \
                             .select(*KEY_COLUMNS).unionByName(keys)
         return keys
 
-    def loaded_pages(self) -> DataFrame:
-        """Page ids whose records are already stored."""
-        return (self.stored().filter(F.col("source_page_id").isNotNull())
-                    .select(F.col("source_page_id").alias("page_id")).distinct())
+    def loaded_pages(self, months: list[dt.date | None] | None = None) -> DataFrame:
+        """Page ids whose records are already stored.
+
+        A page's rows lie in the month partitions of its records' reporting
+        days, so given the months of a batch's records only those partitions
+        are scanned, not the lineage column of the whole table."""
+        stored = self.stored()
+        if months is not None:
+            stored = stored.filter(self._months_filter(months))
+        return (stored.filter(F.col("source_page_id").isNotNull())
+                      .select(F.col("source_page_id").alias("page_id")).distinct())
+
+    @staticmethod
+    def _months_filter(months: list[dt.date | None]):
+        part = F.col(RAW_PARTITION).isin([m for m in months if m is not None])
+        if None in months:
+            part = part | F.col(RAW_PARTITION).isNull()
+        return part
 
     def max_id(self) -> int:
         """Highest id in the table: from the ledger once a load has been

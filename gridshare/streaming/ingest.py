@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridshare.plans.loads import incremental_load, replay_table
-from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_after_batch
+from gridshare.plans.loads import incremental_load, months_of, replay_table
+from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_months
 from gridshare.schemas import FEED_PAGE_SCHEMA
 from gridshare.session import fresh_folder
 from gridshare.sinks.raw_table import RawTable, is_directory
@@ -59,20 +59,22 @@ class IngestBatch:
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         self.table.ensure()
         incoming = pages.join(self.load_runs, "run_id", "left_semi").checkpoint(eager=True)
-        fresh = incoming.join(self.table.loaded_pages(), "page_id", "left_anti")
+        records = feed.arriving_records(incoming).checkpoint(eager=True)
+        months = months_of(records)
+        fresh = incoming.join(self.table.loaded_pages(months), "page_id", "left_anti")
         audit = feed.page_audit(fresh)
         (audit.filter(~F.col("outcome").isin(feed.OK, feed.EMPTY))
               .write.mode("append").parquet(f"{self.table.path}_quarantine"))
         latest = fresh.agg(F.max("fetched_at")).first()[0]
         if latest is not None:
-            incremental_load(self.table, feed.arriving_records(fresh), latest,
-                             load_id=f"stream-{batch_id}")
+            new_pages = fresh.select("page_id").distinct()
+            incremental_load(self.table, records.join(new_pages, "page_id", "left_semi"),
+                             latest, load_id=f"stream-{batch_id}")
         if self.warehouse is not None:
             # Months come from every incoming page, including pages a crashed
             # run already appended, so replaying the micro-batch repairs marts
             # that missed their refresh.
-            refresh_after_batch(self.warehouse, self.table.read(),
-                                feed.arriving_records(incoming))
+            refresh_months(self.warehouse, self.table.read(), months)
 
 
 def start_ingest(spark: SparkSession, landing: str, table: RawTable, load_runs: DataFrame,

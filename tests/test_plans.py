@@ -56,3 +56,15 @@ def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
     partition_filters = text[text.index("PartitionFilters"):].split("\n")[0]
     assert "period_month" in partition_filters
     assert sorted(r["id"] for r in kept.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_lookups_of_stored_pages_and_keys_prune_months(spark, workdir):
+    import datetime as dt
+
+    from gridshare.sinks.raw_table import RawTable
+
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    months = [dt.date(2024, 2, 1), None]
+    for df in (table.loaded_pages(months), table.keys_in_months(months)):
+        text = plan(df)
+        assert "period_month" in text[text.index("PartitionFilters"):].split("\n")[0]
