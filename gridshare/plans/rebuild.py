@@ -106,7 +106,8 @@ def full_rebuild(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def refresh_months(warehouse: Warehouse, raw: DataFrame,
                    months: Iterable[dt.date | None]) -> None:
     """Recompute the given reporting months of all four tables from ``raw``
-    and overwrite just those partitions."""
+    and overwrite just those partitions.  When ``raw`` carries the raw
+    table's month partition column, the months also prune its partitions."""
     months = list(months)
     if not months:
         return

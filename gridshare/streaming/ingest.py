@@ -74,7 +74,7 @@ class IngestBatch:
             # Months come from every incoming page, including pages a crashed
             # run already appended, so replaying the micro-batch repairs marts
             # that missed their refresh.
-            refresh_months(self.warehouse, self.table.read(), months)
+            refresh_months(self.warehouse, self.table.read_all(), months)
 
 
 def start_ingest(spark: SparkSession, landing: str, table: RawTable, load_runs: DataFrame,

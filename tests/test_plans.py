@@ -53,18 +53,33 @@ def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
     table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
     kept = period_between(table.read_all(), "2024-02-01", "2024-02-29")
     text = plan(kept)
-    partition_filters = text[text.index("PartitionFilters"):].split("\n")[0]
-    assert "period_month" in partition_filters
+    assert "period_month" in partition_filters(text)
     assert sorted(r["id"] for r in kept.collect()) == [5, 6, 7, 8, 9]
 
 
-def test_lookups_of_stored_pages_and_keys_prune_months(spark, workdir):
+def partition_filters(text: str) -> str:
+    start = text.index("PartitionFilters: [") + len("PartitionFilters: [")
+    return text[start:text.index("]", start)]
+
+
+def test_lookups_and_refresh_prune_stored_months(spark, raw, workdir):
     import datetime as dt
 
+    from pyspark.sql import functions as F
+
+    from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_months
+    from gridshare.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
     from gridshare.sinks.raw_table import RawTable
 
     table = RawTable(spark, f"{workdir}/raw").ensure()
+    rows = raw.filter(~F.col("id").isin(10, 11)).select(
+        *RAW_COLUMNS, *[F.lit(None).cast(t).alias(c)
+                        for c, t in zip(LINEAGE_COLUMNS, ("bigint", "int"))])
+    table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
     months = [dt.date(2024, 2, 1), None]
     for df in (table.loaded_pages(months), table.keys_in_months(months)):
-        text = plan(df)
-        assert "period_month" in text[text.index("PartitionFilters"):].split("\n")[0]
+        assert "period_month" in partition_filters(plan(df))
+    warehouse = Warehouse(spark, f"{workdir}/wh")
+    full_rebuild(warehouse, table.read())
+    refresh_months(warehouse, table.read_all(), months)
+    assert warehouse.read("stg_energy_data").count() == 10
