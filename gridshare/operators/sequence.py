@@ -25,7 +25,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], column: str = "position"
     ordered = df.orderBy(*order).checkpoint(eager=True)
     part = F.spark_partition_id()
     counts = dict(ordered.groupBy(part.alias("p")).count().collect())
-    n_parts = ordered.rdd.getNumPartitions()
+    n_parts = max(counts, default=0) + 1  # partitions past the last non-empty one hold no rows
     sizes = [counts.get(i, 0) for i in range(n_parts)]
     offsets = [0, *accumulate(sizes)][:n_parts] or [0]
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part + 1)
