@@ -197,9 +197,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str) -> RawTable:
 def quarantine_pages(table: RawTable, pages: DataFrame, load_runs: DataFrame,
                      kind: str | None) -> None:
     """Record the pages of the loaded runs that gave no records, by page_id."""
-    audit = feed.page_audit(pages.join(run_ids(load_runs, kind), "run_id", "left_semi"))
-    (audit.filter(~F.col("outcome").isin(feed.OK, feed.EMPTY))
-          .write.mode("append").parquet(f"{table.path}_quarantine"))
+    table.quarantine(pages.join(run_ids(load_runs, kind), "run_id", "left_semi"))
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

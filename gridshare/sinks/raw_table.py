@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.functions.calendar import month_start
+from gridshare.sources.pages import page_audit as feed_audit
 from gridshare.sinks.tables import append_rows
 from gridshare.schemas import KEY_COLUMNS, LINEAGE_COLUMNS, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 
@@ -159,6 +160,19 @@ class RawTable:
             part = part | F.col(RAW_PARTITION).isNull()
         return part
 
+    def quarantine(self, pages: DataFrame) -> None:
+        """Record pages that cannot be loaded (no envelope, malformed or a
+        failed request), once per page_id: a replayed load adds nothing."""
+        bad = feed_audit(pages).filter(~F.col("outcome").isin("ok", "empty"))
+        path = f"{self.path}_quarantine"
+        if path_exists(self.spark, path):
+            known = self.spark.read.parquet(path).select("page_id")
+            bad = bad.join(known, "page_id", "left_anti")
+        bad.write.mode("append").parquet(path)
+
+    def quarantined(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}_quarantine")
+
     def max_id(self) -> int:
         """Highest id in the table: from the ledger once a load has been
         recorded, else by scanning the id column."""

@@ -62,9 +62,7 @@ class IngestBatch:
         records = feed.arriving_records(incoming).checkpoint(eager=True)
         months = months_of(records)
         fresh = incoming.join(self.table.loaded_pages(months), "page_id", "left_anti")
-        audit = feed.page_audit(fresh)
-        (audit.filter(~F.col("outcome").isin(feed.OK, feed.EMPTY))
-              .write.mode("append").parquet(f"{self.table.path}_quarantine"))
+        self.table.quarantine(fresh)
         latest = fresh.agg(F.max("fetched_at")).first()[0]
         if latest is not None:
             new_pages = fresh.select("page_id").distinct()

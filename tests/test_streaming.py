@@ -79,3 +79,25 @@ def test_replayed_batch_repairs_marts_after_a_crash(spark, workdir):
         got = sorted(warehouse.read(name).collect(), key=str)
         want = sorted(rebuilt.read(name).collect(), key=str)
         assert got == want, name
+
+
+def test_replay_quarantines_bad_pages_once(spark, workdir):
+    import datetime as dt
+    import json
+
+    from gridshare.schemas import FEED_PAGE_SCHEMA
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    # made-up bad pages: a failed request and a body cut off mid-record
+    bad = spark.createDataFrame(
+        [(90, 20, "2024-02-01", "2024-03-01", 0, dt.datetime(2024, 3, 1), 503,
+          json.dumps({"error": "unavailable"})),
+         (91, 20, "2024-02-01", "2024-03-01", 0, dt.datetime(2024, 3, 1), 200,
+          '{"response": {"data": [{"period": "2024')], FEED_PAGE_SCHEMA)
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    batch = pages.unionByName(bad)
+    IngestBatch(table, runs)(batch, 0)
+    IngestBatch(table, runs)(batch, 0)
+    got = sorted((r["page_id"], r["outcome"]) for r in table.quarantined().collect())
+    assert got == [(90, "error_status"), (91, "malformed")]
