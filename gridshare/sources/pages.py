@@ -122,11 +122,21 @@ def value_rejects(pages: DataFrame) -> DataFrame:
 
 
 def record_key_drift(pages: DataFrame) -> DataFrame:
-    """Per expected or encountered record key: records carrying it and not."""
+    """Per expected or encountered record key: records carrying it and not.
+
+    One aggregation counts keys and records together: every record adds a
+    NULL entry (map keys are never NULL) besides its keys, so the NULL group
+    counts records.  The result, one row per key name, is checkpointed, and
+    the record total is read from it without parsing the pages again."""
     maps = record_maps(parse_pages(pages))
-    total = maps.count()
-    present = (maps.select(F.explode(F.map_keys("rec")).alias("key_name"))
-                   .groupBy("key_name").agg(F.count(F.lit(1)).alias("present")))
+    entries = maps.select(F.explode(F.concat(F.map_keys("rec"),
+                                             F.array(F.lit(None).cast("string"))))
+                          .alias("key_name"))
+    counts = entries.groupBy("key_name").agg(F.count(F.lit(1)).alias("present")) \
+                    .checkpoint(eager=True)
+    total_row = counts.filter(F.col("key_name").isNull()).first()
+    total = total_row["present"] if total_row else 0
+    present = counts.filter(F.col("key_name").isNotNull())
     spark = pages.sparkSession
     expected = spark.createDataFrame([(k,) for k in RECORD_FIELDS], "key_name string")
     return (expected.withColumn("expected", F.lit(True))
