@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "trailing_month": requests.run_trailing_month,
     "month_slices": requests.run_month_slices,
     "backfill_gaps": requests.run_backfill_gaps,
+    "stalled_series": requests.run_stalled_series,
     # landed pages
     "parse_envelope": feeds.run_parse_envelope,
     "coerce_value": feeds.run_coerce_value,

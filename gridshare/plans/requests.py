@@ -60,6 +60,39 @@ def backfill_gaps(load_runs: DataFrame, raw: DataFrame) -> DataFrame:
                  .select("run_id", "slice_start", "slice_end")
 
 
+# Days a requested series may trail its load's as-of date before it counts
+# as stalled: daily figures are usually published a day or two late.
+MAX_LAG_DAYS = 2
+
+
+def stalled_series(load_runs: DataFrame, raw: DataFrame,
+                   max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
+    """For the newest successful load run (latest as-of date), every requested (operator, fuel)
+    pair with its latest stored reporting day, the days it trails the run's
+    as-of date, and whether that is more than ``max_lag_days`` (a pair with
+    no stored day at all is stalled too).
+
+    The newest run is a top-1 pick; the latest days are one partial hash
+    aggregation over the raw table."""
+    newest = (load_runs.filter(F.col("status") == "success")
+                       .orderBy(F.col("as_of").desc(), F.col("started_at").desc(),
+                                F.col("run_id").desc())
+                       .limit(1))
+    pairs = (newest.select("run_id", "as_of",
+                           F.explode(F.array_distinct("respondents")).alias("respondent"),
+                           "fueltypes")
+                   .select("run_id", "as_of", "respondent",
+                           F.explode(F.array_distinct("fueltypes")).alias("fueltype")))
+    latest = (raw.filter(F.col("period").isNotNull())
+                 .groupBy("respondent", "fueltype")
+                 .agg(F.max(F.col("period").cast("date")).alias("latest_day")))
+    lag = F.datediff(F.col("as_of"), F.col("latest_day"))
+    return (pairs.join(latest, ["respondent", "fueltype"], "left")
+                 .select("run_id", "respondent", "fueltype", "as_of", "latest_day",
+                         lag.alias("lag_days"),
+                         (F.col("latest_day").isNull() | (lag > max_lag_days)).alias("stalled")))
+
+
 def run_trailing_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_months(read_load_runs(spark, data_dir))
 
@@ -68,5 +101,9 @@ def run_month_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_slices(read_load_runs(spark, data_dir))
 
 
+def run_stalled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stalled_series(read_load_runs(spark, data_dir), read_raw(spark, data_dir))
+
+
 def run_backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_gaps(read_load_runs(spark, data_dir), read_raw(spark, data_dir))

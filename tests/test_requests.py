@@ -38,3 +38,24 @@ def test_month_slices(spark):
     assert got == [(1, D(2024, 1, 1), D(2024, 1, 31), "2024-01"),
                    (1, D(2024, 2, 1), D(2024, 2, 29), "2024-02"),
                    (1, D(2024, 3, 1), D(2024, 3, 10), "2024-03")]
+
+
+def test_stalled_series(spark):
+    from gridshare.plans.requests import stalled_series
+    from tests.golden import golden_raw
+
+    t = dt.datetime(2024, 4, 1)
+    # made-up runs: the newest successful run asks for CISO and NYIS, SUN and NUC;
+    # a later failed run is ignored
+    df = spark.createDataFrame(
+        [(1, "incremental", t, D(2024, 2, 1), None, ["ERCO"], ["WND"], 5000, "success"),
+         (2, "incremental", t, D(2024, 3, 12), None, ["CISO", "NYIS", "CISO"], ["SUN", "NUC"],
+          5000, "success"),
+         (3, "incremental", t, D(2024, 3, 20), None, ["ERCO"], ["SUN"], 5000, "failed")], RUNS)
+    got = {(r["respondent"], r["fueltype"]): (r["run_id"], r["latest_day"], r["lag_days"],
+                                             r["stalled"])
+           for r in stalled_series(df, golden_raw(spark)).collect()}
+    assert got == {("CISO", "SUN"): (2, D(2024, 2, 29), 12, True),
+                   ("CISO", "NUC"): (2, None, None, True),
+                   ("NYIS", "SUN"): (2, None, None, True),
+                   ("NYIS", "NUC"): (2, D(2024, 3, 11), 1, False)}
