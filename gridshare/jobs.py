@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "respondent_daily_share": marts.run_respondent_daily_share,
     "code_monthly_share": marts.run_code_monthly_share,
     "operator_monthly_share": marts.run_operator_monthly_share,
+    "revision_impact": marts.run_revision_impact,
     # quality of the raw table
     "zone_conflicts": quality.run_zone_conflicts,
     "value_revisions": quality.run_value_revisions,

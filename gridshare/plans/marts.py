@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import day_of, month_start
 from gridshare.operators.aggregates import grouped_sum, share_of_total
+from gridshare.operators.dedup import keep_first
+from gridshare.schemas import KEY_COLUMNS
 from gridshare.plans.staging import stg_energy_data
 from gridshare.sinks.tables import store_and_read
 from gridshare.sources.tables import read_raw
@@ -80,6 +82,32 @@ def operator_monthly_share(staging: DataFrame) -> DataFrame:
     ).select("month", "respondent", "operator_value", "monthly_total", "share_pct")
 
 
+def revision_impact(raw: DataFrame) -> DataFrame:
+    """Per day and fuel label: energy under the first-arrival rule (the
+    staging survivor), energy if the latest arrival of each key won instead,
+    and the difference -- what ignoring revised values costs the daily mart.
+
+    Each rule is its own top-1 dedup, so both keep the partial per-task
+    limit before their shuffle and a key repeated very often never gathers
+    all its rows in one task."""
+    def daily(order, alias):
+        kept = keep_first(raw, KEY_COLUMNS, order)
+        return grouped_sum(kept.withColumn("day", day_of(F.col("period"))),
+                           ["day", "type_name"], "value", alias)
+    first = daily([F.col("id").asc()], "first_value")
+    latest = daily([F.col("id").desc()], "latest_value") \
+        .withColumnRenamed("day", "l_day").withColumnRenamed("type_name", "l_label")
+    joined = first.join(latest, F.col("day").eqNullSafe(F.col("l_day"))
+                        & F.col("type_name").eqNullSafe(F.col("l_label")), "full_outer")
+    # Matched rows have equal (null-safe) keys and a missing side is all
+    # NULL, so coalescing the two sides gives each row's key.
+    return joined.select(
+        F.coalesce("day", "l_day").alias("day"),
+        F.coalesce("type_name", "l_label").alias("type_name"),
+        "first_value", "latest_value",
+        (F.col("latest_value") - F.col("first_value")).alias("difference"))
+
+
 def code_monthly_share(staging: DataFrame) -> DataFrame:
     """Monthly share per fuel code, so codes sharing a label stay apart."""
     return share_of_total(
@@ -122,5 +150,9 @@ def run_operator_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return operator_monthly_share(_staging(spark, data_dir))
 
 
+def run_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision_impact(read_raw(spark, data_dir))
+
+
 def run_code_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_monthly_share(_staging(spark, data_dir))
