@@ -16,8 +16,9 @@ Options:
   fueltypes     comma-separated fuel codes
   page_length   records per page
   run_id        load run the pages belong to
-  api_secret    the service key; Spark's option redaction hides options
-                named like secrets in plans and logs
+  api_secret    the service key; it does not appear in query plans, and
+                where options are logged Spark's redaction pattern matches
+                names containing "secret"
   api_key_env   name of an environment variable holding the key, read where
                 the reader is created when ``api_secret`` is not given
   transport     "module:function" taking (url, params) and returning

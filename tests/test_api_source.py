@@ -99,3 +99,11 @@ def test_backfill_then_incremental_from_the_service(spark, key, workdir):
     # trailing month 2024-02-05 .. 2024-03-05: only the five March days are new
     assert written == 5 * 2
     assert stg_energy_data(table.read()).count() == (31 + 29 + 5) * 2
+
+
+def test_key_not_in_query_plans(spark, key):
+    pages = fetch_pages(spark, URL, "2024-01-01", "2024-01-31", api_key_env=key,
+                        transport=ANSWER)
+    qe = pages._jdf.queryExecution()
+    assert fake_service.SECRET not in qe.toString()
+    assert fake_service.SECRET not in qe.executedPlan().toString()
