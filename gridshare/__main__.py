@@ -22,6 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--no-stop", action="store_true",
+                        help="leave the Spark session running afterwards")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if not args.no_stop:
+        spark.stop()
 
 
 if __name__ == "__main__":
