@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "revision_impact": marts.run_revision_impact,
     # quality of the raw table
     "zone_conflicts": quality.run_zone_conflicts,
+    "zone_duplicate_share": quality.run_zone_duplicate_share,
     "value_revisions": quality.run_value_revisions,
     "late_arrivals": quality.run_late_arrivals,
     "duplicate_key_stats": quality.run_duplicate_key_stats,

@@ -32,6 +32,23 @@ def zone_conflicts(raw: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFra
                     .filter(F.col("zones") >= 2))
 
 
+def zone_duplicate_share(raw: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Per reporting month and operator: logical keys, keys reported under
+    two or more distinct non-NULL zone descriptions, and their percentage.
+
+    Three aggregation steps -- per key and zone, per key, per month and
+    operator -- each combining map-side, so repeated rows never meet in one
+    task."""
+    per_zone = raw.groupBy(*keys, "timezone_description").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_zone.groupBy(*keys).agg(F.count("timezone_description").alias("zones"))
+    counted = (per_key.groupBy(month_start(F.col("period")).alias("month"), "respondent")
+                      .agg(F.count(F.lit(1)).alias("keys"),
+                           F.count_if(F.col("zones") >= 2).alias("multi_zone_keys")))
+    return counted.withColumn(
+        "share_pct", F.col("multi_zone_keys").cast("double") / F.col("keys").cast("double")
+        * F.lit(100.0))
+
+
 def value_revisions(raw: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Keys whose rows carry two or more distinct non-NULL values."""
     per_value = raw.groupBy(*keys, "value").agg(F.min("id").alias("first_id"))

@@ -15,6 +15,10 @@ def run_zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.zone_conflicts(read_raw(spark, data_dir))
 
 
+def run_zone_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.zone_duplicate_share(read_raw(spark, data_dir))
+
+
 def run_value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_revisions(read_raw(spark, data_dir))
 

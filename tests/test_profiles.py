@@ -16,3 +16,15 @@ def test_label_variants(spark):
             (6, "2024-01-01", "CISO", "NG", None, "Pacific", 1)]
     got = sorted(tuple(r) for r in label_variants(golden_raw(spark, rows)).collect())
     assert got == [("solar", "Solar", 2, 3), ("solar", "Solar ", 1, 3), ("solar", "solar", 1, 3)]
+
+
+def test_zone_duplicate_share(raw):
+    import datetime as dt
+
+    from gridshare.operators.profiling import zone_duplicate_share
+
+    got = {(r["month"], r["respondent"]): (r["keys"], r["multi_zone_keys"], r["share_pct"])
+           for r in zone_duplicate_share(raw).collect()}
+    assert got[(dt.date(2024, 1, 1), "CISO")] == (1, 1, 100.0)
+    assert got[(dt.date(2024, 1, 1), "ERCO")] == (2, 0, 0.0)
+    assert got[(None, "CISO")] == (1, 0, 0.0)
