@@ -112,3 +112,18 @@ def test_anti_join_against_a_hot_stored_key(skewed, spark):
     expected = sorted(r for r in rows if r[0] % 2 == 1
                       and (None in (r[1], r[2], r[4]) or (r[1], r[2], r[4]) not in stored_keys))
     assert sorted(tuple(r) for r in key_anti_join(batch, stored).collect()) == expected
+
+
+def test_zone_duplicate_share_matches_brute_force(skewed):
+    from gridshare.operators.profiling import zone_duplicate_share
+
+    rows, df = skewed
+    per_group = defaultdict(lambda: [0, 0])
+    for (period, respondent, _), g in by_key(rows).items():
+        month = period.date().replace(day=1) if period else None
+        zones = {r[7] for r in g if r[7] is not None}
+        per_group[(month, respondent)][0] += 1
+        per_group[(month, respondent)][1] += len(zones) >= 2
+    got = {(r["month"], r["respondent"]): [r["keys"], r["multi_zone_keys"]]
+           for r in zone_duplicate_share(df).collect()}
+    assert got == {k: v for k, v in per_group.items()}
