@@ -43,3 +43,33 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """A stable fold number from the id alone, so held-out rows stay held out."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
+
+
+def bounded_sample(rows: DataFrame, label: str, per_label: int, seed: int = 42) -> DataFrame:
+    """About ``per_label`` rows of each label, drawn by a hash of doc_id.
+
+    Never more than twice as many rows as asked for in all, so the result may
+    be broadcast or collected.  Only one count per label reaches the driver."""
+    counts = [(r[0], r[1]) for r in rows.groupBy(label).count().collect() if r[0] is not None]
+    if not counts:
+        return rows.limit(0)
+    chances = F.create_map(*[F.lit(x) for value, n in counts for x in (value, per_label / n)])
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    return (rows.filter(draw < F.element_at(chances, F.col(label)))
+            .limit(2 * per_label * len(counts)))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
+                    per_label: int) -> DataFrame:
+    """(doc_id, text, ``label``) for a bounded sample of the labelled documents.
+
+    The sample is drawn from the narrow label table first; its row limit is
+    what allows the broadcast, so no text is shuffled."""
+    drawn = bounded_sample(labels.select("doc_id", label).filter(F.col(label).isNotNull()),
+                           label, per_label)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

@@ -117,17 +117,17 @@ FITTED = ("no_source boolean, source_key string, size bigint, target double, "
           "source_size bigint, copies bigint, more bigint")
 
 
-def mix_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_documents(documents: DataFrame, size: str = "size", seed: int = SEED) -> DataFrame:
     """Columns document (the whole row), size, source_size, target and copies.
 
     ``copies`` says how often the mix takes the document, 0 to MOST_COPIES.
-    The input needs doc_id, source and size (its words).  A NULL source is a
+    The input needs doc_id, source and its words in the column ``size`` names.  A NULL source is a
     source of its own.  Documents without words use no budget; the mix takes
     them in its source's proportion.  Repeated rows are separate documents."""
     keys = ["no_source", "source_key", "size", "cell"]
     packed = documents.select(
         F.col("source").isNull().alias("no_source"),
-        F.coalesce("source", F.lit("")).alias("source_key"), "size",
+        F.coalesce("source", F.lit("")).alias("source_key"), F.col(size).alias("size"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SPREAD)).cast("int").alias("cell"),
         F.xxhash64(F.lit(seed + 1), "doc_id").alias("draw"),
         F.struct(*documents.columns).alias("document"))
