@@ -9,7 +9,6 @@ sentences that toxic documents share and clean ones lack.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.llm.common import fold, labelled_sample, read_documents
+from gridshare.llm.common import fold, labelled_sample, read_documents, stored
 from gridshare.sources.tables import read_table
 
 PER_LABEL = 3000       # at most so many documents with either label train the model
@@ -64,58 +63,78 @@ class SentenceModel:
         return float(1 - np.exp(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
-def telling_features(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
+def telling_features(sample: DataFrame) -> list[str]:
     """The features whose share of toxic documents exceeds that of clean ones most clearly."""
-    counts = [Counter(f for bag, t in zip(bags, toxic) if t == side for f in bag)
-              for side in (1, 0)]
-    n1, n0 = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    found = []
-    for feature, in_toxic in counts[0].items():
-        if in_toxic >= LEAST_DOCUMENTS:
-            p1, p0 = in_toxic / n1, counts[1][feature] / n0
-            p = (in_toxic + counts[1][feature] + 1) / (n1 + n0 + 2)
-            found.append(((p1 - p0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0)), feature))
-    return [f for z, f in sorted(found, reverse=True)[:FEATURES] if z >= LEAST_EVIDENCE]
-
-
-def train(texts: list[str], toxic: list[int], share: float = 0.5) -> SentenceModel:
+    @F.arrow_udf("array<string>")
+    def document_features(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({f for w in set(WORD.findall(t.as_py().lower()))
+                                 for f in features(w)}) for t in texts], pa.list_(pa.string()))
+
+    toxic, clean = F.col("toxic") == 1, F.col("toxic") == 0
+    n1, n0 = sample.agg(F.count_if(toxic), F.count_if(clean)).first()
+    if not (n1 and n0):
+        return []
+    counted = (sample.select("toxic", F.explode(document_features("text")).alias("feature"))
+               .groupBy("feature").agg(F.count_if(toxic).alias("a"), F.count_if(clean).alias("b")))
+    share = (F.col("a") + F.col("b") + 1) / (n1 + n0 + 2)
+    error = F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+    found = (counted.filter(F.col("a") >= LEAST_DOCUMENTS)
+             .withColumn("evidence", (F.col("a") / n1 - F.col("b") / n0) / error)
+             .filter(F.col("evidence") >= LEAST_EVIDENCE)
+             .orderBy(F.desc("evidence"), "feature").limit(FEATURES))
+    return [r.feature for r in found.collect()]
+
+
+def example(text: str, index: dict[str, int]) -> tuple[int, list[list[int]]]:
+    """How many sentences hold no telling feature, and the features of the others."""
+    bags = [sorted({index[f] for w in set(WORD.findall(s.lower())) for f in features(w)
+                    if f in index}) for s in SENTENCE_END.split(text) if s]
+    hits = [bag for bag in bags if bag]
+    return len(bags) - len(hits), hits
+
+
+def examples(sample: DataFrame, names: list[str]) -> list:
+    """Rows (toxic, plain, hits) of the sample, which are all that training needs."""
+    index = {name: i for i, name in enumerate(names)}
+
+    @F.arrow_udf("plain long, hits array<array<int>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        found = [example(t.as_py(), index) for t in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([x for x, _ in found], pa.int64()),
+             pa.array([x for _, x in found], pa.list_(pa.list_(pa.int32())))], ["plain", "hits"])
+
+    return (sample.select("doc_id", "toxic", counted("text").alias("e"))
+            .select("doc_id", "toxic", "e.*").orderBy("doc_id", "plain", "hits").collect())
+
+
+def train(rows: list, names: list[str], share: float) -> SentenceModel:
     """Fit sentence weights to the noisy-or likelihood of the document labels.
 
     ``share`` of the corpus is toxic; clean documents weigh what makes up for
     a sample with another share."""
-    truth = np.array(toxic, np.int64)
+    truth = np.array([r.toxic for r in rows], np.int64)
+    plain = np.array([r.plain for r in rows], np.float64)
     n_toxic = max(1, int(truth.sum()))
     clean_weight = (1 - share) / max(share, 1e-6) * n_toxic / max(1, len(truth) - n_toxic)
-    sentences = [[{f for w in set(WORD.findall(s.lower())) for f in features(w)}
-                  for s in SENTENCE_END.split(t) if s] for t in texts]
-    names = telling_features([set().union(*bags) for bags in sentences], truth)
-    index = {name: i for i, name in enumerate(names)}
-    # Sentences without a telling feature all score alike, so a count will do.
-    owner, rows, columns, plain = [], [], [], np.zeros(len(texts))
-    for document, bags in enumerate(sentences):
-        for bag in bags:
-            hits = [index[f] for f in bag if f in index]
-            if hits:
-                rows += [len(owner)] * len(hits)
-                columns += hits
-                owner.append(document)
-            else:
-                plain[document] += 1
-    at, row, column = (np.array(x, np.int64) for x in (owner, rows, columns))
+    bags = [(document, bag) for document, r in enumerate(rows) for bag in r.hits]
+    at = np.array([document for document, _ in bags], np.int64)
+    row = np.repeat(np.arange(len(bags)), [len(bag) for _, bag in bags])
+    column = np.array([i for _, bag in bags for i in bag], np.int64)
     values = np.zeros(len(names) + 1)
     values[-1] = -7.0
     squares = np.full_like(values, 1e-8)
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if n_toxic and names else 0):
         logits = values[-1] + np.bincount(row, values[column], len(at))
         p, base = 1 / (1 + np.exp(-logits)), 1 / (1 + np.exp(-values[-1]))
-        clean = (np.bincount(at, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts))
+        clean = (np.bincount(at, np.log1p(-np.minimum(p, 1 - 1e-12)), len(rows))
                  + plain * np.log1p(-base))
         any_toxic = np.maximum(-np.expm1(clean), 1e-12)
         # The slope of the loss in a sentence's logit is its probability times this.
         blame = np.where(truth == 1, -np.exp(clean) / any_toxic, clean_weight)
         slope = blame[at] * p
         gradient = np.append(np.bincount(column, slope[row], len(names)),
-                             slope.sum() + (blame * plain).sum() * base) / len(texts)
+                             slope.sum() + (blame * plain).sum() * base) / len(rows)
         gradient[:-1] += DECAY * values[:-1]
         squares += gradient ** 2
         values -= STEP * gradient / np.sqrt(squares)
@@ -145,10 +164,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     Rows of the held-out fold and rows without a label are not used.  Without
     any toxic row no word counts as toxic."""
     known = labels.filter(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    rows = (labelled_sample(documents, known, "toxic", per_label)
-            .filter("text is not null").orderBy("doc_id", "text").collect())
+    sample = stored(labelled_sample(documents, known, "toxic", per_label)
+                    .filter("text is not null"), "toxicity-sample")
+    names = telling_features(sample)
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    return train([r.text for r in rows], [r.toxic for r in rows], share)
+    return train(examples(sample, names), names, share)
 
 
 def score_toxicity(documents: DataFrame, model: SentenceModel) -> DataFrame:
