@@ -87,14 +87,14 @@ class Wordings:
         self.known = []
         for name, notices in NOTICES.items():
             for notice in notices:
-                raw = zstandard.ZstdCompressionDict(notice.encode(),
+                raw = zstandard.ZstdCompressionDict(notice.lower().encode(),
                                                     dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 self.known.append((name, normal_words(notice),
                                    zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
 
     def identify(self, block: str) -> tuple[str, float, list[str]] | None:
         """The license, its gain and the changed words; None if no wording fits."""
-        data = block.encode("utf-8", "surrogatepass")
+        data = block.lower().encode("utf-8", "surrogatepass")
         size = len(self.plain.compress(data))
         ranked = sorted(((1 - len(c.compress(data)) / size, i)
                          for i, (_, _, c) in enumerate(self.known)), reverse=True)

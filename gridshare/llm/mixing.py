@@ -85,10 +85,13 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words meet ``budget``."""
+    """How many documents of each length to take so that their words come to ``budget``,
+    or as near as whole documents allow."""
     words = int((lengths * counts).sum())
-    if budget >= words:
-        return counts.copy()
+    if budget > words - budget:  # choose what to leave out, which is less
+        return counts - fit_budget(lengths, counts, max(0, words - budget))
+    if not budget:
+        return np.zeros_like(counts)
     chosen = np.zeros(len(lengths), np.int64)
     share = max(0, budget - RESERVE) / words
     chosen[lengths == 0] = (counts[lengths == 0] * (budget / words)).astype(np.int64)
