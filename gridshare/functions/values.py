@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and ASCII digits, with surrounding spaces allowed.
-INTEGER_TEXT = r"^ *(-?[0-9]+) *$"
+INTEGER_TEXT = r"^ *(-?[0-9]+) *\z"
 # Reporting days arrive as ISO dates.
 PERIOD_FORMAT = "yyyy-MM-dd"
 

@@ -16,7 +16,7 @@ from gridshare.sources.tables import read_feed_pages, read_load_runs
 
 def slice_record_counts(load_runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Pages and records landed per backfill slice, zero when none."""
-    per_slice = (feed.parse_pages(pages)
+    per_slice = (feed.page_facts(pages)
                  .groupBy(F.col("run_id").alias("p_run"),
                           F.col("slice_start").alias("p_start"))
                  .agg(F.count(F.lit(1)).alias("pages"),

@@ -35,9 +35,13 @@ def trailing_month_range(as_of) -> tuple[dt.date, dt.date]:
 
 
 def land(spark: SparkSession, pages: DataFrame, landing: str, run_id: int) -> DataFrame:
-    """Write fetched pages below ``landing`` and return them read back."""
+    """Write fetched pages below ``landing`` and return them read back.
+
+    The pages of a run that is fetched again replace its earlier ones; a fetch
+    that fails leaves those as they were."""
     path = f"{landing.rstrip('/')}/run_id={run_id}"
-    pages.write.mode("append").parquet(path)
+    fetched = pages.checkpoint(eager=True)
+    fetched.write.mode("overwrite").parquet(path)
     return spark.read.schema(FEED_PAGE_SCHEMA).parquet(path) \
         .filter(F.col("run_id") == F.lit(run_id))
 
@@ -49,6 +53,7 @@ def incremental_from_service(spark: SparkSession, table: RawTable, url: str, as_
     start, end = trailing_month_range(as_of)
     pages = fetch_pages(spark, url, start, end, slicing="none", run_id=run_id, **request)
     landed = land(spark, pages, landing, run_id)
+    table.ensure().quarantine(landed)
     load_time = landed.agg(F.max("fetched_at")).first()[0] or dt.datetime.combine(end, dt.time())
     return incremental_load(table, feed.arriving_records(landed), load_time,
                             load_id=f"run-{run_id}")
@@ -62,6 +67,7 @@ def backfill_from_service(spark: SparkSession, table: RawTable, url: str, start,
     pages = fetch_pages(spark, url, _as_date(start), _as_date(as_of), slicing="month",
                         run_id=run_id, **request)
     landed = land(spark, pages, landing, run_id)
+    table.ensure().quarantine(landed)
     load_time = landed.agg(F.max("fetched_at")).first()[0] or dt.datetime.combine(
         _as_date(as_of), dt.time())
     return historical_backfill(table, feed.arriving_records(landed), load_time,

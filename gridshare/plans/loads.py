@@ -5,7 +5,7 @@ Two loaders share one record stream (``sources.pages.arriving_records``):
 * the incremental load inserts a record only if its full logical key is new,
   so a revised value of a known key is ignored and the first arrival wins;
 * the historical backfill appends every record of its month slices,
-  repeated keys included, committing slices in waves.
+  repeated keys included, committing each slice on its own, several at a time.
 
 Arrival order is ``fetched_at``, then ``page_id``, then position in the page.
 New ids continue above the table's highest id in that order.  The job
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from gridshare.operators.dedup import keep_first
 from gridshare.operators.sequence import number_rows
 from gridshare.schemas import KEY_COLUMNS, RAW_COLUMNS
 from gridshare.session import fresh_folder
-from gridshare.sinks.raw_table import RawTable
+from gridshare.sinks.raw_table import RawTable, month_ranges
 from gridshare.sources import pages as feed
 from gridshare.sources.tables import read_feed_pages, read_load_runs, read_raw
 
@@ -40,9 +41,9 @@ def arrival_order() -> list[Column]:
     return [F.col("fetched_at").asc_nulls_last(), F.col("page_id").asc(),
             F.col("position").asc()]
 
-# Slices a backfill commits together; each wave is one write job whose
-# slices load in parallel.
-SLICES_PER_COMMIT = 12
+
+# Slices of a backfill that are written at the same time.
+SLICES_AT_ONCE = 8
 
 
 def full_key() -> Column:
@@ -58,7 +59,13 @@ def run_ids(load_runs: DataFrame, kind: str | None) -> DataFrame:
 
 def records_of(pages: DataFrame, load_runs: DataFrame, kind: str | None) -> DataFrame:
     """Records of the pages whose run is a load run of ``kind`` (any if None)."""
-    return feed.arriving_records(pages).join(run_ids(load_runs, kind), "run_id", "left_semi")
+    runs = feed.known_runs(run_ids(load_runs, kind))
+    return feed.arriving_records(pages.join(runs, "run_id", "left_semi"))
+
+
+def offered_by(records: DataFrame) -> DataFrame:
+    """Records offered per run and slice, for the table's ledger."""
+    return records.groupBy("run_id", "slice_start").agg(F.count("*").alias("offered"))
 
 
 def months_of(records: DataFrame) -> list[dt.date | None]:
@@ -105,7 +112,7 @@ def as_raw_rows(records: DataFrame, load_time: dt.datetime) -> DataFrame:
         F.lit(load_time).cast("timestamp_ntz").alias("inserted_at"),
         F.col("page_id").alias("source_page_id"),
         F.col("position").alias("source_position"),
-        "run_id", "slice_start")
+        "run_id", "slice_start", "fetched_at")
 
 
 def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime,
@@ -115,66 +122,70 @@ def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime
     Stored keys are read only for the batch's reporting months.  The load
     reads the records three times (months, new keys, ids), so they are first
     materialised in the shared checkpoint folder: page bodies are parsed once,
-    and a lost executor cannot make the passes see different rows.  Returns
-    the number of rows written."""
+    and a lost executor cannot make the passes see different rows.  The ledger
+    gets the offered and the written count of every run.  Returns the number of
+    rows written."""
     table.ensure()
     records = records.checkpoint(eager=True)
     stored = table.keys_in_months(months_of(records))
     written = as_raw_rows(with_new_ids(new_records(records, stored), table.max_id()),
                           load_time)
-    return table.append(written, "incremental", load_id or uuid.uuid4().hex, load_time)
+    return table.append(written, "incremental", load_id or uuid.uuid4().hex, load_time,
+                        offered_by(records))
 
 
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
                         load_id: str | None = None,
-                        slices_per_commit: int = SLICES_PER_COMMIT) -> int:
-    """Append every record, repeated keys included, in commit waves of
-    ``slices_per_commit`` month slices.
-
-    Slices are numbered into waves on the cluster, and the pending records
-    are staged in the shared folder partitioned by wave, so the driver holds
-    only the number of waves and each wave reads just its own partition.
-    The slices of a wave load in parallel and commit together.  Records of
-    pages already stored (a restarted backfill) are skipped, so no page is
-    appended twice.  Returns the number of rows appended."""
+                        slices_at_once: int = SLICES_AT_ONCE) -> int:
+    """Append every record, repeated keys included, each month slice as a commit
+    of its own.
+
+    Records that are already stored are skipped, by page and position, so a
+    restarted backfill loads only the slices that are missing.  The pending
+    records are numbered once and staged by slice, and each slice's job reads
+    just its own.  Returns the number of rows appended."""
     table.ensure()
     spark = records.sparkSession
     load_id = load_id or uuid.uuid4().hex
-    per_wave = max(1, slices_per_commit)
     records = records.checkpoint(eager=True)
-    pending = records.join(table.loaded_pages(months_of(records)), "page_id", "left_anti")
-    slices = number_rows(pending.select("run_id", "slice_start").distinct(),
-                         [F.col("run_id").asc_nulls_last(), F.col("slice_start").asc()],
-                         "__slice", start=0)
-    waves = slices.select(F.col("run_id").alias("__run"), F.col("slice_start").alias("__start"),
-                          F.floor(F.col("__slice") / per_wave).alias("__wave"))
-    n_slices = waves.count()
+    pending = records.join(table.loaded_records(months_of(records)), ["page_id", "position"],
+                           "left_anti")
+    rows = as_raw_rows(with_new_ids(pending, table.max_id()), load_time)
     staged = f"{fresh_folder(spark, 'backfill')}/pending"
-    (pending.join(waves, F.col("run_id").eqNullSafe(F.col("__run"))
-                  & (F.col("slice_start") == F.col("__start")))
-            .drop("__run", "__start")
-            .write.partitionBy("__wave").parquet(staged))
-    appended = 0
-    for wave in range((n_slices + per_wave - 1) // per_wave):
-        rows = spark.read.parquet(staged).filter(F.col("__wave") == wave).drop("__wave")
-        appended += table.append(as_raw_rows(with_new_ids(rows, table.max_id()), load_time),
-                                 "backfill", load_id, load_time)
-    return appended
-
-
-def offered_and_written(load_runs: DataFrame, pages: DataFrame,
-                        stored_keys: DataFrame) -> DataFrame:
+    slice_of = [F.col("run_id").alias("of_run"), F.col("slice_start").alias("of_start")]
+    rows.select("*", *slice_of).write.partitionBy("of_run", "of_start").parquet(staged)
+    schema = rows.select("*", *slice_of).schema
+    offered = offered_by(records).checkpoint(eager=True)
+
+    def load(one) -> int:
+        def own(df: DataFrame, run: str, start: str) -> DataFrame:
+            return df.filter(F.col(run).eqNullSafe(F.lit(one["run_id"]))
+                             & F.col(start).eqNullSafe(F.lit(one["slice_start"])))
+        part = own(spark.read.schema(schema).parquet(staged), "of_run", "of_start")
+        return table.append(part.drop("of_run", "of_start"), "backfill", load_id, load_time,
+                            own(offered, "run_id", "slice_start"))
+
+    slices = pending.select("run_id", "slice_start").distinct().toLocalIterator()
+    with ThreadPoolExecutor(max(1, slices_at_once)) as pool:
+        return sum(pool.map(load, slices))
+
+
+def offered_and_written(load_runs: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per load run: distinct pages, records offered and records written,
     where a backfill writes every record and an incremental load writes what
-    the insert-if-absent keeps."""
-    parsed = feed.parse_pages(pages)
-    per_run = parsed.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"),
-                                          F.sum("records").cast("bigint").alias("offered"))
-    written = (new_records(records_of(pages, load_runs, "incremental"), stored_keys)
-               .groupBy("run_id").agg(F.count(F.lit(1)).alias("inc_written")))
+    the insert-if-absent keeps over the rows of ``raw``.
+
+    Bodies are parsed once; stored keys are read for the records' months."""
+    records = feed.arriving_records(pages).checkpoint(eager=True)
+    landed = pages.groupBy("run_id").agg(F.count_distinct("page_id").alias("pages"))
+    offered = records.groupBy("run_id").agg(F.count("*").alias("offered"))
+    polled = records.join(run_ids(load_runs, "incremental"), "run_id", "left_semi")
+    stored = raw.filter(month_ranges("period", months_of(polled))).select(*KEY_COLUMNS)
+    written = (new_records(polled, stored).groupBy("run_id")
+               .agg(F.count("*").alias("inc_written")))
     zero = F.lit(0).cast("bigint")
-    return (load_runs.select("run_id", "kind")
-            .join(per_run, "run_id", "left").join(written, "run_id", "left")
+    return (load_runs.select("run_id", "kind").join(landed, "run_id", "left")
+            .join(offered, "run_id", "left").join(written, "run_id", "left")
             .select("run_id", "kind",
                     F.coalesce("pages", zero).alias("pages"),
                     F.coalesce("offered", zero).alias("offered"),
@@ -197,7 +208,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str) -> RawTable:
 def quarantine_pages(table: RawTable, pages: DataFrame, load_runs: DataFrame,
                      kind: str | None) -> None:
     """Record the pages of the loaded runs that gave no records, by page_id."""
-    table.quarantine(pages.join(run_ids(load_runs, kind), "run_id", "left_semi"))
+    runs = feed.known_runs(run_ids(load_runs, kind))
+    table.quarantine(pages.join(runs, "run_id", "left_semi"))
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +241,7 @@ def run_union_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, runs = read_feed_pages(spark, data_dir), read_load_runs(spark, data_dir)
-    raw = read_raw(spark, data_dir)
-    return offered_and_written(runs, pages, raw.select(*KEY_COLUMNS))
+    return offered_and_written(runs, pages, read_raw(spark, data_dir))
 
 
 def insert_if_absent(table: RawTable, batch: DataFrame, order: Sequence[Column] | None = None,

@@ -1,12 +1,15 @@
 """The raw landing table.
 
-Rows are stored as Parquet partitioned by ``period_month`` (the first day of
-the reporting month; NULL periods land in the default partition), so readers
-of a day range or of a load's months prune whole partitions.  Each row loaded
-from a page keeps its lineage (``source_page_id``, ``source_position``), which
-lets a restarted load skip pages already stored.  A small ledger records every
-committed load with its row count and highest id, so new ids never need a
-scan of the whole table.
+Every append writes its rows into a folder of its own, by reporting month, and
+then adds a commit to the table's ledger.  Readers see committed folders only,
+so an append that stops halfway leaves nothing visible, and several appends can
+run at once.  The ledger holds, for each commit and slice, the records offered,
+the rows written and the highest id.
+
+Rows loaded from pages keep their page and position.  Rows of a continuous load
+also keep their arrival time: pages may land in any order, so an earlier
+arrival of a key can still come.  Reads show the earliest arrival of each such
+key; all other rows never change.
 
 A table may also have a read-only seed: rows stored elsewhere before this
 table took over loading.  Reads return the seed and the stored rows together.
@@ -15,6 +18,7 @@ table took over loading.  Reads return the seed and the stored rows together.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.functions.calendar import month_start
+from gridshare.operators.dedup import keep_first
 from gridshare.sources.pages import page_audit as feed_audit
 from gridshare.sinks.tables import append_rows
-from gridshare.schemas import KEY_COLUMNS, LINEAGE_COLUMNS, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
+from gridshare.schemas import KEY_COLUMNS, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 
+COMMIT = "commit_id"
 STORED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [
     T.StructField("source_page_id", T.LongType()),
     T.StructField("source_position", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("slice_start", T.StringType()),
+    T.StructField(COMMIT, T.StringType()),
     T.StructField(RAW_PARTITION, T.DateType()),
 ])
 
@@ -37,10 +47,13 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("run_id", T.LongType()),
     T.StructField("slice_start", T.StringType()),
+    T.StructField("offered", T.LongType()),
     T.StructField("rows", T.LongType()),
     T.StructField("max_id", T.LongType()),
     T.StructField("load_time", T.TimestampNTZType()),
+    T.StructField(COMMIT, T.StringType()),
 ])
+SEED, CONTINUOUS = "seed", "stream"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,63 +108,102 @@ class RawTable:
 
     # -- layout -----------------------------------------------------------
     def ensure(self) -> RawTable:
-        """Create the empty partitioned table and its ledger if absent."""
+        """Create the empty partitioned table and its ledger if absent.
+
+        The ledger starts with the seed's highest id, so new ids never meet it."""
         if not path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], STORED_SCHEMA)
-            empty.write.mode("append").partitionBy(RAW_PARTITION).parquet(self.path)
+            empty.write.mode("append").partitionBy(COMMIT, RAW_PARTITION).parquet(self.path)
         if not path_exists(self.spark, self.ledger_path):
-            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append") \
-                .parquet(self.ledger_path)
+            seeded = self.spark.range(0).select(F.lit(None).cast("bigint").alias("id")) \
+                if self.seed is None else self.seed
+            top = seeded.agg(F.max("id").alias("max_id"))
+            self._commit(top, SEED, SEED, SEED, dt.datetime(1970, 1, 1))
         return self
 
-    def stored(self) -> DataFrame:
-        """Rows stored at ``path`` with lineage and partition columns."""
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+    def _commit(self, entries: DataFrame, commit: str, kind: str, load_id: str,
+                load_time: dt.datetime) -> None:
+        """Write ledger rows; the commit's own folder keeps writers apart."""
+        fixed = {"load_id": F.lit(load_id), "kind": F.lit(kind), "load_time": F.lit(load_time)}
+        columns = [fixed[f.name] if f.name in fixed
+                   else F.col(f.name) if f.name in entries.columns else F.lit(None)
+                   for f in LEDGER_SCHEMA.fields if f.name != COMMIT]
+        types = [f for f in LEDGER_SCHEMA.fields if f.name != COMMIT]
+        (entries.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, types)])
+                .coalesce(1).write.parquet(f"{self.ledger_path}/{COMMIT}={commit}"))
 
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
+    def stored(self) -> DataFrame:
+        """Committed rows at ``path`` with lineage and partition columns,
+        arrivals that an earlier one has replaced included."""
+        commits = self.ledger().select(COMMIT).distinct()
+        return (self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+                .join(commits, COMMIT, "left_semi").select(*STORED_SCHEMA.fieldNames()))
+
+    def current(self) -> DataFrame:
+        """Committed rows as they count now: of a key's arrivals the earliest."""
+        stored = self.stored()
+        if self.ledger().filter(F.col("kind") == CONTINUOUS).isEmpty():
+            return stored
+        whole = F.col("arrived_at").isNotNull()
+        for column in KEY_COLUMNS:
+            whole = whole & F.col(column).isNotNull()
+        order = [F.col(c).asc() for c in ("arrived_at", "source_page_id", "source_position")]
+        # The month is part of the key's day; naming it lets a filter on months
+        # reach the scan.
+        first = keep_first(stored.filter(whole), [RAW_PARTITION, *KEY_COLUMNS], order)
+        return first.unionByName(stored.filter(~whole))
+
     def _seed_rows(self) -> DataFrame | None:
         if self.seed is None:
             return None
+        extra = [f for f in STORED_SCHEMA.fields if f.name not in RAW_COLUMNS]
         return self.seed.select(
             *RAW_COLUMNS,
-            F.lit(None).cast("bigint").alias("source_page_id"),
-            F.lit(None).cast("int").alias("source_position"),
-            month_start(F.col("period")).alias(RAW_PARTITION))
+            *[month_start(F.col("period")).alias(f.name) if f.name == RAW_PARTITION
+              else F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
 
     def read_all(self) -> DataFrame:
         """Seed and stored rows, with lineage and partition columns."""
         seed = self._seed_rows()
-        return self.stored() if seed is None else seed.unionByName(self.stored())
+        return self.current() if seed is None else seed.unionByName(self.current())
 
     def read(self) -> DataFrame:
         """The table's rows with exactly the raw columns."""
         return self.read_all().select(*RAW_COLUMNS)
 
     # -- lookups ----------------------------------------------------------
-    def keys_in_months(self, months: list[dt.date | None]) -> DataFrame:
-        """Stored logical keys of the given reporting months only.
+    def keys_in_months(self, months: list[dt.date | None], settled: bool = False) -> DataFrame:
+        """Stored logical keys of the given reporting months only; ``settled``
+        leaves out keys of a continuous load, which an earlier arrival may take.
 
         The stored part is pruned by partition; the seed by a range filter on
         ``period`` that reaches its scan."""
-        keys = self.stored().filter(self._months_filter(months)).select(*KEY_COLUMNS)
+        stored = self.stored().filter(self._months_filter(months))
+        if settled:
+            stored = stored.filter(F.col("arrived_at").isNull())
+        keys = stored.select(*KEY_COLUMNS)
         if self.seed is not None:
             keys = self.seed.filter(month_ranges("period", months)) \
                             .select(*KEY_COLUMNS).unionByName(keys)
         return keys
 
-    def loaded_pages(self, months: list[dt.date | None] | None = None) -> DataFrame:
-        """Page ids whose records are already stored.
+    def loaded_records(self, months: list[dt.date | None]) -> DataFrame:
+        """(page_id, position) of the page records already stored.
 
-        A page's rows lie in the month partitions of its records' reporting
-        days, so given the months of a batch's records only those partitions
-        are scanned, not the lineage column of the whole table."""
-        stored = self.stored()
-        if months is not None:
-            stored = stored.filter(self._months_filter(months))
-        return (stored.filter(F.col("source_page_id").isNotNull())
-                      .select(F.col("source_page_id").alias("page_id")).distinct())
+        A record lies in the month partition of its reporting day, so only the
+        partitions of a batch's months are scanned."""
+        return (self.stored().filter(self._months_filter(months))
+                .filter(F.col("source_page_id").isNotNull())
+                .select(F.col("source_page_id").alias("page_id"),
+                        F.col("source_position").alias("position")).distinct())
+
+    def arrivals(self, months: list[dt.date | None]) -> DataFrame:
+        """Stored rows of continuous loads in the given months."""
+        return (self.stored().filter(self._months_filter(months))
+                .filter(F.col("arrived_at").isNotNull()))
 
     @staticmethod
     def _months_filter(months: list[dt.date | None]):
@@ -174,37 +226,38 @@ class RawTable:
         return self.spark.read.parquet(f"{self.path}_quarantine")
 
     def max_id(self) -> int:
-        """Highest id in the table: from the ledger once a load has been
-        recorded, else by scanning the id column."""
-        top = self.ledger().agg(F.max("max_id")).first()[0]
-        if top is None:
-            top = self.read_all().agg(F.max("id")).first()[0]
-        return top or 0
+        """Highest id of the seed and of every committed load."""
+        return self.ledger().agg(F.max("max_id")).first()[0] or 0
 
     # -- writes -----------------------------------------------------------
-    def append(self, rows: DataFrame, kind: str, load_id: str,
-               load_time: dt.datetime) -> int:
-        """Append rows (raw columns plus lineage) and record the load.
-
-        ``rows`` may carry ``run_id`` and ``slice_start``; the ledger then gets
-        one row per slice with its row count.  Ledger rows are written first
-        and reserve the load's ids, so even a crash during the data write
-        cannot let a later load reuse them; the rows themselves are one Spark
-        write job, committed as a whole."""
-        slice_cols = [c for c in ("run_id", "slice_start") if c in rows.columns]
-        per_slice = rows.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("rows"),
-                                                  F.max("id").alias("max_id")).collect()
-        entries = [(load_id, kind,
-                    r["run_id"] if "run_id" in slice_cols else None,
-                    r["slice_start"] if "slice_start" in slice_cols else None,
-                    r["rows"], r["max_id"], load_time) for r in per_slice]
-        count = sum(e[4] for e in entries)
-        if not entries:
-            entries = [(load_id, kind, None, None, 0, None, load_time)]
-        self.spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append") \
-            .parquet(self.ledger_path)
-        if count:
-            stored = rows.select(*RAW_COLUMNS, *LINEAGE_COLUMNS,
-                                 month_start(F.col("period")).alias(RAW_PARTITION))
-            append_rows(stored, self.path, [RAW_PARTITION])
-        return count
+    def append(self, rows: DataFrame, kind: str, load_id: str, load_time: dt.datetime,
+               offered: DataFrame | None = None) -> int:
+        """Append rows (raw columns plus any lineage) and commit them.
+
+        ``offered`` (run_id, slice_start, offered) says how many records each
+        slice brought, so that slices of which nothing was written are listed
+        too.  The rows are computed once, while they are written; their counts
+        come from the written files.  Returns the number of rows."""
+        commit = f"c{uuid.uuid4().hex}"
+        stored = [f for f in STORED_SCHEMA.fields if f.name not in (COMMIT, RAW_PARTITION)]
+        folder = f"{self.path}/{COMMIT}={commit}"
+        append_rows(rows.select(
+            *[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)
+              .alias(f.name) for f in stored],
+            month_start(F.col("period")).alias(RAW_PARTITION)), folder, [RAW_PARTITION])
+        schema = T.StructType([*stored, STORED_SCHEMA[RAW_PARTITION]])
+        written = (self.spark.read.schema(schema).parquet(folder)
+                   .groupBy("run_id", "slice_start")
+                   .agg(F.count("*").alias("rows"), F.max("id").alias("max_id")))
+        if offered is not None:
+            slices = offered.select(F.col("run_id").alias("o_run"),
+                                    F.col("slice_start").alias("o_start"), "offered")
+            written = (written.join(slices, F.col("run_id").eqNullSafe(F.col("o_run"))
+                                    & F.col("slice_start").eqNullSafe(F.col("o_start")),
+                                    "full_outer")
+                       .select(F.coalesce("run_id", "o_run").alias("run_id"),
+                               F.coalesce("slice_start", "o_start").alias("slice_start"),
+                               "offered", F.coalesce("rows", F.lit(0)).alias("rows"), "max_id"))
+        self._commit(written, commit, kind, load_id, load_time)
+        own = self.ledger().filter(F.col(COMMIT) == commit)
+        return own.agg(F.sum("rows")).first()[0] or 0

@@ -4,7 +4,11 @@ A Spark Python data source, ``spark.read.format("generation_api")``, whose
 rows are landed response pages with the ``feed_pages`` columns.  The request
 range is split into one input partition per calendar month (or one for the
 whole range), and each partition's task requests its slice and pages through
-it until the service's announced total is reached.  Everything after the
+it by the number of records received, until the announced total is reached or,
+without one, until a page comes back empty.  Records are requested in a total
+order, so pages neither overlap nor skip.  A slice is read completely or the job
+fails: a request is repeated a few times, and then its error is raised.
+Everything after the
 request -- JSON parsing, coercion, dedup, loading -- is the same Spark page
 pipeline that reads landed pages from files.
 
@@ -16,6 +20,8 @@ Options:
   fueltypes     comma-separated fuel codes
   page_length   records per page
   run_id        load run the pages belong to
+  retries       how often a failed request is repeated (default 3)
+  retry_wait    seconds before the first repetition, doubled each time
   api_secret    the service key; it does not appear in query plans, and
                 where options are logged Spark's redaction pattern matches
                 names containing "secret"
@@ -33,8 +39,10 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import hashlib
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -55,26 +63,31 @@ DEFAULT_RESPONDENTS = ["CISO", "ERCO", "NYIS"]
 PAGE_LENGTH = 5000
 
 # Fixed request parameters: daily values of the "value" series, newest day
-# first.
+# first; the other columns make the order total.
 FIXED_PARAMS = [
     ("frequency", "daily"),
     ("data[0]", "value"),
     ("sort[0][column]", "period"),
     ("sort[0][direction]", "desc"),
+    ("sort[1][column]", "respondent"),
+    ("sort[1][direction]", "asc"),
+    ("sort[2][column]", "fueltype"),
+    ("sort[2][direction]", "asc"),
+    ("sort[3][column]", "timezone"),
+    ("sort[3][direction]", "asc"),
 ]
 
-HTTP_TIMEOUT_SECONDS = 60
+RETRIES = 3
+RETRY_WAIT_SECONDS = 2.0
 
-# page_id packs run id, slice number and page number: 31 + 16 + 16 bits.
-SLICE_BITS = 16
-PAGE_BITS = 16
+HTTP_TIMEOUT_SECONDS = 60
 
 Transport = Callable[[str, list[tuple[str, str]]], tuple[int, str]]
 
 
 def http_get(url: str, params: list[tuple[str, str]]) -> tuple[int, str]:
     """GET ``url`` with query ``params``; HTTP errors come back as a status
-    and body instead of raising, so the page is landed and audited."""
+    and body instead of raising."""
     query = urllib.parse.urlencode(params)
     try:
         with urllib.request.urlopen(f"{url}?{query}", timeout=HTTP_TIMEOUT_SECONDS) as resp:
@@ -103,6 +116,12 @@ def month_slices(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
     return slices
 
 
+def page_number(run_id: int, start: dt.date, end: dt.date, number: int) -> int:
+    """The page_id of a slice's page: 63 bits of a digest, the same on every fetch."""
+    name = f"{run_id} {start} {end} {number}".encode()
+    return int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "big") >> 1
+
+
 def redact(text: str, secret: str | None) -> str:
     return text.replace(secret, "***") if secret else text
 
@@ -131,8 +150,8 @@ class GenerationApiReader(DataSourceReader):
         if self.page_length <= 0:
             raise ValueError("page_length must be positive")
         self.run_id = int(options.get("run_id", 0))
-        if not 0 <= self.run_id < 2 ** 31:
-            raise ValueError("run_id must fit in 31 bits")
+        self.retries = int(options.get("retries", RETRIES))
+        self.retry_wait = float(options.get("retry_wait", RETRY_WAIT_SECONDS))
         env = options.get("api_key_env")
         self.api_key = options.get("api_secret") or (os.environ.get(env) if env else None)
         if env and not self.api_key:
@@ -144,8 +163,6 @@ class GenerationApiReader(DataSourceReader):
             ranges = [(self.start, self.end)] if self.start <= self.end else []
         else:
             ranges = month_slices(self.start, self.end)
-        if len(ranges) >= 2 ** SLICE_BITS:
-            raise ValueError("too many slices for one read; split the range")
         return [SlicePartition(i, s, e) for i, (s, e) in enumerate(ranges)]
 
     def params(self, start: dt.date, end: dt.date, offset: int) -> list[tuple[str, str]]:
@@ -158,29 +175,44 @@ class GenerationApiReader(DataSourceReader):
             params.append(("api_key", self.api_key))
         return params
 
+    def request(self, transport: Transport, partition: SlicePartition, offset: int) -> str:
+        """The body of one page.  A request that still fails after its retries, or
+        is answered without records or an error, raises."""
+        for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.retry_wait * 2 ** (attempt - 1))
+            try:
+                status, body = transport(self.url, self.params(partition.start, partition.end,
+                                                               offset))
+                body = redact(body, self.api_key)
+                if status == 200 and _page_counts(body) is not None:
+                    return body
+                failure = f"status {status}: {body[:200]}"
+            except Exception as err:  # the key must not leak into task errors
+                failure = redact(f"{type(err).__name__}: {err}", self.api_key)
+        raise RuntimeError(f"{partition.start} to {partition.end}, offset {offset}: {failure}")
+
     def read(self, partition: SlicePartition | None) -> Iterator[tuple]:
         if partition is None:  # an empty range: Spark still runs one task
             return
         transport = load_transport(self.transport_path)
-        offset, number = 0, 0
+        offset = number = 0
         while True:
-            if number >= 2 ** PAGE_BITS:
-                raise RuntimeError("slice has more pages than a page id can number")
-            try:
-                status, body = transport(self.url, self.params(partition.start, partition.end,
-                                                               offset))
-            except Exception as err:  # the key must not leak into task errors
-                raise RuntimeError(redact(f"{type(err).__name__}: {err}", self.api_key)) from None
-            body = redact(body, self.api_key)
-            page_id = (self.run_id << (SLICE_BITS + PAGE_BITS)) \
-                | (partition.index << PAGE_BITS) | number
-            yield (page_id, self.run_id, partition.start.isoformat(), partition.end.isoformat(),
-                   offset, dt.datetime.now(), status, body)
-            received, total = _page_counts(body) if status == 200 else (0, None)
-            offset += self.page_length
+            body = self.request(transport, partition, offset)
+            received, total = _page_counts(body)
+            if received or not number:
+                yield (page_number(self.run_id, partition.start, partition.end, number),
+                       self.run_id, partition.start.isoformat(), partition.end.isoformat(),
+                       offset, dt.datetime.now(), 200, body)
+            offset += received
             number += 1
-            if not received or total is None or offset >= total:
+            if total is not None and offset >= total:
                 return
+            if not received:
+                if total is None:
+                    return
+                raise RuntimeError(f"{partition.start} to {partition.end}: {offset} of {total} "
+                                   "records arrived, then an empty page")
 
 
 def _codes(text: str | None, default: list[str]) -> list[str]:
@@ -189,15 +221,20 @@ def _codes(text: str | None, default: list[str]) -> list[str]:
     return [c.strip() for c in text.split(",") if c.strip()]
 
 
-def _page_counts(body: str) -> tuple[int, int | None]:
-    """Records in a page and the announced total; (0, None) when the page is
-    not a usable envelope, which ends the paging of its slice."""
+def _page_counts(body: str) -> tuple[int, int | None] | None:
+    """Records in a page and the announced total, if any; None when the page is
+    not a usable envelope."""
+    try:
+        response = json.loads(body)["response"]
+        data = response["data"]
+        if not isinstance(data, list):
+            return None
+    except (ValueError, TypeError, KeyError):
+        return None
     try:
-        response = json.loads(body).get("response") or {}
-        data = response.get("data") or []
         return len(data), int(response.get("total"))
-    except (ValueError, TypeError, AttributeError):
-        return 0, None
+    except (ValueError, TypeError):
+        return len(data), None
 
 
 class GenerationApiSource(DataSource):
@@ -217,14 +254,16 @@ class GenerationApiSource(DataSource):
 def fetch_pages(spark: SparkSession, url: str, start, end, *, slicing: str = "month",
                 respondents: list[str] | None = None, fueltypes: list[str] | None = None,
                 page_length: int = PAGE_LENGTH, run_id: int = 0,
-                api_key_env: str | None = None, transport: str | None = None) -> DataFrame:
+                api_key_env: str | None = None, transport: str | None = None,
+                retries: int = RETRIES, retry_wait: float = RETRY_WAIT_SECONDS) -> DataFrame:
     """Landed pages for one request range, fetched by the executors.  The key
     is read here from ``api_key_env`` and handed over as a redacted option."""
     spark.dataSource.register(GenerationApiSource)
     reader = (spark.read.format(SOURCE_NAME)
               .option("url", url).option("start", str(start)).option("end", str(end))
               .option("slicing", slicing).option("page_length", str(page_length))
-              .option("run_id", str(run_id)))
+              .option("run_id", str(run_id)).option("retries", str(retries))
+              .option("retry_wait", str(retry_wait)))
     if respondents is not None:
         reader = reader.option("respondents", ",".join(respondents))
     if fueltypes is not None:

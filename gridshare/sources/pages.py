@@ -3,8 +3,9 @@
 Each page body is parsed once with an explicit schema (never inferred).
 Records are read as string maps, so every value keeps its received text and
 a key's presence is visible even when its value is null.  Pages delivered
-twice are copies, so every reader first reduces the pages to one row per
-``page_id`` (a hash aggregation that also counts deliveries).
+twice are copies.  Bodies are parsed where they are read and only what a report
+needs goes on, so repeats are dropped from small rows and no page body is ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -24,23 +25,27 @@ RECORD_COLUMNS = ["period", "respondent", "respondent_name", "fueltype", "type_n
                   "timezone", "timezone_description", "value", "value_units"]
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id with ``deliveries``, the number of copies landed.
+# A bare number after a "value" key.  Quoted, it keeps its literal; parsed as a
+# number it would come back in another spelling (12.70 as 12.7, 1e3 as 1000.0).
+BARE_VALUE = r'(?<!\\)"value"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# More run ids than this are not sent to every task.
+BROADCAST_RUNS = 1_000_000
 
-    Copies of a page are identical rows, so grouping by every column gives
-    one row per page.  The only aggregate is a count, which keeps this a hash
-    aggregation with map-side combining; picking columns with ``first`` would
-    force a sort of the page bodies, the largest column."""
-    return pages.groupBy(*pages.columns).agg(
-        F.count(F.lit(1)).cast("int").alias("deliveries"))
+
+def known_runs(runs: DataFrame) -> DataFrame:
+    """The run ids, sent to every task if they are few enough, so that filtering
+    pages by run does not move their bodies."""
+    ids = runs.select("run_id").filter(F.col("run_id").isNotNull()).distinct()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_RUNS else ids
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with the parsed body in ``doc`` and an ``outcome``:
-    error_status (not HTTP 200), malformed (not valid JSON), no_envelope (no
-    response.data array), empty (an empty array) or ok."""
-    doc = F.from_json(F.col("body"), PAGE_BODY_SCHEMA, PARSE_OPTIONS)
-    parsed = unique_pages(pages).withColumn("doc", doc)
+    """Every delivered page with its parsed body in ``doc`` instead of ``body``,
+    ``records`` (how many) and an ``outcome``: error_status (not HTTP 200),
+    malformed (not valid JSON), no_envelope (no response.data array), empty (an
+    empty array) or ok."""
+    text = F.regexp_replace("body", BARE_VALUE, '"value"$1"$2"')
+    parsed = pages.withColumn("doc", F.from_json(text, PAGE_BODY_SCHEMA, PARSE_OPTIONS))
     data = F.col("doc.response.data")
     corrupt = F.col(f"doc.{PAGE_CORRUPT_COLUMN}").isNotNull()
     outcome = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200),
@@ -49,19 +54,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 .when(corrupt | data.isNull(), F.lit(NO_ENVELOPE))
                 .when(F.size(data) == 0, F.lit(EMPTY))
                 .otherwise(F.lit(OK)))
-    return parsed.withColumn("outcome", outcome).withColumn(
+    return parsed.withColumn("outcome", outcome).drop("body").withColumn(
         "records", F.when(F.col("outcome") == OK, F.size(data)).otherwise(0).cast("int"))
 
 
-def announced_total(parsed: DataFrame) -> Column:
-    """The service's record total of a parseable page, else NULL."""
-    return F.when(F.col(f"doc.{PAGE_CORRUPT_COLUMN}").isNull(),
-                  F.col("doc.response.total").try_cast("bigint"))
+def page_facts(pages: DataFrame) -> DataFrame:
+    """One row per page: its columns without the body, outcome, records, the
+    service's ``announced`` record total (NULL if unparseable) and
+    ``deliveries``, the number of copies landed."""
+    announced = F.when(F.col(f"doc.{PAGE_CORRUPT_COLUMN}").isNull(),
+                       F.col("doc.response.total").try_cast("bigint"))
+    small = parse_pages(pages).withColumn("announced", announced).drop("doc")
+    return small.groupBy(*small.columns).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
 
 
 def record_maps(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per record of the usable pages: ``page_id``, ``position`` and
-    the record map ``rec``, plus the page columns in ``keep``."""
+    """One row per record of each delivered usable page: ``page_id``, ``position``
+    and the record map ``rec``, plus the page columns in ``keep``."""
     return (parsed.filter(F.col("outcome") == OK)
                   .select("page_id", *keep,
                           F.posexplode("doc.response.data").alias("position", "rec")))
@@ -73,7 +82,8 @@ def field(key: str) -> Column:
 
 
 def typed_records(maps: DataFrame, *keep: str) -> DataFrame:
-    """Typed record columns: texts as received, value and period coerced."""
+    """Typed record columns: texts as received, value and period coerced.
+    Records of a page delivered again are dropped."""
     cols = []
     for key, name in RECORD_FIELDS.items():
         if name == "value":
@@ -83,7 +93,7 @@ def typed_records(maps: DataFrame, *keep: str) -> DataFrame:
         else:
             cols.append(field(key).alias(name))
     return maps.select("page_id", *keep, F.col("position").cast("int").alias("position"),
-                       *cols)
+                       *cols).distinct()
 
 
 def parse_envelope(pages: DataFrame) -> DataFrame:
@@ -101,8 +111,8 @@ def arriving_records(pages: DataFrame) -> DataFrame:
 
 def page_audit(pages: DataFrame) -> DataFrame:
     """Every distinct page with its outcome, record count and deliveries."""
-    return parse_pages(pages).select("page_id", "run_id", "http_status", "outcome",
-                                     "records", "deliveries")
+    return page_facts(pages).select("page_id", "run_id", "http_status", "outcome",
+                                    "records", "deliveries")
 
 
 def value_texts(pages: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def value_texts(pages: DataFrame) -> DataFrame:
     maps = record_maps(parse_pages(pages))
     text = field("value")
     return maps.select("page_id", F.col("position").cast("int").alias("position"),
-                       text.alias("value_text"), lenient_int(text).alias("value"))
+                       text.alias("value_text"), lenient_int(text).alias("value")).distinct()
 
 
 def value_rejects(pages: DataFrame) -> DataFrame:
@@ -128,8 +138,9 @@ def record_key_drift(pages: DataFrame) -> DataFrame:
     NULL entry (map keys are never NULL) besides its keys, so the NULL group
     counts records.  The result, one row per key name, is checkpointed, and
     the record total is read from it without parsing the pages again."""
-    maps = record_maps(parse_pages(pages))
-    entries = maps.select(F.explode(F.concat(F.map_keys("rec"),
+    keys = record_maps(parse_pages(pages)).select(
+        "page_id", "position", F.map_keys("rec").alias("keys")).distinct()
+    entries = keys.select(F.explode(F.concat("keys",
                                              F.array(F.lit(None).cast("string"))))
                           .alias("key_name"))
     counts = entries.groupBy("key_name").agg(F.count(F.lit(1)).alias("present")) \
@@ -149,8 +160,7 @@ def record_key_drift(pages: DataFrame) -> DataFrame:
 
 def page_completeness(pages: DataFrame) -> DataFrame:
     """Per requested slice: pages, announced total, records received."""
-    parsed = parse_pages(pages).withColumn("announced", announced_total(pages))
-    return (parsed.groupBy("run_id", "slice_start", "slice_end")
+    return (page_facts(pages).groupBy("run_id", "slice_start", "slice_end")
                   .agg(F.count(F.lit(1)).alias("pages"),
                        F.max("announced").alias("announced"),
                        F.sum("records").cast("bigint").alias("received"))

@@ -1,32 +1,34 @@
 """Structured Streaming over landed response pages.
 
 Pages arriving in a landing folder are read as a file stream with the page
-schema.  Each micro-batch runs the incremental insert-if-absent load against
-the raw table, which is the only state: its stored keys decide what is new,
-and the page lineage of its rows makes a replayed micro-batch (after a crash
-between the write and the checkpoint commit) or a re-delivered page add
-nothing twice.  Progress is checkpointed by the stream, so a restart neither
-skips nor repeats a file.  Optionally the same micro-batch brings the
-staging table and marts up to date for just the months it touched.
-
-A micro-batch's load time is the latest ``fetched_at`` among its new pages,
-so a replay of the same files gives the same rows.  The refresh always
-recomputes the months of every incoming page, new or already stored, so a
-micro-batch replayed after a crash between the append and the refresh brings
-the marts up to date.
+schema.  Of each key the record that arrived first (by fetch time, page and
+position) counts, in whatever order and batches the pages land: a micro-batch
+stores a record if its key is new or if it arrived before the one stored, and
+the table shows the earliest.  Rows stored before the stream never change.
+
+The raw table is the only state.  A micro-batch replayed after a crash finds
+its records already stored and adds only what is missing.  Pages whose run is
+not known yet wait beside the table and are loaded once it is.  Progress is
+checkpointed by the stream, so a restart neither skips nor repeats a file.
+Optionally the same micro-batch brings the staging table and marts up to date
+for just the months of its records, those of a replayed one included.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridshare.plans.loads import incremental_load, months_of, replay_table
+from gridshare.plans.loads import (as_raw_rows, months_of, new_records, offered_by,
+                                   replay_table, with_new_ids)
 from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_months
-from gridshare.schemas import FEED_PAGE_SCHEMA
+from gridshare.schemas import FEED_PAGE_SCHEMA, KEY_COLUMNS
 from gridshare.session import fresh_folder
-from gridshare.sinks.raw_table import RawTable, is_directory
+from gridshare.sinks.raw_table import CONTINUOUS, RawTable, is_directory, path_exists
 from gridshare.sources.tables import read_load_runs, table_path
 from gridshare.sources import pages as feed
 
@@ -47,36 +49,89 @@ def page_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
     return reader.parquet(landing)
 
 
+class WaitingPages:
+    """Pages of runs that were not known when they landed."""
+
+    def __init__(self, table: RawTable):
+        self.spark = table.spark
+        self.path, self.done_path = f"{table.path}_waiting", f"{table.path}_waited"
+
+    def put(self, pages: DataFrame) -> None:
+        pages.write.mode("append").parquet(self.path)
+
+    def ready(self, runs: DataFrame) -> DataFrame | None:
+        """Waiting pages whose run is known by now, unless already loaded."""
+        if not path_exists(self.spark, self.path):
+            return None
+        pages = self.spark.read.schema(FEED_PAGE_SCHEMA).parquet(self.path)
+        if path_exists(self.spark, self.done_path):
+            done = self.spark.read.schema("page_id bigint").parquet(self.done_path)
+            pages = pages.join(done, "page_id", "left_anti")
+        return pages.join(runs, "run_id", "left_semi").select(*FEED_PAGE_SCHEMA.fieldNames())
+
+    def loaded(self, pages: DataFrame) -> None:
+        pages.select("page_id").distinct().write.mode("append").parquet(self.done_path)
+
+
+def winning_records(table: RawTable, records: DataFrame,
+                    months: list[dt.date | None]) -> DataFrame:
+    """The records to store: of each new key the first arrival, if it came before
+    any that a continuous load has stored, and new records with a NULL key part."""
+    arrived = table.arrivals(months)
+    fresh = new_records(records, table.keys_in_months(months, settled=True))
+    known = arrived.select(F.col("source_page_id").alias("page_id"),
+                           F.col("source_position").alias("position")).distinct()
+    fresh = fresh.join(known, ["page_id", "position"], "left_anti")
+    best = arrived.groupBy(*[F.col(k).alias(f"b_{k}") for k in KEY_COLUMNS]).agg(
+        F.min(F.struct("arrived_at", "source_page_id", "source_position")).alias("best"))
+    own = F.struct(F.col("fetched_at").alias("arrived_at"),
+                   F.col("page_id").alias("source_page_id"),
+                   F.col("position").alias("source_position"))
+    same = [F.col(k) == F.col(f"b_{k}") for k in KEY_COLUMNS]
+    return (fresh.join(best, same, "left").filter(F.col("best").isNull() | (own < F.col("best")))
+            .select(*fresh.columns))
+
+
 class IngestBatch:
-    """The per-micro-batch load, usable as a ``foreachBatch`` function."""
+    """The per-micro-batch load, usable as a ``foreachBatch`` function.
+
+    ``load_runs`` is a table or, to see runs added later, a function that reads
+    it; each micro-batch calls it afresh."""
 
-    def __init__(self, table: RawTable, load_runs: DataFrame,
+    def __init__(self, table: RawTable, load_runs: DataFrame | Callable[[], DataFrame],
                  warehouse: Warehouse | None = None):
         self.table = table
-        self.load_runs = load_runs.select("run_id")
+        self.load_runs = load_runs
         self.warehouse = warehouse
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        self.table.ensure()
-        incoming = pages.join(self.load_runs, "run_id", "left_semi").checkpoint(eager=True)
+        table, waiting = self.table.ensure(), WaitingPages(self.table)
+        runs = feed.known_runs(self.load_runs() if callable(self.load_runs) else self.load_runs)
+        pages = pages.filter(F.col("run_id").isNotNull()).checkpoint(eager=True)
+        unknown = pages.join(runs, "run_id", "left_anti").select(*pages.columns)
+        incoming = pages.join(runs, "run_id", "left_semi").select(*pages.columns)
+        waited = waiting.ready(runs)
+        if waited is not None:
+            waited = waited.checkpoint(eager=True)
+            incoming = incoming.unionByName(waited)
         records = feed.arriving_records(incoming).checkpoint(eager=True)
         months = months_of(records)
-        fresh = incoming.join(self.table.loaded_pages(months), "page_id", "left_anti")
-        self.table.quarantine(fresh)
-        latest = fresh.agg(F.max("fetched_at")).first()[0]
-        if latest is not None:
-            new_pages = fresh.select("page_id").distinct()
-            incremental_load(self.table, records.join(new_pages, "page_id", "left_semi"),
-                             latest, load_id=f"stream-{batch_id}")
+        table.quarantine(incoming)
+        if months:
+            latest = incoming.agg(F.max("fetched_at")).first()[0]
+            new = with_new_ids(winning_records(table, records, months), table.max_id())
+            rows = as_raw_rows(new, latest).withColumn("arrived_at", F.col("fetched_at"))
+            table.append(rows, CONTINUOUS, f"stream-{batch_id}", latest, offered_by(records))
         if self.warehouse is not None:
-            # Months come from every incoming page, including pages a crashed
-            # run already appended, so replaying the micro-batch repairs marts
-            # that missed their refresh.
-            refresh_months(self.warehouse, self.table.read_all(), months)
+            refresh_months(self.warehouse, table.read_all(), months)
+        if waited is not None:
+            waiting.loaded(waited)
+        if not unknown.isEmpty():
+            waiting.put(unknown)
 
 
-def start_ingest(spark: SparkSession, landing: str, table: RawTable, load_runs: DataFrame,
-                 checkpoint: str, warehouse: Warehouse | None = None,
+def start_ingest(spark: SparkSession, landing: str, table: RawTable,
+                 load_runs: DataFrame | Callable[[], DataFrame], checkpoint: str, warehouse: Warehouse | None = None,
                  trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
                  file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -116,7 +171,7 @@ def _ingest(spark: SparkSession, data_dir: str, name: str, refresh: bool):
         warehouse = Warehouse(spark, f"{folder}/warehouse")
         full_rebuild(warehouse, table.read())
     landing, glob = landed_pages_source(spark, data_dir)
-    query = start_ingest(spark, landing, table, read_load_runs(spark, data_dir),
+    query = start_ingest(spark, landing, table, lambda: read_load_runs(spark, data_dir),
                          f"{folder}/checkpoint", warehouse, available_now=True,
                          file_glob=glob)
     run_until_caught_up(query)

@@ -41,5 +41,34 @@ def answer(url, params):
     return 200, json.dumps(body)
 
 
+def _page(params, most=10 ** 9, announce=True):
+    records, get = _records(params), dict(params)
+    offset = int(get["offset"])
+    response = {"data": records[offset:offset + min(most, int(get["length"]))]}
+    return 200, json.dumps({"response": response | ({"total": len(records)} if announce else {})})
+
+
+def capped(url, params):
+    """Sends at most 10 records a page, whatever was asked for."""
+    return _page(params, most=10)
+
+
+def untold(url, params):
+    """Announces no total."""
+    return _page(params, most=10, announce=False)
+
+
+def broken_second_page(url, params):
+    if int(dict(params)["offset"]):
+        return 503, json.dumps({"error": "unavailable"})
+    return _page(params, most=10)
+
+
+def recovering(url, params):
+    """Answers every other request with an error."""
+    recovering.calls = getattr(recovering, "calls", 0) + 1
+    return (503, "") if recovering.calls % 2 else _page(params, most=10)
+
+
 def failing(url, params):
     raise ConnectionError(f"cannot reach {url}?api_key={dict(params).get('api_key')}")

@@ -59,18 +59,49 @@ def test_single_range_and_reversed_range(spark, key):
     assert none.count() == 0
 
 
-def test_rejected_key_lands_error_page_without_the_key(spark, monkeypatch):
+@pytest.mark.parametrize("transport", ["capped", "untold", "recovering"])
+def test_every_record_arrives(spark, transport):
+    pages = fetch_pages(spark, URL, "2024-01-01", "2024-01-25", respondents=["CISO"],
+                        fueltypes=["SUN"], page_length=20, retry_wait=0,
+                        transport=f"tests.fake_service:{transport}")
+    assert feed.parse_envelope(pages).select("period").distinct().count() == 25
+
+
+def test_failed_page_fails_the_job(spark):
+    pages = fetch_pages(spark, URL, "2024-01-01", "2024-01-25", respondents=["CISO"],
+                        fueltypes=["SUN"], retries=1, retry_wait=0,
+                        transport="tests.fake_service:broken_second_page")
+    with pytest.raises(Exception, match="offset 10: status 503"):
+        pages.collect()
+
+
+def test_repeated_fetch_replaces_its_pages(spark, key, workdir):
+    from gridshare.plans.fetch import backfill_from_service, land
+    from gridshare.sinks.raw_table import RawTable
+
+    request = dict(respondents=["CISO"], fueltypes=["SUN"], page_length=20, api_key_env=key,
+                   transport=ANSWER)
+    land(spark, fetch_pages(spark, URL, "2024-01-01", "2024-01-25", run_id=2 ** 40, **request),
+         f"{workdir}/landing", 2 ** 40)
+    table = RawTable(spark, f"{workdir}/raw")
+    for expected in (25, 0):
+        assert backfill_from_service(spark, table, URL, "2024-01-01", "2024-01-25", 2 ** 40,
+                                     f"{workdir}/landing", **request) == expected
+    assert table.read().count() == 25
+
+
+def test_rejected_key_fails_without_showing_it(spark, monkeypatch):
     monkeypatch.setenv("GRIDSHARE_TEST_KEY", "made-up-wrong-key")
     pages = fetch_pages(spark, URL, "2024-01-01", "2024-01-31", api_key_env="GRIDSHARE_TEST_KEY",
-                        transport=ANSWER)
-    audit = feed.page_audit(pages).collect()
-    assert [(a["http_status"], a["outcome"]) for a in audit] == [(403, "error_status")]
-    assert "made-up-wrong-key" not in pages.first()["body"]
+                        transport=ANSWER, retries=0)
+    with pytest.raises(Exception, match="status 403") as info:
+        pages.collect()
+    assert "made-up-wrong-key" not in str(info.value)
 
 
 def test_transport_failure_hides_the_key(spark, key):
     pages = fetch_pages(spark, URL, "2024-01-01", "2024-01-31", api_key_env=key,
-                        transport="tests.fake_service:failing")
+                        transport="tests.fake_service:failing", retries=0)
     with pytest.raises(Exception) as info:
         pages.collect()
     assert fake_service.SECRET not in str(info.value)

@@ -147,3 +147,69 @@ def test_new_ids_continue_above_seed(spark, raw, workdir):
     new_ids = sorted(r["id"] for r in table.stored().collect())
     assert new_ids == [15, 16, 17, 18, 19]
     assert len(GOLDEN_ROWS) == 14
+
+
+def test_ids_never_repeat_after_inserting_low_ids(spark, raw, workdir):
+    pages, runs = landed(spark)
+    table = table_at(spark, workdir, seed=raw.filter(F.col("id") > 10))
+    insert_if_absent(table, raw.filter(F.col("id") <= 5), load_time=LOAD_TIME)
+    incremental_load(table, records_of(pages, runs, "incremental"), LOAD_TIME)
+    ids = [r["id"] for r in table.read().collect()]
+    assert len(set(ids)) == len(ids)
+    assert max(ids) > 14
+
+
+def test_ledger_counts_offered_and_written_records_per_run(spark, workdir):
+    pages, runs = landed(spark)
+    table = table_at(spark, workdir)
+    incremental_load(table, records_of(pages, runs, "incremental"), LOAD_TIME)
+    # run 22 offers only a record that run 20 has brought already
+    again = spark.createDataFrame([page(9, 22, "2024-03-01", "2024-03-01",
+                                        [rec("2024-03-01", "CISO", "WND", "1")],
+                                        dt.datetime(2024, 3, 3))], FEED_PAGE_SCHEMA)
+    more = runs.limit(1).withColumn("run_id", F.lit(22).cast("bigint")) \
+        .withColumn("kind", F.lit("incremental"))
+    assert incremental_load(table, records_of(again, more, "incremental"), LOAD_TIME) == 0
+    ledger = table.ledger().filter(F.col("run_id").isNotNull()).collect()
+    assert sorted((r["run_id"], r["offered"], r["rows"]) for r in ledger) == [
+        (20, 3, 3), (21, 3, 2), (22, 1, 0)]
+
+
+def test_stopped_backfill_continues_with_the_missing_slices(spark, workdir, monkeypatch):
+    pages, runs = landed(spark)
+    table = table_at(spark, workdir)
+    append = RawTable.append
+
+    def stop_in_february(self, rows, *args):
+        if not rows.filter(F.col("slice_start") == "2024-02-01").isEmpty():
+            raise RuntimeError("stopped")
+        return append(self, rows, *args)
+
+    monkeypatch.setattr(RawTable, "append", stop_in_february)
+    try:
+        historical_backfill(table, records_of(pages, runs, "backfill"), LOAD_TIME)
+    except RuntimeError as stopped:
+        assert "stopped" in str(stopped)
+    assert table.read().count() == 2
+    monkeypatch.undo()
+    assert historical_backfill(table, records_of(pages, runs, "backfill"), LOAD_TIME) == 1
+    ledger = table.ledger().filter(F.col("kind") == "backfill").collect()
+    assert sorted((r["slice_start"], r["rows"]) for r in ledger) == [
+        ("2024-01-01", 2), ("2024-02-01", 1)]
+
+
+def test_rows_of_an_unfinished_append_stay_invisible(spark, raw, workdir, monkeypatch):
+    table = table_at(spark, workdir)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(RawTable, "_commit", stop)
+    try:
+        insert_if_absent(table, raw, load_time=LOAD_TIME)
+    except RuntimeError:
+        pass
+    assert table.read().count() == 0
+    monkeypatch.undo()
+    assert insert_if_absent(table, raw, load_time=LOAD_TIME) == 13
+    assert table.read().count() == 13

@@ -77,7 +77,7 @@ def test_lookups_and_refresh_prune_stored_months(spark, raw, workdir):
                         for c, t in zip(LINEAGE_COLUMNS, ("bigint", "int"))])
     table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
     months = [dt.date(2024, 2, 1), None]
-    for df in (table.loaded_pages(months), table.keys_in_months(months)):
+    for df in (table.loaded_records(months), table.arrivals(months), table.keys_in_months(months)):
         assert "period_month" in partition_filters(plan(df))
     warehouse = Warehouse(spark, f"{workdir}/wh")
     full_rebuild(warehouse, table.read())

@@ -101,3 +101,55 @@ def test_replay_quarantines_bad_pages_once(spark, workdir):
     IngestBatch(table, runs)(batch, 0)
     got = sorted((r["page_id"], r["outcome"]) for r in table.quarantined().collect())
     assert got == [(90, "error_status"), (91, "malformed")]
+
+
+def test_landing_order_and_splits_do_not_change_the_result(spark, workdir):
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    seed = without_ids(spark, {10, 11})
+    expected = RawTable(spark, f"{workdir}/batch", seed=seed).ensure()
+    incremental_load(expected, records_of(pages, runs, None), LOAD_TIME)
+    rebuilt = Warehouse(spark, f"{workdir}/rebuilt")
+    full_rebuild(rebuilt, expected.read())
+    for n, splits in enumerate([[[4, 5], [3], [1, 2]], [[4], [1, 2, 3, 4, 5]]]):
+        table = RawTable(spark, f"{workdir}/raw{n}", seed=seed).ensure()
+        warehouse = Warehouse(spark, f"{workdir}/warehouse{n}")
+        full_rebuild(warehouse, seed)
+        for i, ids in enumerate(splits):
+            IngestBatch(table, runs, warehouse)(pages.filter(F.col("page_id").isin(ids)), i)
+        assert content(table.read()) == content(expected.read()), splits
+        for name in ("stg_energy_data", "energy_report", "daily_share", "monthly_share"):
+            assert sorted(warehouse.read(name).collect(), key=str) == \
+                sorted(rebuilt.read(name).collect(), key=str), (splits, name)
+
+
+def test_half_stored_page_is_completed(spark, workdir):
+    from gridshare.plans.loads import incremental_load as load
+    from gridshare.sources.pages import arriving_records
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    page = pages.filter(F.col("page_id") == 3)
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    load(table, arriving_records(page).filter(F.col("position") == 0), LOAD_TIME)
+    IngestBatch(table, runs)(page, 0)
+    IngestBatch(table, runs)(page, 0)
+    assert table.read().count() == 3
+
+
+def test_page_of_a_run_added_later_waits(spark, workdir):
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    known = [runs.filter(F.col("run_id") != 20)]
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    batch = IngestBatch(table, lambda: known[0])
+    batch(pages.filter(F.col("page_id") <= 3), 0)
+    assert table.read().count() == 2  # the two records of page 1 share a key
+    known[0] = runs
+    batch(pages.filter(F.col("page_id") > 3), 1)
+    batch(pages.limit(0), 2)
+    expected = RawTable(spark, f"{workdir}/batch").ensure()
+    incremental_load(expected, records_of(pages, runs, None), LOAD_TIME)
+    assert content(table.read()) == content(expected.read())
