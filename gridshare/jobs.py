@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import (checks, feeds, filters, loads, marts, quality, rebuild,
+from gridshare.plans import (checks, cycle, feeds, filters, loads, marts, quality, rebuild,
                              requests, serving, staging)
 from gridshare.streaming import ingest
 
@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "monthly_totals": marts.run_monthly_totals,
     "respondent_daily_share": marts.run_respondent_daily_share,
     "code_monthly_share": marts.run_code_monthly_share,
+    "preferred_zone_daily_share": marts.run_preferred_zone_daily_share,
     "operator_monthly_share": marts.run_operator_monthly_share,
     "revision_impact": marts.run_revision_impact,
     # quality of the raw table
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
     "trailing_month": requests.run_trailing_month,
     "month_slices": requests.run_month_slices,
     "backfill_gaps": requests.run_backfill_gaps,
+    "refetch_plan": requests.run_refetch_plan,
     "stalled_series": requests.run_stalled_series,
     # landed pages
     "parse_envelope": feeds.run_parse_envelope,
@@ -84,6 +86,7 @@ JOBS: dict[str, Job] = {
     "union_loads": loads.run_union_loads,
     "load_counts": loads.run_load_counts,
     "full_rebuild": rebuild.run_full_rebuild,
+    "scheduled_refresh": cycle.run_scheduled_refresh,
     # streaming
     "stream_ingest": ingest.run_stream_ingest,
     "stream_mart_refresh": ingest.run_stream_mart_refresh,

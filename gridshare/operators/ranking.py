@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,10 @@ def top_share(mart: DataFrame, bucket: str) -> DataFrame:
                 .withColumn(rank, F.row_number().over(w))
                 .filter(F.col(rank) == 1)
                 .select(bucket, "type_name", "share_pct"))
+
+
+def mart_order(bucket: str) -> list[Column]:
+    """Serving order of a share mart: bucket ascending with NULL last, then
+    share descending with NULL first, then label for a total order."""
+    return [F.col(bucket).asc_nulls_last(), F.col("share_pct").desc_nulls_first(),
+            F.col("type_name").asc_nulls_last()]

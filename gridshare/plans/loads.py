@@ -193,7 +193,7 @@ def offered_and_written(load_runs: DataFrame, pages: DataFrame, raw: DataFrame)
                      .otherwise(F.coalesce("offered", zero)).alias("written")))
 
 
-def _latest_fetch(pages: DataFrame, load_runs: DataFrame, kind: str | None) -> dt.datetime:
+def latest_fetch(pages: DataFrame, load_runs: DataFrame, kind: str | None) -> dt.datetime:
     runs = run_ids(load_runs, kind)
     latest = pages.join(runs, "run_id", "left_semi").agg(F.max("fetched_at")).first()[0]
     return latest or dt.datetime(1970, 1, 1)
@@ -217,7 +217,7 @@ def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = replay_table(spark, data_dir, "incremental_load")
     quarantine_pages(table, pages, runs, "incremental")
     incremental_load(table, records_of(pages, runs, "incremental"),
-                     _latest_fetch(pages, runs, "incremental"))
+                     latest_fetch(pages, runs, "incremental"))
     return table.read()
 
 
@@ -225,7 +225,7 @@ def run_historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, runs = read_feed_pages(spark, data_dir), read_load_runs(spark, data_dir)
     table = replay_table(spark, data_dir, "historical_backfill")
     historical_backfill(table, records_of(pages, runs, "backfill"),
-                        _latest_fetch(pages, runs, "backfill"))
+                        latest_fetch(pages, runs, "backfill"))
     return table.read()
 
 
@@ -233,9 +233,9 @@ def run_union_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, runs = read_feed_pages(spark, data_dir), read_load_runs(spark, data_dir)
     table = replay_table(spark, data_dir, "union_loads")
     historical_backfill(table, records_of(pages, runs, "backfill"),
-                        _latest_fetch(pages, runs, "backfill"))
+                        latest_fetch(pages, runs, "backfill"))
     incremental_load(table, records_of(pages, runs, "incremental"),
-                     _latest_fetch(pages, runs, "incremental"))
+                     latest_fetch(pages, runs, "incremental"))
     return table.read()
 
 

@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import day_of, month_start
 from gridshare.operators.aggregates import grouped_sum, share_of_total
-from gridshare.operators.dedup import keep_first
-from gridshare.schemas import KEY_COLUMNS
-from gridshare.plans.staging import stg_energy_data
-from gridshare.sinks.tables import store_and_read
+from gridshare.operators.dedup import dedup_first, dedup_preferred_zone, keep_first
+from gridshare.schemas import DAILY_COLUMNS, KEY_COLUMNS, MONTHLY_COLUMNS
+from gridshare.plans.staging import shape_staging, stg_energy_data
+from gridshare.sinks.warehouse import build
 from gridshare.sources.tables import read_raw
 
-DAILY_COLUMNS = ["day", "type_name", "fueltype_daily_value", "daily_total", "share_pct"]
-MONTHLY_COLUMNS = ["month", "type_name", "fueltype_monthly_value", "monthly_total",
-                   "share_pct"]
-
-
 def with_day(staging: DataFrame) -> DataFrame:
     return staging.withColumn("day", day_of(F.col("date_time")))
 
@@ -31,13 +26,6 @@ def with_month(staging: DataFrame) -> DataFrame:
     return staging.withColumn("month", month_start(F.col("date_time")))
 
 
-def mart_order(bucket: str) -> list:
-    """Serving order of a share mart: bucket ascending with NULL last, then
-    share descending with NULL first, then label for a total order."""
-    return [F.col(bucket).asc_nulls_last(), F.col("share_pct").desc_nulls_first(),
-            F.col("type_name").asc_nulls_last()]
-
-
 def daily_totals(staging: DataFrame) -> DataFrame:
     """Energy per (day, type_name), summed over operators."""
     return grouped_sum(with_day(staging), ["day", "type_name"], "amt_energy")
@@ -108,6 +96,28 @@ def revision_impact(raw: DataFrame) -> DataFrame:
         (F.col("latest_value") - F.col("first_value")).alias("difference"))
 
 
+def preferred_zone_daily_share(raw: DataFrame, zone: str = "Central") -> DataFrame:
+    """The daily share mart as it is, beside the mart that results if rows of a
+    preferred time zone survive the dedup, and how far each share moves.
+
+    The surviving rows may carry other labels, so either mart can lack a row."""
+    def side(prefix: str, deduped: DataFrame) -> DataFrame:
+        mart = daily_share(shape_staging(deduped))
+        return mart.select(F.col("day").alias(f"{prefix}_day"),
+                           F.col("type_name").alias(f"{prefix}_label"),
+                           F.col("fueltype_daily_value").alias(f"{prefix}_value"),
+                           F.col("daily_total").alias(f"{prefix}_total"),
+                           F.col("share_pct").alias(f"{prefix}_share_pct"))
+    first, zoned = side("first", dedup_first(raw)), side("zone", dedup_preferred_zone(raw, zone))
+    same = (F.col("first_day").eqNullSafe(F.col("zone_day"))
+            & F.col("first_label").eqNullSafe(F.col("zone_label")))
+    values = [f"{p}_{c}" for p in ("first", "zone") for c in ("value", "total", "share_pct")]
+    return first.join(zoned, same, "full_outer").select(
+        F.coalesce("first_day", "zone_day").alias("day"),
+        F.coalesce("first_label", "zone_label").alias("type_name"), *values,
+        F.round(F.col("zone_share_pct") - F.col("first_share_pct"), 6).alias("share_change"))
+
+
 def code_monthly_share(staging: DataFrame) -> DataFrame:
     """Monthly share per fuel code, so codes sharing a label stay apart."""
     return share_of_total(
@@ -119,15 +129,15 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stg_energy_data(read_raw(spark, data_dir))
 
 
-def run_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_share(spark: SparkSession, data_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
     """Build and store the daily share mart; fails on a zero daily total."""
-    return store_and_read(spark, "daily_share", daily_share(_staging(spark, data_dir)),
-                          mart_order("day"))
+    return build(spark, "daily_share", daily_share(_staging(spark, data_dir)), warehouse)
 
 
-def run_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_and_read(spark, "monthly_share",
-                          monthly_share(_staging(spark, data_dir)), mart_order("month"))
+def run_monthly_share(spark: SparkSession, data_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    return build(spark, "monthly_share", monthly_share(_staging(spark, data_dir)), warehouse)
 
 
 def run_daily_share_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +166,7 @@ def run_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_code_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_monthly_share(_staging(spark, data_dir))
+
+
+def run_preferred_zone_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preferred_zone_daily_share(read_raw(spark, data_dir))

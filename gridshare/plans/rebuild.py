@@ -16,89 +16,34 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import month_start
-from gridshare.plans.marts import (DAILY_COLUMNS, MONTHLY_COLUMNS, daily_share, mart_order,
-                                   monthly_share)
+from gridshare.plans.marts import daily_share, monthly_share
 from gridshare.plans.staging import energy_report, stg_energy_data
-from gridshare.schemas import RAW_PARTITION, REPORT_COLUMNS, STAGING_COLUMNS
+from gridshare.schemas import RAW_PARTITION
 from gridshare.session import fresh_folder
 from gridshare.sinks.raw_table import month_ranges
-from gridshare.sinks.tables import overwrite_partitions, replace_table
+from gridshare.sinks.tables import overwrite_partitions
+from gridshare.sinks.warehouse import PART, TABLES, Warehouse, with_part
 from gridshare.sources.tables import read_raw
 
-PART = "part_month"
-TABLES = ("stg_energy_data", "energy_report", "daily_share", "monthly_share")
-COLUMNS = {"stg_energy_data": STAGING_COLUMNS, "energy_report": REPORT_COLUMNS,
-           "daily_share": DAILY_COLUMNS, "monthly_share": MONTHLY_COLUMNS}
-
-
-class Warehouse:
-    """The stored staging table and marts under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def read(self, name: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
-        """A stored table with its own columns, optionally only some months
-        (pruned by partition)."""
-        df = self.spark.read.parquet(self.table_path(name))
-        if months is not None:
-            months = list(months)
-            cond = F.col(PART).isin([m for m in months if m is not None])
-            if None in months:
-                cond = cond | F.col(PART).isNull()
-            df = df.filter(cond)
-        return df.select(*COLUMNS[name])
-
-    def served(self, name: str) -> DataFrame:
-        """A stored table in its serving order (marts by bucket and share)."""
-        df = self.read(name)
-        if name == "daily_share":
-            return df.orderBy(*mart_order("day"))
-        if name == "monthly_share":
-            return df.orderBy(*mart_order("month"))
-        return df
-
-
-def _with_part(df: DataFrame, name: str) -> DataFrame:
-    bucket = {"stg_energy_data": month_start(F.col("date_time")),
-              "energy_report": month_start(F.col("date_time")),
-              "daily_share": F.trunc(F.col("day"), "month"),
-              "monthly_share": F.col("month")}[name]
-    return df.withColumn(PART, bucket)
-
-
 def _marts(staged: DataFrame) -> dict[str, DataFrame]:
     return {"energy_report": energy_report(staged),
             "daily_share": daily_share(staged),
             "monthly_share": monthly_share(staged)}
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` and return the rows written, observed
-    while writing rather than by reading the table again."""
-    seen = Observation()
-    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, [PART])
-    return seen.get["rows"]
-
-
 def full_rebuild(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace all four tables from ``raw``; returns rows stored per table.
 
     Fails, like the strict daily mart, when a day's total is exactly zero."""
     counts = {}
-    staging = _with_part(stg_energy_data(raw), "stg_energy_data")
-    counts["stg_energy_data"] = _write_counted(staging, warehouse.table_path("stg_energy_data"))
+    counts["stg_energy_data"] = warehouse.replace("stg_energy_data", stg_energy_data(raw))
     staged = warehouse.read("stg_energy_data")
     for name, mart in _marts(staged).items():
-        counts[name] = _write_counted(_with_part(mart, name), warehouse.table_path(name))
+        counts[name] = warehouse.replace(name, mart)
     return warehouse.spark.createDataFrame([(name, counts[name]) for name in TABLES],
                                            "table_name string, row_count bigint")
 
@@ -117,11 +62,11 @@ def refresh_months(warehouse: Warehouse, raw: DataFrame,
         if None in months:
             part = part | F.col(RAW_PARTITION).isNull()
         touched = raw.filter(part).filter(month_ranges("period", months))
-    staging = _with_part(stg_energy_data(touched), "stg_energy_data")
+    staging = with_part(stg_energy_data(touched), "stg_energy_data")
     overwrite_partitions(staging, warehouse.table_path("stg_energy_data"), [PART])
     staged = warehouse.read("stg_energy_data", months)
     for name, mart in _marts(staged).items():
-        overwrite_partitions(_with_part(mart, name), warehouse.table_path(name), [PART])
+        overwrite_partitions(with_part(mart, name), warehouse.table_path(name), [PART])
 
 
 def touched_months(batch: DataFrame) -> list[dt.date | None]:

@@ -1,14 +1,16 @@
 """What load runs request: the trailing month of an incremental run, the
-month slices of a backfill, and the slices a stopped backfill left empty."""
+month slices of a backfill, the slices a stopped backfill left empty, and what
+no run ever received."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import (iso_day_text, month_label, month_spine,
                                           month_start, one_month_before, slice_end)
-from gridshare.sources.tables import read_load_runs, read_raw
+from gridshare.sources.pages import page_completeness
+from gridshare.sources.tables import read_feed_pages, read_load_runs, read_raw
 
 
 def trailing_months(load_runs: DataFrame) -> DataFrame:
@@ -93,6 +95,56 @@ def stalled_series(load_runs: DataFrame, raw: DataFrame,
                          (F.col("latest_day").isNull() | (lag > max_lag_days)).alias("stalled")))
 
 
+def refetch_plan(load_runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Day ranges that were requested for an operator and fuel code but never
+    arrived in a complete slice, to request again in one repair run.
+
+    Requests and complete slices open and close on certain days.  Summed per
+    pair and day, those changes give how many of each cover a day, so
+    overlapping requests are never expanded into days."""
+    incremental = trailing_months(load_runs).select("run_id", F.col("range_start").alias("start"),
+                                                    F.col("range_end").alias("end"))
+    backfill = month_slices(load_runs).select("run_id", F.col("slice_start").alias("start"),
+                                              F.col("slice_end").alias("end"))
+    day = "yyyy-MM-dd"
+    complete = page_completeness(pages).filter("complete").select(
+        "run_id", F.try_to_date("slice_start", day).alias("start"),
+        F.try_to_date("slice_end", day).alias("end"))
+    one, none = F.lit(1), F.lit(0)
+    spans = (incremental.unionByName(backfill)
+             .select("run_id", "start", "end", one.alias("asked"), none.alias("got"))
+             .unionByName(complete.select("run_id", "start", "end", none.alias("asked"),
+                                          one.alias("got")))
+             .filter("start <= end").groupBy("run_id", "start", "end")
+             .agg(F.max("asked").alias("asked"), F.max("got").alias("got")))
+    pairs = (load_runs.select("run_id", F.explode(F.array_distinct("respondents"))
+                              .alias("respondent"), "fueltypes")
+             .select("run_id", "respondent", F.explode(F.array_distinct("fueltypes"))
+                     .alias("fueltype"))
+             .filter("respondent is not null and fueltype is not null"))
+    pair = ["respondent", "fueltype"]
+    changes = (spans.join(pairs, "run_id")
+               .select(*pair, F.explode(F.array(
+                   F.struct(F.col("start").alias("day"), "asked", "got"),
+                   F.struct(F.date_add("end", 1).alias("day"), (-F.col("asked")).alias("asked"),
+                            (-F.col("got")).alias("got")))).alias("c"))
+               .groupBy(*pair, "c.day").agg(F.sum("c.asked").alias("asked"),
+                                            F.sum("c.got").alias("got")))
+    by_day = Window.partitionBy(*pair).orderBy("day")
+    missing = (F.sum("asked").over(by_day) > 0) & (F.sum("got").over(by_day) == 0)
+    opened = F.col("missing") & ~F.coalesce(F.lag("missing").over(by_day), F.lit(False))
+    return (changes.withColumn("next", F.lead("day").over(by_day)).withColumn("missing", missing)
+            .withColumn("range", F.sum(opened.cast("int")).over(by_day)).filter("missing")
+            .groupBy(*pair, "range").agg(F.min("day").alias("range_start"),
+                                         F.date_sub(F.max("next"), 1).alias("range_end"))
+            .select(*pair, "range_start", "range_end",
+                    (F.datediff("range_end", "range_start") + 1).alias("days")))
+
+
+def run_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refetch_plan(read_load_runs(spark, data_dir), read_feed_pages(spark, data_dir))
+
+
 def run_trailing_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_months(read_load_runs(spark, data_dir))
 

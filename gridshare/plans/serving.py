@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import month_spine, month_start
 from gridshare.operators.sequence import number_rows
-from gridshare.plans.marts import daily_share, mart_order, monthly_share
-from gridshare.plans.staging import stg_energy_data
-from gridshare.sinks.tables import store_and_read
-from gridshare.sources.tables import read_dashboard_requests, read_raw
+from gridshare.operators.ranking import mart_order
+from gridshare.plans.marts import run_daily_share, run_monthly_share
+from gridshare.sinks.warehouse import Warehouse
+from gridshare.sources.tables import read_dashboard_requests
 
 SERIES_COLUMNS = ["request_id", "day", "type_name", "fueltype_daily_value", "daily_total",
                   "share_pct"]
@@ -71,13 +71,33 @@ def share_series(requests: DataFrame, daily: DataFrame, min_day, max_day) -> Dat
     return by_label.select(*SERIES_COLUMNS).unionByName(all_labels.select(*SERIES_COLUMNS))
 
 
-def request_summary(requests: DataFrame, series: DataFrame, min_day, max_day) -> DataFrame:
-    """Per request: effective range, labels matched and rows selected."""
-    counts = series.groupBy("request_id").agg(
-        F.count_distinct("type_name").cast("int").alias("labels_matched"),
-        F.count(F.lit(1)).alias("rows"))
-    return (request_ranges(requests, min_day, max_day).drop("labels")
-            .join(counts, "request_id", "left")
+def request_summary(requests: DataFrame, daily: DataFrame, min_day, max_day) -> DataFrame:
+    """Per request: effective range, labels matched (a NULL label is none) and
+    mart rows selected.
+
+    Rows are counted per month and label first.  Only in months that a range
+    covers in part are single days looked at, so no request is expanded into
+    its rows."""
+    ranges = request_ranges(requests, min_day, max_day)
+    lo = F.greatest(F.col("effective_start"), F.lit(min_day).cast("date"))
+    hi = F.least(F.col("effective_end"), F.lit(max_day).cast("date"))
+    months = (ranges.select("request_id", "labels", lo.alias("lo"), hi.alias("hi"),
+                            F.explode(month_spine(lo, hi)).alias("month"))
+              .withColumn("whole", (F.col("lo") <= F.col("month"))
+                          & (F.col("hi") >= F.last_day("month"))))
+    days = (daily.filter(F.col("day").isNotNull())
+            .select(month_start(F.col("day")).alias("month"), "day", "type_name"))
+    counted = days.groupBy("month", "type_name").agg(F.count("*").alias("n"))
+    chosen = ((F.coalesce(F.size("labels"), F.lit(0)) <= 0)
+              | F.array_contains("labels", F.col("type_name")))
+    whole = months.filter("whole").join(counted, "month").filter(chosen)
+    ends = (months.filter("not whole").join(days, "month").filter(chosen)
+            .filter(F.col("day").between(F.col("lo"), F.col("hi"))).withColumn("n", F.lit(1)))
+    counts = (whole.select("request_id", "type_name", "n")
+              .unionByName(ends.select("request_id", "type_name", "n")).groupBy("request_id")
+              .agg(F.count_distinct("type_name").cast("int").alias("labels_matched"),
+                   F.sum("n").alias("rows")))
+    return (ranges.drop("labels").join(counts, "request_id", "left")
             .select("request_id", "effective_start", "effective_end",
                     F.coalesce("labels_matched", F.lit(0)).alias("labels_matched"),
                     F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")))
@@ -109,14 +129,17 @@ def share_year_over_year(monthly: DataFrame) -> DataFrame:
         (F.col("share_pct") - F.col("share_pct_year_before")).alias("change_points"))
 
 
-def _stored_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = daily_share(stg_energy_data(read_raw(spark, data_dir)))
-    return store_and_read(spark, "daily_share", mart)
+def _daily(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    """The stored daily mart; without a warehouse it is built first."""
+    if warehouse:
+        return Warehouse(spark, warehouse).read("daily_share")
+    return run_daily_share(spark, data_dir)
 
 
-def _stored_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = monthly_share(stg_energy_data(read_raw(spark, data_dir)))
-    return store_and_read(spark, "monthly_share", mart)
+def _monthly(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    if warehouse:
+        return Warehouse(spark, warehouse).read("monthly_share")
+    return run_monthly_share(spark, data_dir)
 
 
 def _bounds(daily: DataFrame):
@@ -124,16 +147,19 @@ def _bounds(daily: DataFrame):
     return row["min_day"], row["max_day"]
 
 
-def run_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return date_bounds(daily_share(stg_energy_data(read_raw(spark, data_dir))))
+def run_date_bounds(spark: SparkSession, data_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
+    return date_bounds(_daily(spark, data_dir, warehouse))
 
 
-def run_fuel_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuel_options(daily_share(stg_energy_data(read_raw(spark, data_dir))))
+def run_fuel_options(spark: SparkSession, data_dir: str,
+                     warehouse: str | None = None) -> DataFrame:
+    return fuel_options(_daily(spark, data_dir, warehouse))
 
 
-def run_daily_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = _stored_daily(spark, data_dir)
+def run_daily_share_series(spark: SparkSession, data_dir: str,
+                           warehouse: str | None = None) -> DataFrame:
+    daily = _daily(spark, data_dir, warehouse)
     lo, hi = _bounds(daily)
     series = share_series(read_dashboard_requests(spark, data_dir), daily, lo, hi)
     return series.orderBy("request_id", F.col("day").asc(),
@@ -141,24 +167,25 @@ def run_daily_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("type_name").asc_nulls_last())
 
 
-def run_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = _stored_daily(spark, data_dir)
-    lo, hi = _bounds(daily)
-    requests = read_dashboard_requests(spark, data_dir)
-    return request_summary(requests, share_series(requests, daily, lo, hi), lo, hi)
+def run_request_summary(spark: SparkSession, data_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    daily = _daily(spark, data_dir, warehouse)
+    return request_summary(read_dashboard_requests(spark, data_dir), daily, *_bounds(daily))
 
 
-def run_monthly_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    monthly = _stored_monthly(spark, data_dir)
-    return monthly_energy_series(monthly).orderBy(*mart_order("month"))
+def run_monthly_energy_series(spark: SparkSession, data_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    monthly = _monthly(spark, data_dir, warehouse)
+    return monthly_energy_series(monthly.orderBy(*mart_order("month")))
 
 
-def run_share_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    monthly = _stored_monthly(spark, data_dir)
-    return share_year_over_year(monthly).orderBy(F.col("month"), F.col("type_name").asc_nulls_last())
+def run_share_year_over_year(spark: SparkSession, data_dir: str,
+                             warehouse: str | None = None) -> DataFrame:
+    compared = share_year_over_year(_monthly(spark, data_dir, warehouse))
+    return compared.orderBy(F.col("month"), F.col("type_name").asc_nulls_last())
 
 
-def run_fuel_monthly_share(spark: SparkSession, data_dir: str,
-                           label: str = "Solar") -> DataFrame:
-    monthly = _stored_monthly(spark, data_dir)
+def run_fuel_monthly_share(spark: SparkSession, data_dir: str, label: str = "Solar",
+                           warehouse: str | None = None) -> DataFrame:
+    monthly = _monthly(spark, data_dir, warehouse)
     return label_monthly_share(monthly, label).orderBy(F.col("month").asc_nulls_last())

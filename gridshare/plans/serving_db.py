@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.plans.marts import DAILY_COLUMNS
+from gridshare.schemas import DAILY_COLUMNS
 from gridshare.sinks.jdbc import write_jdbc
 from gridshare.sources.jdbc import read_jdbc
 

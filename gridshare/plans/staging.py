@@ -9,7 +9,7 @@ from gridshare.functions.calendar import utc_to_local
 from gridshare.functions.keys import surrogate_key
 from gridshare.operators.dedup import dedup_first, dedup_preferred_zone
 from gridshare.schemas import STAGING_COLUMNS
-from gridshare.sinks.tables import store_and_read
+from gridshare.sinks.warehouse import build
 from gridshare.sources.tables import read_raw
 
 
@@ -55,14 +55,15 @@ def local_times(raw: DataFrame) -> DataFrame:
                       utc_to_local(F.col("period")).alias("local"))
 
 
-def run_stg_energy_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_and_read(spark, "stg_energy_data",
-                          stg_energy_data(read_raw(spark, data_dir)))
+def run_stg_energy_data(spark: SparkSession, data_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    return build(spark, "stg_energy_data", stg_energy_data(read_raw(spark, data_dir)), warehouse)
 
 
-def run_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_energy_report(spark: SparkSession, data_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     staging = stg_energy_data(read_raw(spark, data_dir))
-    return store_and_read(spark, "energy_report", energy_report(staging))
+    return build(spark, "energy_report", energy_report(staging), warehouse)
 
 
 def run_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ REPORT_COLUMNS = [
     "amt_energy", "value_units",
 ]
 
+DAILY_COLUMNS = ["day", "type_name", "fueltype_daily_value", "daily_total", "share_pct"]
+MONTHLY_COLUMNS = ["month", "type_name", "fueltype_monthly_value", "monthly_total",
+                   "share_pct"]
+
 # Keys of one record in a response page, and the column each one fills.  The
 # service spells them with hyphens; the tables use underscores.
 RECORD_FIELDS = {
