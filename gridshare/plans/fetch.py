@@ -72,3 +72,14 @@ def backfill_from_service(spark: SparkSession, table: RawTable, url: str, start,
         _as_date(as_of), dt.time())
     return historical_backfill(table, feed.arriving_records(landed), load_time,
                                load_id=f"run-{run_id}")
+
+
+def fetch_records(spark: SparkSession, url: str, start, as_of, run_id: int, landing: str,
+                  **request) -> DataFrame:
+    """Every record the service has from ``start``'s month through ``as_of``, typed.
+
+    Months are fetched in parallel and landed as pages first.  Records that are
+    alike are all kept; a page that cannot be read fails the job."""
+    pages = fetch_pages(spark, url, _as_date(start), _as_date(as_of), slicing="month",
+                        run_id=run_id, **request)
+    return feed.parse_envelope(land(spark, pages, landing, run_id)).select(*feed.RECORD_COLUMNS)
