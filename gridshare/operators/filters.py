@@ -3,8 +3,7 @@
 Range filters compare the stored timestamp column itself (never a cast of
 it), so Parquet row-group statistics can skip data; when the raw table is
 stored by period month, the month partitions outside the range are pruned.
-Code lists are checked for size and passed as literal IN lists, which are
-pushed into the scan; a list above the bound becomes a semi join instead.
+Code lists are semi joins, whatever their length.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 
 from gridshare.schemas import RAW_PARTITION
 
-# Above this many codes a facet filter joins instead of inlining a literal list.
-MAX_INLINE_CODES = 10_000
-
 
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -41,13 +37,7 @@ def period_between(df: DataFrame, start, end, column: str = "period") -> DataFra
 def codes_in(df: DataFrame, column: str, codes: DataFrame, code_column: str = "code") -> DataFrame:
     """Rows whose ``column`` equals one of ``codes``; NULL never matches.
 
-    A code list of at most ``MAX_INLINE_CODES`` entries (checked with a
-    bounded fetch) is inlined as an IN filter pushed into the scan.
-    """
-    fetched = codes.select(code_column).distinct().limit(MAX_INLINE_CODES + 1).collect()
-    if len(fetched) <= MAX_INLINE_CODES:
-        values = [r[0] for r in fetched if r[0] is not None]
-        return df.filter(F.col(column).isin(values)) if values else df.limit(0)
+    Spark sends a short code list to every task and shuffles a long one."""
     keys = codes.select(F.col(code_column).alias("__code")).distinct()
     return df.join(keys, F.col(column) == F.col("__code"), "left_semi")
 

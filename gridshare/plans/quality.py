@@ -56,4 +56,6 @@ def run_approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.missing_day_runs(stg_energy_data(read_raw(spark, data_dir)))
+    # A day counts as reported whichever of its rows survives the dedup.
+    days = read_raw(spark, data_dir).withColumnRenamed("period", "date_time")
+    return profiling.missing_day_runs(days)

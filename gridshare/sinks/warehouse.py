@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import month_start
@@ -22,6 +22,16 @@ PART = "part_month"
 TABLES = ("stg_energy_data", "energy_report", "daily_share", "monthly_share")
 COLUMNS = {"stg_energy_data": STAGING_COLUMNS, "energy_report": REPORT_COLUMNS,
            "daily_share": DAILY_COLUMNS, "monthly_share": MONTHLY_COLUMNS}
+# Columns that are not text; a table without rows has no file to tell their types.
+TYPES = {"date_time": "timestamp_ntz", "inserted_at_local": "timestamp_ntz", "amt_energy": "int",
+         "day": "date", "fueltype_daily_value": "bigint", "daily_total": "bigint",
+         "fueltype_monthly_value": "bigint", "monthly_total": "bigint", "share_pct": "double",
+         PART: "date"}
+
+
+def schema_of(name: str) -> str:
+    month = {"month": "int" if name == "energy_report" else "date"}
+    return ", ".join(f"{c} {(TYPES | month).get(c, 'string')}" for c in [*COLUMNS[name], PART])
 
 
 class Warehouse:
@@ -37,7 +47,7 @@ class Warehouse:
     def read(self, name: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
         """A stored table with its own columns, optionally only some months
         (pruned by partition)."""
-        df = self.spark.read.parquet(self.table_path(name))
+        df = self.spark.read.schema(schema_of(name)).parquet(self.table_path(name))
         if months is not None:
             months = list(months)
             cond = F.col(PART).isin([m for m in months if m is not None])
@@ -47,12 +57,9 @@ class Warehouse:
         return df.select(*COLUMNS[name])
 
     def replace(self, name: str, df: DataFrame) -> int:
-        """Replace a table wholesale; returns the rows written, observed while
-        writing rather than by reading the table again."""
-        seen = Observation()
-        replace_table(with_part(df, name).observe(seen, F.count(F.lit(1)).alias("rows")),
-                      self.table_path(name), [PART])
-        return seen.get["rows"]
+        """Replace a table wholesale; returns its rows, which the files' footers count."""
+        replace_table(with_part(df, name), self.table_path(name), [PART])
+        return self.read(name).count()
 
     def served(self, name: str) -> DataFrame:
         """A stored table in its serving order (marts by bucket and share)."""

@@ -116,3 +116,28 @@ def test_record_key_drift(spark):
     assert drift["respondent-name"] == (True, 1, 1)
     assert drift["surprise"] == (False, 1, 1)
     assert drift["value"] == (True, 2, 0)
+
+
+def test_number_literals_and_line_ends(spark):
+    text = ('{"response": {"total": 5, "data": [{"value": 12.70}, {"value" : 1e3}, {"value":-0}, '
+            '{"value": "12\\n"}, {"note": "a \\"value\\": 5", "value": null}]}}')
+    got = feed.value_texts(pages_df(spark, [(text, 200)])).orderBy("position").collect()
+    assert [(r["value_text"], r["value"]) for r in got] == [
+        ("12.70", None), ("1e3", None), ("-0", 0), ("12\n", None), (None, None)]
+
+
+def test_no_page_body_is_shuffled(spark, small_dir):
+    import re
+
+    from gridshare.plans.feeds import facet_coverage, slice_record_counts
+    from gridshare.plans.loads import records_of
+    from gridshare.sources.tables import read_feed_pages, read_load_runs
+
+    pages, runs = read_feed_pages(spark, small_dir), read_load_runs(spark, small_dir)
+    for df in (feed.parse_envelope(pages), feed.value_texts(pages), feed.page_audit(pages),
+               feed.page_completeness(pages), slice_record_counts(runs, pages),
+               facet_coverage(runs, pages), records_of(pages, runs, "incremental")):
+        plan = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert moved and not any("body#" in columns or "doc#" in columns for columns in moved)

@@ -58,7 +58,7 @@ def test_share_series_per_request(spark, raw):
               for r in series.groupBy("request_id").count().collect()}
     assert counts == {1: 2, 2: 9, 3: 3}
     summary = {r["request_id"]: (r["effective_start"], r["effective_end"], r["rows"])
-               for r in request_summary(requests, series, D(2024, 1, 31),
+               for r in request_summary(requests, daily, D(2024, 1, 31),
                                         D(2024, 3, 11)).collect()}
     assert summary[2] == (D(2024, 1, 31), D(2024, 3, 11), 9)
     assert summary[3] == (D(2024, 3, 1), D(2024, 3, 11), 3)
