@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
     if not folder:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="gridshare-")
