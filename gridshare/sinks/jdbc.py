@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Rows sent per round trip, as the original loader batched its inserts.
+# Rows sent per round trip.
 BATCH_ROWS = 500
 
 
