@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import (checks, cycle, feeds, filters, loads, marts, quality, rebuild,
-                             requests, serving, staging)
+from gridshare.plans import (checks, cycle, feeds, filters, history, loads, marts,
+                             quality, rebuild, requests, serving, staging)
 from gridshare.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "fuel_options": serving.run_fuel_options,
     "daily_share_series": serving.run_daily_share_series,
     "request_summary": serving.run_request_summary,
+    "chart_as_seen": history.run_chart_as_seen,
     "monthly_energy_series": serving.run_monthly_energy_series,
     "fuel_monthly_share": serving.run_fuel_monthly_share,
     "share_year_over_year": serving.run_share_year_over_year,
