@@ -20,7 +20,8 @@ from gridshare.llm.common import fold, labelled_sample, read_documents
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8            # of each width
-PER_LANGUAGE = 1500    # at most so many documents a language train the network
+PER_LANGUAGE = 1500    # about so many documents a language train the network,
+PIECES = 4             # each with so many pieces of one window's length
 EPOCHS, STEP, BATCH = 12, 0.02, 128
 FOLDS, HELD_OUT = 5, 0
 NONE = "und"
@@ -65,12 +66,14 @@ def cut_windows(text: str) -> np.ndarray:
     return np.frombuffer(data.ljust(count * WINDOW_BYTES, b"\0"), np.uint8).reshape(count, -1)
 
 
-def train(texts: list[str], labels: list[str], seed: int = 42) -> ByteNetwork:
-    """Cross-entropy by Adam steps over one random window of each text an epoch."""
+def train(texts: list[list[str]], labels: list[str], seed: int = 42) -> ByteNetwork:
+    """Cross-entropy by Adam steps over one random window of each text an epoch.
+
+    Each text is given as some pieces of it."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     truth = np.array([languages.index(x) for x in labels])
-    windows = [cut_windows(t) for t in texts]
+    windows = [np.concatenate([cut_windows(piece) for piece in pieces]) for pieces in texts]
     size = FILTERS * len(WIDTHS)
     net = ByteNetwork(languages,
                       [rng.normal(0, .1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
@@ -133,11 +136,17 @@ def fit_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> Byt
     """Train on documents with a known ``lang`` outside the held-out fold.
 
     A bounded sample trains the network: ``per_language`` documents of each
-    language, drawn by a hash of doc_id.  Without any, nothing is recognised."""
+    language, drawn by a hash of doc_id, and a few pieces from anywhere in each,
+    so the driver gets little however long the texts are.  Without any sample,
+    nothing is recognised."""
+    room = F.greatest(F.length("text") - WINDOW_BYTES + 1, F.lit(1))
+    pieces = F.array(*[F.substring(F.col("text"), F.pmod(F.xxhash64("doc_id", F.lit(i)), room)
+                                   .cast("int") + 1, F.lit(WINDOW_BYTES)) for i in range(PIECES)])
     known = documents.select("doc_id", "lang").filter(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     rows = (labelled_sample(documents, known, "lang", per_language)
-            .filter("text is not null").orderBy("doc_id", "text").collect())
-    return train([r.text for r in rows], [r.lang for r in rows]) if rows else \
+            .filter("text is not null").select("doc_id", "lang", pieces.alias("pieces"))
+            .orderBy("doc_id", "pieces").collect())
+    return train([r.pieces for r in rows], [r.lang for r in rows]) if rows else \
         ByteNetwork([], [], np.zeros((0, 0)), np.zeros(0))
 
 
