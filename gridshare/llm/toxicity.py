@@ -25,6 +25,7 @@ PREFIXES = (3, 4, 5, 6)
 LEAST_DOCUMENTS = 3
 LEAST_EVIDENCE = 5.0   # standard errors between a feature's shares in the two classes
 ROUNDS, STEP, DECAY = 300, 0.1, 1e-4
+START = -2.0           # log-odds of a sentence before its features count
 TOXIC = 0.3
 FOLDS, HELD_OUT = 4, 2
 
@@ -42,22 +43,33 @@ class SentenceModel:
     weights: dict[str, float]
     bias: float
 
+    def __post_init__(self) -> None:
+        self.known: dict[str, tuple[str, ...]] = {}
+
+    def telling(self, sentence: str) -> set[str]:
+        """The features of a sentence that have a weight, each once."""
+        found: set[str] = set()
+        for word in set(WORD.findall(sentence.lower())):
+            known = self.known.get(word)
+            if known is None:
+                if len(self.known) > 1_000_000:  # bounds the memory of a long task
+                    self.known.clear()
+                known = self.known[word] = tuple(f for f in features(word) if f in self.weights)
+            found.update(known)
+        return found
+
     def sentence_scores(self, text: str) -> tuple[list[str], np.ndarray]:
-        """The sentences of a text and the probability that each is toxic."""
+        """The sentences of a text and the probability that each is toxic.
+
+        A sentence without a telling feature has none, so that a long text does
+        not become toxic by its length."""
         sentences = [s for s in SENTENCE_END.split(text) if s]
-        known, sums = self.word_weights, np.full(len(sentences), self.bias)
+        scores = np.zeros(len(sentences))
         for i, sentence in enumerate(sentences):
-            for word in set(WORD.findall(sentence.lower())):
-                weight = known.get(word)
-                if weight is None:
-                    if len(known) > 1_000_000:  # bounds the memory of a long task
-                        known.clear()
-                    weight = known[word] = sum(self.weights.get(f, 0.0) for f in features(word))
-                sums[i] += weight
-        return sentences, 1 / (1 + np.exp(-sums))
-
-    def __post_init__(self) -> None:
-        self.word_weights: dict[str, float] = {}
+            if found := self.telling(sentence):
+                scores[i] = 1 / (1 + np.exp(-self.bias - sum(self.weights[f]
+                                                             for f in sorted(found))))
+        return sentences, scores
 
     def document_score(self, scores: np.ndarray) -> float:
         return float(1 - np.exp(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
@@ -85,27 +97,20 @@ def telling_features(sample: DataFrame) -> list[str]:
     return [r.feature for r in found.collect()]
 
 
-def example(text: str, index: dict[str, int]) -> tuple[int, list[list[int]]]:
-    """How many sentences hold no telling feature, and the features of the others."""
-    bags = [sorted({index[f] for w in set(WORD.findall(s.lower())) for f in features(w)
-                    if f in index}) for s in SENTENCE_END.split(text) if s]
-    hits = [bag for bag in bags if bag]
-    return len(bags) - len(hits), hits
-
-
 def examples(sample: DataFrame, names: list[str]) -> list:
-    """Rows (toxic, plain, hits) of the sample, which are all that training needs."""
+    """Rows (toxic, hits) of the sample: the telling features of every sentence
+    that has any, which is all that training needs."""
     index = {name: i for i, name in enumerate(names)}
+    finder = SentenceModel(dict.fromkeys(names, 0.0), 0.0)
 
-    @F.arrow_udf("plain long, hits array<array<int>>")
-    def counted(texts: pa.Array) -> pa.Array:
-        found = [example(t.as_py(), index) for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([x for x, _ in found], pa.int64()),
-             pa.array([x for _, x in found], pa.list_(pa.list_(pa.int32())))], ["plain", "hits"])
+    @F.arrow_udf("array<array<int>>")
+    def hits(texts: pa.Array) -> pa.Array:
+        found = [[finder.telling(s) for s in SENTENCE_END.split(t.as_py())] for t in texts]
+        return pa.array([[sorted(index[f] for f in bag) for bag in bags if bag]
+                         for bags in found], pa.list_(pa.list_(pa.int32())))
 
-    return (sample.select("doc_id", "toxic", counted("text").alias("e"))
-            .select("doc_id", "toxic", "e.*").orderBy("doc_id", "plain", "hits").collect())
+    return (sample.select("doc_id", "toxic", hits("text").alias("hits"))
+            .orderBy("doc_id", "hits").collect())
 
 
 def train(rows: list, names: list[str], share: float) -> SentenceModel:
@@ -114,7 +119,6 @@ def train(rows: list, names: list[str], share: float) -> SentenceModel:
     ``share`` of the corpus is toxic; clean documents weigh what makes up for
     a sample with another share."""
     truth = np.array([r.toxic for r in rows], np.int64)
-    plain = np.array([r.plain for r in rows], np.float64)
     n_toxic = max(1, int(truth.sum()))
     clean_weight = (1 - share) / max(share, 1e-6) * n_toxic / max(1, len(truth) - n_toxic)
     bags = [(document, bag) for document, r in enumerate(rows) for bag in r.hits]
@@ -122,19 +126,16 @@ def train(rows: list, names: list[str], share: float) -> SentenceModel:
     row = np.repeat(np.arange(len(bags)), [len(bag) for _, bag in bags])
     column = np.array([i for _, bag in bags for i in bag], np.int64)
     values = np.zeros(len(names) + 1)
-    values[-1] = -7.0
+    values[-1] = START
     squares = np.full_like(values, 1e-8)
-    for _ in range(ROUNDS if n_toxic and names else 0):
-        logits = values[-1] + np.bincount(row, values[column], len(at))
-        p, base = 1 / (1 + np.exp(-logits)), 1 / (1 + np.exp(-values[-1]))
-        clean = (np.bincount(at, np.log1p(-np.minimum(p, 1 - 1e-12)), len(rows))
-                 + plain * np.log1p(-base))
+    for _ in range(ROUNDS if names else 0):
+        p = 1 / (1 + np.exp(-values[-1] - np.bincount(row, values[column], len(at))))
+        clean = np.bincount(at, np.log1p(-np.minimum(p, 1 - 1e-12)), len(rows))
         any_toxic = np.maximum(-np.expm1(clean), 1e-12)
         # The slope of the loss in a sentence's logit is its probability times this.
         blame = np.where(truth == 1, -np.exp(clean) / any_toxic, clean_weight)
         slope = blame[at] * p
-        gradient = np.append(np.bincount(column, slope[row], len(names)),
-                             slope.sum() + (blame * plain).sum() * base) / len(rows)
+        gradient = np.append(np.bincount(column, slope[row], len(names)), slope.sum()) / len(rows)
         gradient[:-1] += DECAY * values[:-1]
         squares += gradient ** 2
         values -= STEP * gradient / np.sqrt(squares)

@@ -71,6 +71,14 @@ def test_toxicity_finds_the_sentences(corpus):
     assert all(r.score < .3 for r in found.filter("doc_id >= 9000").collect())
 
 
+def test_length_does_not_make_a_text_toxic():
+    model = toxicity.SentenceModel({"vorgle": 6.0}, -3.0)
+    _, scores = model.sentence_scores("the ough sh. " * 20_000)
+    assert model.document_score(scores) == 0
+    _, scores = model.sentence_scores("the ough sh. " * 20_000 + "you vorgle.")
+    assert model.document_score(scores) > .9
+
+
 def test_quality(corpus):
     table, labels, rows = corpus
     model, poor = quality.fit_quality(table, labels)
