@@ -49,13 +49,14 @@ class SentenceModel:
     def telling(self, sentence: str) -> set[str]:
         """The features of a sentence that have a weight, each once."""
         found: set[str] = set()
-        for word in set(WORD.findall(sentence.lower())):
+        for word in WORD.findall(sentence.lower()):
             known = self.known.get(word)
             if known is None:
                 if len(self.known) > 1_000_000:  # bounds the memory of a long task
                     self.known.clear()
                 known = self.known[word] = tuple(f for f in features(word) if f in self.weights)
-            found.update(known)
+            if known:
+                found.update(known)
         return found
 
     def sentence_scores(self, text: str) -> tuple[list[str], np.ndarray]:
