@@ -1,9 +1,10 @@
 """License notices in documents, found by how well known wordings compress them.
 
 A block of text that repeats a license's wording shrinks to almost nothing when
-it is compressed with that wording as a dictionary.  The licenses are tried in
-the order of that gain, and one counts only if the words that differ are few;
-they are returned with the notice.
+it is compressed with that wording as a dictionary.  Blocks of a wording's own
+length are cut wherever a text shares a run of words with it.  One counts only
+if it gains enough and the words that differ are few; they are returned with
+the notice.
 """
 
 from __future__ import annotations
@@ -55,58 +56,110 @@ NOTICES = {
 CUE = r"(?i)licen[sc]e|permission is hereby granted|redistribution and use"
 LEAST_GAIN = 0.3        # of the compressed size, that the wording must save
 MOST_CHANGED = 0.1      # of the wording's words, that may differ
+RUN = 5                 # words in a row that stay when no more than that differ
 LEVEL = 3
 
 BREAK = re.compile(r"\n+")
-WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-
-
-def normal_words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
-
-
-def differences(wording: list[str], block: list[str]) -> list[str]:
-    """The words that the block changes in the wording, as "-old" and "+new".
-
-    Text before and after the notice is no change of it."""
-    matcher = difflib.SequenceMatcher(None, wording, block, autojunk=False)
-    changed = []
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind != "equal":
-            changed += [f"-{w}" for w in wording[a:b]]
-            if 0 < a and b < len(wording):
+# Words, and the words that mark a comment at the start of a line.
+WORD = re.compile(r"(?im)^[ \t]*(?:dnl|rem)\b|([^\W_]+(?:[.-][^\W_]+)*)")
+VERSION = re.compile(r"v?(\d+)(?:\.0)?")
+SKIPPED = {"a", "an", "the", "version", "v"}
+
+
+def placed_words(text: str) -> list[tuple[str, int, int]]:
+    """The words to compare, each with its start and end.
+
+    Articles and "version" are left out, and v2.0 is the same as 2."""
+    found = []
+    for match in WORD.finditer(text):
+        word = (match[1] or "").lower()
+        if word and word not in SKIPPED:
+            number = VERSION.fullmatch(word)
+            found.append((number[1] if number else word.replace("licence", "license"),
+                          *match.span()))
+    return found
+
+
+class Wording:
+    """A notice, its words and a compressor that knows them."""
+
+    def __init__(self, license: str, notice: str) -> None:
+        self.license = license
+        placed = placed_words(notice)
+        self.words = [w for w, _, _ in placed]
+        self.most_changed = int(MOST_CHANGED * len(self.words))
+        raw = zstandard.ZstdCompressionDict(" ".join(self.words).encode(),
+                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
+
+    def compare(self, block: list[str]) -> tuple[list[str], int, int] | None:
+        """The changed words, as "-old" and "+new", and where in the block the notice
+        starts and ends; None if too many words differ.
+
+        Text before and after the notice is no change of it."""
+        matcher = difflib.SequenceMatcher(None, self.words, block, autojunk=False)
+        changed, same = [], []
+        for kind, a, b, c, d in matcher.get_opcodes():
+            if kind == "equal":
+                same += [c, d]
+                continue
+            inside = 0 < a and b < len(self.words)
+            changed += [f"-{w}" for w in self.words[a:b]]
+            if inside:
                 changed += [f"+{w}" for w in block[c:d]]
-    return changed
+        return (changed, same[0], same[-1]) if same and len(changed) <= self.most_changed else None
 
 
 class Wordings:
-    """The notices, each with a compressor that knows it."""
+    """All notices, found by the runs of words that they share with a text."""
 
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
-        self.known = []
-        for name, notices in NOTICES.items():
-            for notice in notices:
-                raw = zstandard.ZstdCompressionDict(notice.lower().encode(),
-                                                    dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, normal_words(notice),
-                                   zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
-
-    def identify(self, block: str) -> tuple[str, float, list[str]] | None:
-        """The license, its gain and the changed words; None if no wording fits."""
-        data = block.lower().encode("utf-8", "surrogatepass")
-        size = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / size, i)
-                         for i, (_, _, c) in enumerate(self.known)), reverse=True)
-        words = normal_words(block)
-        for gain, i in ranked:
-            name, wording, _ = self.known[i]
-            if gain < LEAST_GAIN:
-                return None
-            changed = differences(wording, words)
-            if len(changed) <= MOST_CHANGED * len(wording):
-                return name, gain, changed
-        return None
+        self.known = [Wording(name, notice) for name, notices in NOTICES.items()
+                      for notice in dict.fromkeys(notices)]
+        self.runs: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = {}
+        for i, wording in enumerate(self.known):
+            length = min(RUN, len(wording.words))
+            for at in range(len(wording.words) - length + 1):
+                run = tuple(wording.words[at:at + length])
+                self.runs.setdefault(length, {}).setdefault(run, []).append((i, at))
+
+    def candidates(self, words: list[str]) -> Iterator[tuple[Wording, int, int]]:
+        """Blocks of each wording's own length, with room for what may be added."""
+        starts = set()
+        for length, runs in self.runs.items():
+            for place, run in enumerate(zip(*(words[j:] for j in range(length)))):
+                if run in runs:
+                    starts.update((i, place - at) for i, at in runs[run])
+        last = (-1, 0)
+        for i, start in sorted(starts):
+            wording = self.known[i]
+            if i != last[0] or start > last[1] + wording.most_changed:
+                last = (i, start)
+                room = 2 * wording.most_changed
+                yield wording, max(0, start - room), start + len(wording.words) + room
+
+    def find(self, text: str) -> list[tuple[int, int, str, float, list[str]]]:
+        """Start, end, license, gain and changed words of each notice, in order.
+
+        Where several wordings fit the same words, the one that explains most stays."""
+        placed = placed_words(text)
+        words = [w for w, _, _ in placed]
+        fitting = []
+        for wording, a, b in self.candidates(words):
+            if compared := wording.compare(words[a:b]):
+                changed, start, end = compared
+                data = " ".join(words[a + start:a + end]).encode("utf-8", "surrogatepass")
+                gain = 1 - len(wording.compressor.compress(data)) / len(self.plain.compress(data))
+                if gain >= LEAST_GAIN:
+                    fitting.append((len(changed) - len(wording.words), -gain, a + start, a + end,
+                                    wording.license, changed))
+        taken, found = set(), []
+        for _, loss, start, end, name, changed in sorted(fitting):
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                found.append((placed[start][1], placed[end - 1][2], name, -loss, changed))
+        return sorted(found)
 
 
 SCHEMA = ("doc_id long, block long, license string, gain double, differences array<string>, "
@@ -114,13 +167,16 @@ SCHEMA = ("doc_id long, block long, license string, gain double, differences arr
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wordings, cue = Wordings(), re.compile(CUE)
+    wordings = Wordings()
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            for number, block in enumerate(BREAK.split(text.as_py())):
-                if cue.search(block) and (found := wordings.identify(block)):
-                    rows.append((doc_id, number, *found, block))
+            text = text.as_py()
+            line, seen = 0, 0
+            for start, end, *found in wordings.find(text):
+                line += len(BREAK.findall(text, seen, start))
+                seen = start
+                rows.append((doc_id, line, *found, text[start:end]))
         columns = list(zip(*rows)) or [()] * 6
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()),
                  pa.string())
@@ -130,12 +186,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
-    """One row per notice: doc_id, block (its line number, from 0), license, gain,
-    differences and the notice itself.
+    """One row per notice: doc_id, block (the line it starts in, from 0, without empty
+    ones), license, gain, differences and the notice itself.
 
     NULL and empty texts have none.  Repeated rows and repeated notices are all
-    reported.  A notice among other words of its line is found while the
-    wording saves enough of the line."""
+    reported.  A notice may stand among other words, and run over several lines
+    with comment marks."""
     return (documents.select("doc_id", "text").filter(F.col("text").rlike(CUE))
             .mapInArrow(_scan, SCHEMA))
 

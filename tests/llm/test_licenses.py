@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from pyspark.sql import functions as F
 
 from gridshare.llm.licenses import CUE, NOTICES, license_notices
@@ -29,3 +31,17 @@ def test_changed_wordings(documents):
                    license_notices(documents(rows)).collect())
     assert found == [(1, "MIT", ["-free", "-of", "+at", "+no"]), (7, "MIT", []), (7, "MIT", [])]
     assert license_notices(documents([])).count() == 0
+
+
+def test_notices_in_paragraphs_and_wrapped_comments(documents):
+    prose = "The river rose again in spring and the old mill stood empty for most of the year. "
+    bsd, gpl = NOTICES["BSD"][0], NOTICES["GPL-3.0"][1]
+    rows = [(1, f"{prose}Released under the MIT License. {prose}Licensed under CC BY-NC 4.0."),
+            (2, "Copyright (c) 2020 Someone\n\n" + textwrap.fill(MIT, 76)),
+            (3, textwrap.fill(bsd, 60, initial_indent="# ", subsequent_indent="# ")),
+            (4, "/*\n" + textwrap.fill(gpl, 70, initial_indent=" * ", subsequent_indent=" * ")),
+            (5, textwrap.fill(gpl, 40, initial_indent="dnl ", subsequent_indent="dnl "))]
+    found = sorted((r.doc_id, r.block, r.license, r.differences)
+                   for r in license_notices(documents(rows)).collect())
+    assert found == [(1, 0, "CC-BY-NC-4.0", []), (1, 0, "MIT", []), (2, 1, "MIT", []),
+                     (3, 0, "BSD", []), (4, 1, "GPL-3.0", []), (5, 0, "GPL-3.0", [])]
