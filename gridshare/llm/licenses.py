@@ -3,8 +3,8 @@
 A block of text that repeats a license's wording shrinks to almost nothing when
 it is compressed with that wording as a dictionary.  Blocks of a wording's own
 length are cut wherever a text shares a run of words with it.  One counts only
-if it gains enough and the words that differ are few; they are returned with
-the notice.
+if it gains enough and the words that differ are few and not in the license's
+name or version; they are returned with the notice.
 """
 
 from __future__ import annotations
@@ -20,6 +20,49 @@ from pyspark.sql import functions as F
 
 from gridshare.llm.common import read_documents
 
+def _named(*names: str) -> tuple[str, ...]:
+    """Short notices that only name the license."""
+    return tuple(f"{verb} under the {terms}{name}." for name in names
+                 for verb in ("Licensed", "Released", "Distributed")
+                 for terms in ("", "terms of the "))
+
+
+def _tagged(*identifiers: str) -> tuple[str, ...]:
+    return tuple(f"SPDX-License-Identifier: {i}" for i in identifiers)
+
+
+def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Headers for one version, with and without later ones."""
+    terms = ("This program is free software: you can redistribute it and/or modify it under the "
+             f"terms of the {name}")
+    publisher = "as published by the Free Software Foundation"
+    label = f"{short}-{version if '.' in version else version + '.0'}"
+    return (
+        f"This work is licensed under the {name}, version {version}.",
+        f"{terms} {publisher}, either version {version} of the License, or (at your option) any "
+        "later version.",
+        f"{terms} {publisher}, version {version} of the License.",
+        f"{terms}, version {version}, {publisher}.",
+        *_named(f"{name}, version {version}", f"{short} v{version}", f"{short}v{version}", label),
+        *_tagged(label, f"{label}-only", f"{label}-or-later"))
+
+
+def _creative_commons(kind: str, title: str, version: str) -> tuple[str, ...]:
+    return (f"Licensed under CC {kind} {version}.",
+            *_named(f"CC {kind} {version}", f"CC-{kind}-{version}", f"CC-{kind} {version}",
+                    f"Creative Commons {title} {version}",
+                    f"Creative Commons {title} License {version}"),
+            *_tagged(f"CC-{kind}-{version}"))
+
+
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files (the \"Software\"), to deal in the Software "
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted")
+
 # Public license notices, word for word: the short ones that name a license and
 # the opening of the longer ones.
 NOTICES = {
@@ -27,33 +70,71 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
         "file except in compliance with the License.",
+        *_named("Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0 License"),
+        *_tagged("Apache-2.0"),
     ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the \"Software\"), to deal in the Software "
-        "without restriction, including without limitation the rights to use, copy, modify, "
-        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:",
-    ),
+    "MIT": ("Released under the MIT License.", f"{_MIT}, subject to the following conditions:",
+            *_named("MIT License"), *_tagged("MIT")),
+    "MIT-0": (f"{_MIT}. The Software is provided \"as is\", without warranty of any kind, express "
+              "or implied", *_tagged("MIT-0")),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
+        *_named("BSD License", "BSD 2-Clause License", "BSD 3-Clause License",
+                "2-Clause BSD License", "3-Clause BSD License", "BSD-2-Clause License",
+                "BSD-3-Clause License"),
+        *_tagged("BSD-2-Clause", "BSD-3-Clause"),
+    ),
+    "0BSD": (f"{_ISC}. The Software is provided \"as is\" and the author disclaims all warranties "
+             "with regard to this software", *_tagged("0BSD")),
+    "ISC": (f"{_ISC}, provided that the above copyright notice and this permission notice appear "
+            "in all copies.", *_named("ISC License"), *_tagged("ISC")),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions:", *_named("zlib License"), *_tagged("Zlib"),
+    ),
+    "BSL-1.0": (*_named("Boost Software License, Version 1.0"), *_tagged("BSL-1.0")),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_named("Mozilla Public License, version 2.0", "MPL 2.0", "MPL-2.0"), *_tagged("MPL-2.0"),
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        "\"License\"); you may not use this file except in compliance with the License.",
+        *_named("Mozilla Public License, version 1.1"), *_tagged("MPL-1.1"),
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    **{f"EPL-{v}": (
+        "This program and the accompanying materials are made available under the terms of the "
+        f"Eclipse Public License v{v}", *_named(f"Eclipse Public License, version {v}"),
+        *_tagged(f"EPL-{v}")) for v in ("1.0", "2.0")},
+    **{f"{short}-{v if '.' in v else v + '.0'}": _gnu(f"GNU {title}General Public License", short, v)
+       for short, title, v in (("GPL", "", "2"), ("GPL", "", "3"), ("AGPL", "Affero ", "3"),
+                               ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", "2.1"),
+                               ("LGPL", "Lesser ", "3"))},
+    **{f"GFDL-{v}": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        f"the GNU Free Documentation License, Version {v}",
+        *_named(f"GNU Free Documentation License, version {v}")) for v in ("1.1", "1.2", "1.3")},
+    **{f"CC-{kind}-{v}": _creative_commons(kind, title, v)
+       for v in ("4.0", "3.0", "2.5", "2.0")
+       for kind, title in (
+           ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+           ("BY-NC", "Attribution-NonCommercial"),
+           ("BY-ND", "Attribution-NoDerivatives" if v == "4.0" else "Attribution-NoDerivs"),
+           ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives" if v == "4.0"
+            else "Attribution-NonCommercial-NoDerivs"))},
+    "CC0-1.0": ("waived all copyright and related or neighboring rights to",
+                *_named("CC0 1.0"), *_tagged("CC0-1.0")),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",
+                  *_tagged("Unlicense")),
 }
 
-# A block is a candidate if it has one of these, which every notice above has.
-CUE = r"(?i)licen[sc]e|permission is hereby granted|redistribution and use"
+# Only texts with one of these are searched.  Every notice above has a cue in a
+# name that may not change, or more cues than words that may.
+CUE = (r"(?i)licen[sc]e|permission|permitted|redistribut|binary|software|copyright|mozilla|eclipse"
+       r"|gnu|unencumbered|(?:released|distributed)\W+under\b")
 LEAST_GAIN = 0.3        # of the compressed size, that the wording must save
 MOST_CHANGED = 0.1      # of the wording's words, that may differ
 RUN = 5                 # words in a row that stay when no more than that differ
@@ -64,6 +145,9 @@ BREAK = re.compile(r"\n+")
 WORD = re.compile(r"(?im)^[ \t]*(?:dnl|rem)\b|([^\W_]+(?:[.-][^\W_]+)*)")
 VERSION = re.compile(r"v?(\d+)(?:\.0)?")
 SKIPPED = {"a", "an", "the", "version", "v"}
+# A license's name and version, in which nothing may differ.
+NAME = re.compile(r"(?:GNU|Apache|Mozilla|Eclipse|Boost|Creative Commons)\b[^,;:()]*?License"
+                  r"|\bv?\d[\d.]*\b")
 
 
 def placed_words(text: str) -> list[tuple[str, int, int]]:
@@ -87,6 +171,9 @@ class Wording:
         self.license = license
         placed = placed_words(notice)
         self.words = [w for w, _, _ in placed]
+        names = [m.span() for m in NAME.finditer(notice)]
+        self.name_of = [next((i for i, (a, b) in enumerate(names) if a < end and start < b), None)
+                        for _, start, end in placed]
         self.most_changed = int(MOST_CHANGED * len(self.words))
         raw = zstandard.ZstdCompressionDict(" ".join(self.words).encode(),
                                             dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -94,7 +181,7 @@ class Wording:
 
     def compare(self, block: list[str]) -> tuple[list[str], int, int] | None:
         """The changed words, as "-old" and "+new", and where in the block the notice
-        starts and ends; None if too many words differ.
+        starts and ends; None if its name differs or too many words do.
 
         Text before and after the notice is no change of it."""
         matcher = difflib.SequenceMatcher(None, self.words, block, autojunk=False)
@@ -104,6 +191,10 @@ class Wording:
                 same += [c, d]
                 continue
             inside = 0 < a and b < len(self.words)
+            if any(n is not None for n in self.name_of[a:b]) or (
+                    inside and self.name_of[a - 1] is not None
+                    and self.name_of[a - 1] == self.name_of[b]):
+                return None
             changed += [f"-{w}" for w in self.words[a:b]]
             if inside:
                 changed += [f"+{w}" for w in block[c:d]]
@@ -191,7 +282,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
 
     NULL and empty texts have none.  Repeated rows and repeated notices are all
     reported.  A notice may stand among other words, and run over several lines
-    with comment marks."""
+    with comment marks.  Of an SPDX expression the first license is reported."""
     return (documents.select("doc_id", "text").filter(F.col("text").rlike(CUE))
             .mapInArrow(_scan, SCHEMA))
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 
 from pyspark.sql import functions as F
 
-from gridshare.llm.licenses import CUE, NOTICES, license_notices
+from gridshare.llm.licenses import CUE, NOTICES, Wordings, license_notices
 
 MIT = NOTICES["MIT"][1]
 
@@ -45,3 +46,21 @@ def test_notices_in_paragraphs_and_wrapped_comments(documents):
                    for r in license_notices(documents(rows)).collect())
     assert found == [(1, 0, "CC-BY-NC-4.0", []), (1, 0, "MIT", []), (2, 1, "MIT", []),
                      (3, 0, "BSD", []), (4, 1, "GPL-3.0", []), (5, 0, "GPL-3.0", [])]
+
+
+def test_name_and_version_decide():
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms "
+              "of the GNU {}General Public License as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+    cases = {("program", "", "2"): ["GPL-2.0"], ("library", "", "3"): ["GPL-3.0"],
+             ("program", "Affero ", "3"): ["AGPL-3.0"], ("library", "Lesser ", "2.1"): ["LGPL-2.1"],
+             ("program", "", "7"): [], ("program", "Greater ", "3"): []}
+    wordings = Wordings()
+    assert {c: [f[2] for f in wordings.find(header.format(*c))] for c in cases} == cases
+
+
+def test_every_changed_notice_keeps_a_cue():
+    for wording in Wordings().known:
+        named = " ".join(w for w, n in zip(wording.words, wording.name_of) if n is not None)
+        cues = re.findall(CUE, " ".join(wording.words))
+        assert re.search(CUE, named) or len(cues) > wording.most_changed, wording.words
