@@ -2,13 +2,17 @@
 
 Rows that belong together (equal texts) are atomic: they share a shard.  Groups
 are ordered by a hash and gathered, in that order, into a fixed number of
-units, whose sizes fit in one row however large the corpus is.  Over these a
-binary search finds the smallest capacity for which consecutive units fill no
-more than the wanted number of shards, and the cuts follow from it.
+units, whose sizes fit in memory however large the corpus is.  A unit above the
+mean load gets a shard of its own.  Over the others a binary search finds the
+smallest capacity for which consecutive units fill no more than the remaining
+shards, and the cuts spread the load evenly within it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,49 +23,53 @@ UNITS = 16_384
 SPREAD = 64
 
 
-def _filled(units: Column, capacity: Column) -> Column:
-    """Fill shards greedily: the load of the last one and the units that open a new one."""
-    start = F.struct(F.lit(0).cast("bigint").alias("load"),
-                     F.array().cast("array<int>").alias("cuts"))
-
-    def put(state: Column, unit: Column) -> Column:
-        full = state["load"] + unit["size"] > capacity
-        return F.struct(
-            F.when(full, unit["size"]).otherwise(state["load"] + unit["size"]).alias("load"),
-            F.when(full, F.array_append(state["cuts"], unit["unit"]))
-            .otherwise(state["cuts"]).alias("cuts"))
-
-    return F.aggregate(units, start, put)["cuts"]
-
-
-def _smallest_capacity(units: Column, shards: int) -> Column:
-    """Binary search between the mean load and the mean plus the largest unit,
-    which always suffices."""
-    sizes = F.transform(units, lambda u: u["size"])
-    total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    largest = F.array_max(sizes)
-    mean = F.ceil(total / shards)
-    bounds = F.struct(F.greatest(largest, mean).alias("low"), (mean + largest).alias("high"))
-
-    def halve(state: Column, _: Column) -> Column:
-        middle = F.floor((state["low"] + state["high"]) / 2)
-        fits = F.size(_filled(units, middle)) < shards
-        done = state["low"] >= state["high"]
-        return F.when(done, state).otherwise(F.struct(
-            F.when(fits, state["low"]).otherwise(middle + 1).alias("low"),
-            F.when(fits, middle).otherwise(state["high"]).alias("high")))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(63)), bounds, halve)["high"]
+def shards_alone(unit_sizes: DataFrame, shards: int) -> list[int]:
+    """The units that need a shard of their own, largest first: each is above the mean
+    load of what is left for the other shards."""
+    left = unit_sizes.agg(F.sum("size")).first()[0] or 0
+    alone = []
+    for unit, size in (unit_sizes.select("unit", "size").orderBy(F.desc("size"), "unit")
+                       .limit(shards - 1).collect()):
+        if size * (shards - len(alone)) <= left:
+            break
+        alone.append(unit)
+        left -= size
+    return alone
 
 
 def shard_cuts(unit_sizes: DataFrame, shards: int) -> list[int]:
     """The units that open shards 1, 2, ...; at most ``shards`` - 1 numbers.
 
-    ``unit_sizes`` has columns (unit int, size bigint), one row per unit."""
-    units = unit_sizes.agg(F.sort_array(F.collect_list(F.struct("unit", "size"))).alias("units"))
-    found = (units.withColumn("capacity", _smallest_capacity(F.col("units"), shards))
-             .select(_filled(F.col("units"), F.col("capacity")).alias("cuts")).first())
-    return list(found["cuts"] or [])
+    ``unit_sizes`` has columns (unit int, size bigint), one row per unit.  A
+    binary search finds the smallest capacity.  Within it, each shard ends as
+    near to an even share of what is left as the later ones allow."""
+    rows = sorted(unit_sizes.select("unit", "size").collect())
+    ends = [0, *accumulate(r["size"] for r in rows)]
+    total, largest = ends[-1], max((r["size"] for r in rows), default=0)
+
+    def reach(start: int, capacity: int) -> int:
+        return bisect_right(ends, ends[start] + capacity) - 1
+
+    def fits(capacity: int) -> bool:
+        at = 0
+        for _ in range(shards):
+            at = reach(at, capacity)
+        return at == len(rows)
+
+    low, high = max(largest, -(-total // shards)), -(-total // shards) + largest
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    earliest = [len(rows)]  # where each shard may start so that the later ones suffice
+    for _ in range(shards - 1):
+        earliest.append(bisect_left(ends, ends[earliest[-1]] - high))
+    cuts = [0]
+    for left in range(shards, 1, -1):
+        share = ends[cuts[-1]] + (total - ends[cuts[-1]]) / left
+        after = bisect_left(ends, share)
+        near = after - 1 if after and share - ends[after - 1] < ends[after] - share else after
+        cuts.append(min(max(near, earliest[left - 1]), reach(cuts[-1], high)))
+    return [rows[c]["unit"] for c in sorted(set(cuts)) if 0 < c < len(rows)]
 
 
 def shard_rows(rows: DataFrame, size: Column, group: Column, shards: int = SHARDS,
@@ -69,8 +77,8 @@ def shard_rows(rows: DataFrame, size: Column, group: Column, shards: int = SHARD
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within its shard).
 
     ``size`` is the load a row brings and ``group`` a hash of what must stay
-    together.  The largest shard is as small as whole units allow; a group
-    larger than the mean load fills a shard of its own.  ``rows`` must have a
+    together.  A group larger than the mean load fills a shard of its own, and
+    the rest is spread evenly over the other shards.  ``rows`` must have a
     doc_id, which spreads a large group over tasks while its rows are numbered.
     Input columns named shard or slot are replaced; an empty table stays empty."""
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
@@ -81,9 +89,14 @@ def shard_rows(rows: DataFrame, size: Column, group: Column, shards: int = SHARD
                          F.struct(*kept).alias("row"))
     cells = stored(packed.groupBy("unit", "cell").agg(F.sum("size").alias("size"),
                                                       F.count("*").alias("n")), "shard-cells")
-    cuts = shard_cuts(cells.groupBy("unit").agg(F.sum("size").alias("size")), shards)
-    opened = F.array(*[F.lit(c) for c in cuts]).cast("array<int>")
-    shard = F.size(F.filter(opened, lambda c: c <= F.col("unit")))
+    sizes = cells.groupBy("unit").agg(F.sum("size").alias("size"))
+    alone = shards_alone(sizes, shards)
+    cuts = shard_cuts(sizes.filter(~F.col("unit").isin(alone)), shards - len(alone))
+    own, opened = (F.array(*[F.lit(u) for u in chosen]).cast("array<int>")
+                   for chosen in (alone, cuts))
+    shard = (F.when(F.array_contains(own, F.col("unit")), F.array_position(own, F.col("unit")) - 1)
+             .otherwise(len(alone) + F.size(F.filter(opened, lambda c: c <= F.col("unit"))))
+             .cast("int"))
     before = (Window.partitionBy("shard").orderBy("unit", "cell")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (cells.withColumn("shard", shard)

@@ -55,6 +55,25 @@ def test_equal_texts_stay_together_and_slots_are_gapless(documents):
     assert again == {(r.doc_id, r.shard, r.slot) for r in rows}
 
 
+def test_the_rest_is_spread_beside_large_groups(documents):
+    texts = ["one text in many copies"] * 2000 + ["y" * 20_000] + [f"text {i:04}" for i in range(4000)]
+    loads = defaultdict(int)
+    for r in shards(documents(list(enumerate(texts))), 12).collect():
+        loads[r.shard] += len(r.text) + 8
+    assert sorted(loads) == list(range(12))
+    others = sorted(loads.values())[:-2]
+    assert max(others) < 1.05 * min(others)
+
+
+def test_cuts_leave_no_shard_short(spark):
+    sizes = [60 if i % 10 == 5 else 4 for i in range(100)]
+    table = spark.createDataFrame(list(enumerate(sizes)), "unit int, size bigint")
+    cuts = [0, *shard_cuts(table, 8), len(sizes)]
+    loads = [sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])]
+    assert len(loads) == 8 and max(loads) == smallest_largest_load(sizes, 8)
+    assert min(loads) > sum(sizes) / 8 / 2
+
+
 def test_small_and_empty_tables(documents):
     assert shards(documents([])).count() == 0
     assert [(r.shard, r.slot) for r in shards(documents([(None, None)])).collect()] == [(0, 0)]
