@@ -159,7 +159,11 @@ def identify_languages(documents: DataFrame, net: ByteNetwork) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, net: ByteNetwork) -> DataFrame:
-    """Keep the documents written in some language; columns stay as they are."""
+    """Keep the documents written in some language; columns stay as they are.
+
+    A network that knows no language cannot tell, so every text with a letter stays."""
+    if not net.languages:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
     packed = documents.select(F.struct(*documents.columns).alias("document"),
                               predicted(net, F.col("text")).alias("p"))
     return packed.filter(F.col("p.lang_pred") != NONE).select("document.*")

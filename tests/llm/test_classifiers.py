@@ -97,6 +97,9 @@ def test_nothing_to_learn_from(corpus, documents):
     empty = documents([])
     assert language.identify_languages(table, language.fit_languages(empty)).filter(
         "lang_pred = 'und'").count() == 904
+    unlabelled = documents([(1, "Some words."), (2, "Слова"), (3, None), (4, ""), (5, "12 - 34")])
+    kept = language.drop_unidentified(unlabelled, language.fit_languages(unlabelled))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
     assert quality.score_quality(empty, *quality.fit_quality(table, labels)).count() == 0
 
 
