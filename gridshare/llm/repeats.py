@@ -81,9 +81,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near(marked: np.ndarray, count: int) -> np.ndarray:
-    """Window starts, of ``count``, whose window holds a marked anchor."""
+    """Window starts, of ``count``, whose window holds a marked anchor.
+
+    Marks past the end belong to another text with the same doc_id."""
     edges = np.zeros(count + 1, np.int64)
-    np.add.at(edges, np.maximum(marked - (PERIOD - 1), 0), 1)
+    np.add.at(edges, np.clip(marked - (PERIOD - 1), 0, count), 1)
     np.add.at(edges, np.minimum(marked + 1, count), -1)
     return np.cumsum(edges[:-1]) > 0
 

@@ -52,5 +52,15 @@ def test_removed_words_equal_brute_force(documents):
     assert sum(r[2] > 0 for r in found) > 30
 
 
+def test_different_texts_with_one_doc_id(documents):
+    rnd = random.Random(3)
+    long, short = (" ".join(f"w{rnd.randrange(10**6)}" for _ in range(n)) for n in (900, 70))
+    rows = [(1, long), (2, short), (7, f"new {long}"), (7, f"other {short}"), (7, "few words"),
+            (8, f"{short} {long}")]
+    found = sorted(map(tuple, remove_repeats(documents(rows)).select(
+        "doc_id", "n_words", "n_removed", "kept_text").collect()), key=repr)
+    assert found == plain_result(rows)
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).count() == 0
