@@ -27,8 +27,8 @@ def refresh_cycle(table: RawTable, warehouse: Warehouse, pages: DataFrame,
     table.ensure()
     quarantine_pages(table, pages, load_runs, "incremental")
     records = records_of(pages, load_runs, "incremental").checkpoint(eager=True)
-    new = records.join(table.loaded_records(months_of(records)), ["page_id", "position"],
-                       "left_anti")
+    new = records.join(table.loaded_records(months_of(records)), ["page_id", "position",
+                                                                  "fetched_at"], "left_anti")
     written = incremental_load(table, new, latest_fetch(pages, load_runs, "incremental"))
     full_rebuild(warehouse, table.read())
     return written

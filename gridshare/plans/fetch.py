@@ -55,8 +55,7 @@ def incremental_from_service(spark: SparkSession, table: RawTable, url: str, as_
     landed = land(spark, pages, landing, run_id)
     table.ensure().quarantine(landed)
     load_time = landed.agg(F.max("fetched_at")).first()[0] or dt.datetime.combine(end, dt.time())
-    return incremental_load(table, feed.arriving_records(landed), load_time,
-                            load_id=f"run-{run_id}")
+    return incremental_load(table, feed.arriving_records(landed), load_time)
 
 
 def backfill_from_service(spark: SparkSession, table: RawTable, url: str, start, as_of,
@@ -70,8 +69,7 @@ def backfill_from_service(spark: SparkSession, table: RawTable, url: str, start,
     table.ensure().quarantine(landed)
     load_time = landed.agg(F.max("fetched_at")).first()[0] or dt.datetime.combine(
         _as_date(as_of), dt.time())
-    return historical_backfill(table, feed.arriving_records(landed), load_time,
-                               load_id=f"run-{run_id}")
+    return historical_backfill(table, feed.arriving_records(landed), load_time)
 
 
 def fetch_records(spark: SparkSession, url: str, start, as_of, run_id: int, landing: str,

@@ -4,8 +4,8 @@ Two loaders share one record stream (``sources.pages.arriving_records``):
 
 * the incremental load inserts a record only if its full logical key is new,
   so a revised value of a known key is ignored and the first arrival wins;
-* the historical backfill appends every record of its month slices,
-  repeated keys included, committing each slice on its own, several at a time.
+* the historical backfill stores every record of its slices, repeated keys
+  included, several slices at a time.  A slice fetched again replaces its rows.
 
 Arrival order is ``fetched_at``, then ``page_id``, then position in the page.
 New ids continue above the table's highest id in that order.  The job
@@ -17,7 +17,6 @@ seeded with the folder's raw rows; their load time is the latest
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -28,9 +27,9 @@ from pyspark.sql import functions as F
 from gridshare.functions.calendar import month_start
 from gridshare.operators.dedup import keep_first
 from gridshare.operators.sequence import number_rows
-from gridshare.schemas import KEY_COLUMNS, RAW_COLUMNS
+from gridshare.schemas import KEY_COLUMNS, RAW_COLUMNS, RAW_PARTITION
 from gridshare.session import fresh_folder
-from gridshare.sinks.raw_table import RawTable, month_ranges
+from gridshare.sinks.raw_table import SLICE, RawTable, month_ranges
 from gridshare.sources import pages as feed
 from gridshare.sources.tables import read_feed_pages, read_load_runs, read_raw
 
@@ -63,14 +62,9 @@ def records_of(pages: DataFrame, load_runs: DataFrame, kind: str | None) -> Data
     return feed.arriving_records(pages.join(runs, "run_id", "left_semi"))
 
 
-def offered_by(records: DataFrame) -> DataFrame:
-    """Records offered per run and slice, for the table's ledger."""
-    return records.groupBy("run_id", "slice_start").agg(F.count("*").alias("offered"))
-
-
-def months_of(records: DataFrame) -> list[dt.date | None]:
+def months_of(records: DataFrame, day: str = "period") -> list[dt.date | None]:
     """Distinct reporting months of a batch (a short list, one per month)."""
-    return [r[0] for r in records.select(month_start(F.col("period"))).distinct().collect()]
+    return [r[0] for r in records.select(month_start(F.col(day))).distinct().collect()]
 
 
 def key_anti_join(batch: DataFrame, stored: DataFrame,
@@ -98,76 +92,105 @@ def new_records(batch: DataFrame, stored_keys: DataFrame,
     return fresh.unionByName(batch.filter(~full_key()))
 
 
-def with_new_ids(records: DataFrame, base: int,
-                 order: Sequence[Column] | None = None) -> DataFrame:
-    """Ids ``base + 1``, ``base + 2``, ... in ``order``."""
-    numbered = number_rows(records, order or arrival_order(), "__seq")
-    return numbered.withColumn("id", F.lit(base).cast("bigint") + F.col("__seq")).drop("__seq")
+def with_new_ids(table: RawTable, records: DataFrame,
+                 order: Sequence[Column] | None = None) -> tuple[DataFrame, int]:
+    """The records with the table's next ids in ``order``, and how many there are."""
+    base = table.max_id()
+    numbered = number_rows(records, order or arrival_order(), "id", start=base + 1)
+    count = numbered.count()
+    if count:
+        table.take_ids(base + count)
+    return numbered, count
 
 
-def as_raw_rows(records: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Raw columns of loaded records, with lineage and their slice."""
+def as_raw_rows(records: DataFrame, load_time: dt.datetime, *keep: str) -> DataFrame:
+    """Raw columns of loaded records, with their lineage and the columns in ``keep``."""
     return records.select(
         *[c for c in RAW_COLUMNS if c != "inserted_at"],
         F.lit(load_time).cast("timestamp_ntz").alias("inserted_at"),
         F.col("page_id").alias("source_page_id"),
-        F.col("position").alias("source_position"),
-        "run_id", "slice_start", "fetched_at")
+        F.col("position").alias("source_position"), "fetched_at", "run_id", *keep)
 
 
-def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime,
-                     load_id: str | None = None) -> int:
+def incremental_load(table: RawTable, records: DataFrame, load_time: dt.datetime) -> int:
     """Insert records whose full key is neither stored nor arrived earlier.
 
     Stored keys are read only for the batch's reporting months.  The load
     reads the records three times (months, new keys, ids), so they are first
     materialised in the shared checkpoint folder: page bodies are parsed once,
-    and a lost executor cannot make the passes see different rows.  The ledger
-    gets the offered and the written count of every run.  Returns the number of
-    rows written."""
+    and a lost executor cannot make the passes see different rows.  Returns the
+    number of rows written."""
     table.ensure()
     records = records.checkpoint(eager=True)
     stored = table.keys_in_months(months_of(records))
-    written = as_raw_rows(with_new_ids(new_records(records, stored), table.max_id()),
-                          load_time)
-    return table.append(written, "incremental", load_id or uuid.uuid4().hex, load_time,
-                        offered_by(records))
+    new, count = with_new_ids(table, new_records(records, stored))
+    table.append(as_raw_rows(new, load_time))
+    return count
+
+
+def slice_name() -> Column:
+    """The requested slice a record came with, as a folder name."""
+    return F.concat_ws("_", *[F.coalesce(F.col(c).cast("string"), F.lit("none"))
+                              for c in ("run_id", "slice_start", "slice_end")])
+
+
+def newest_fetch(records: DataFrame) -> DataFrame:
+    """Of pages landed from several fetches only the newest one's records."""
+    newest = records.groupBy("page_id").agg(F.max("fetched_at").alias("newest"))
+    return (records.join(newest, "page_id").filter(F.col("fetched_at").eqNullSafe(F.col("newest")))
+            .select(*records.columns))
 
 
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
-                        load_id: str | None = None,
                         slices_at_once: int = SLICES_AT_ONCE) -> int:
-    """Append every record, repeated keys included, each month slice as a commit
-    of its own.
-
-    Records that are already stored are skipped, by page and position, so a
-    restarted backfill loads only the slices that are missing.  The pending
-    records are numbered once and staged by slice, and each slice's job reads
-    just its own.  Returns the number of rows appended."""
+    """Store every record, repeated keys included, each slice on its own.
+
+    A slice (run, first and last day requested) with a page that is stored from an
+    earlier fetch was fetched again: its records replace all that it had.  Otherwise
+    new pages join the slice's stored ones.  Slices whose pages are stored completely
+    are skipped, so a restarted backfill loads only what is missing.  The pending
+    records are numbered once and staged by slice, and each slice's job reads just
+    its own.  Returns the number of records stored."""
     table.ensure()
-    spark = records.sparkSession
-    load_id = load_id or uuid.uuid4().hex
-    records = records.checkpoint(eager=True)
-    pending = records.join(table.loaded_records(months_of(records)), ["page_id", "position"],
-                           "left_anti")
-    rows = as_raw_rows(with_new_ids(pending, table.max_id()), load_time)
+    spark, page = records.sparkSession, [SLICE, "page_id", "fetched_at"]
+    records = newest_fetch(records).withColumn(SLICE, slice_name()).checkpoint(eager=True)
+    offered = records.groupBy(*page).agg(F.count("*").alias("n"))
+    stored = (table.stored().withColumnRenamed("source_page_id", "page_id")
+              .join(offered.select(SLICE).distinct(), SLICE, "left_semi"))
+    held = (stored.groupBy(*page, RAW_PARTITION).agg(F.count("*").alias("n"))
+            .checkpoint(eager=True))
+    complete = held.groupBy(*page).agg(F.sum("n").alias("n"))
+    pending = offered.join(complete, [*page, "n"], "left_anti").select(SLICE).distinct()
+    earlier = held.select(SLICE, "page_id", F.col("fetched_at").alias("before"))
+    again = (offered.join(earlier, [SLICE, "page_id"]).filter("before < fetched_at")
+             .select(SLICE).distinct())
+    joined = (stored.join(pending, SLICE, "left_semi").join(again, SLICE, "left_anti")
+              .join(offered.select(SLICE, "page_id"), [SLICE, "page_id"], "left_anti")
+              .withColumnRenamed("page_id", "source_page_id"))
+    new, count = with_new_ids(table, records.join(pending, SLICE, "left_semi"))
+    rows = as_raw_rows(new, load_time, SLICE)
+    rows = rows.unionByName(joined.select(*rows.columns)).withColumnRenamed(SLICE, "of_slice")
     staged = f"{fresh_folder(spark, 'backfill')}/pending"
-    slice_of = [F.col("run_id").alias("of_run"), F.col("slice_start").alias("of_start")]
-    rows.select("*", *slice_of).write.partitionBy("of_run", "of_start").parquet(staged)
-    schema = rows.select("*", *slice_of).schema
-    offered = offered_by(records).checkpoint(eager=True)
-
-    def load(one) -> int:
-        def own(df: DataFrame, run: str, start: str) -> DataFrame:
-            return df.filter(F.col(run).eqNullSafe(F.lit(one["run_id"]))
-                             & F.col(start).eqNullSafe(F.lit(one["slice_start"])))
-        part = own(spark.read.schema(schema).parquet(staged), "of_run", "of_start")
-        return table.append(part.drop("of_run", "of_start"), "backfill", load_id, load_time,
-                            own(offered, "run_id", "slice_start"))
-
-    slices = pending.select("run_id", "slice_start").distinct().toLocalIterator()
+    rows.write.partitionBy("of_slice").parquet(staged)
+
+    def load(one) -> None:
+        name = one[SLICE]
+        part = spark.read.schema(rows.schema).parquet(staged).filter(F.col("of_slice") == name)
+        had = months_of(held.filter(F.col(SLICE) == name), RAW_PARTITION)
+        table.replace_slice(part.drop("of_slice"), name, set(had) - set(months_of(part)))
+
     with ThreadPoolExecutor(max(1, slices_at_once)) as pool:
-        return sum(pool.map(load, slices))
+        list(pool.map(load, pending.toLocalIterator()))
+    return count
+
+
+def load_report(table: RawTable, records: DataFrame) -> DataFrame:
+    """Per run of the loaded ``records``: how many it offered and how many are stored."""
+    written = (table.stored(months_of(records)).groupBy(F.col("run_id").alias("of_run"))
+               .agg(F.count("*").alias("n")))
+    offered = records.groupBy("run_id").agg(F.count("*").alias("offered"))
+    return (offered.join(written, F.col("run_id").eqNullSafe(F.col("of_run")), "left")
+            .select("run_id", "offered", F.coalesce("n", F.lit(0)).alias("written")))
 
 
 def offered_and_written(load_runs: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFrame:
@@ -244,9 +267,8 @@ def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return offered_and_written(runs, pages, read_raw(spark, data_dir))
 
 
-def insert_if_absent(table: RawTable, batch: DataFrame, order: Sequence[Column] | None = None,
-                     load_id: str | None = None,
-                     load_time: dt.datetime | None = None) -> int:
+def insert_if_absent(table: RawTable, batch: DataFrame,
+                     order: Sequence[Column] | None = None) -> int:
     """Append the batch rows whose fully non-NULL key is not stored yet (the
     first of repeated keys under ``order``), plus every row with a NULL key
     part.  Rows keep their own ids.  Stored keys are read only for the
@@ -254,7 +276,10 @@ def insert_if_absent(table: RawTable, batch: DataFrame, order: Sequence[Column]
     the number of rows written."""
     table.ensure()
     stored = table.keys_in_months(months_of(batch))
-    written = new_records(batch, stored, order or [F.col("id").asc()]).select(
-        *RAW_COLUMNS, F.lit(None).cast("bigint").alias("source_page_id"),
-        F.lit(None).cast("int").alias("source_position"))
-    return table.append(written, "insert", load_id or uuid.uuid4().hex, load_time)
+    written = new_records(batch, stored, order or [F.col("id").asc()]) \
+        .select(*RAW_COLUMNS).checkpoint(eager=True)
+    count, last = written.agg(F.count("*"), F.max("id")).first()
+    if count:
+        table.take_ids(last)
+    table.append(written)
+    return count

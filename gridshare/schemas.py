@@ -51,18 +51,11 @@ RECORD_FIELDS = {
     "value-units": "value_units",
 }
 
-# Body of a landed page.  Records are read as string maps so that every value
-# keeps its text (numbers included) and key presence stays visible.  The total
-# is read as text so a malformed total cannot hide the records.
-PAGE_BODY_SCHEMA = T.StructType([
-    T.StructField("response", T.StructType([
-        T.StructField("total", T.StringType()),
-        T.StructField("offset", T.StringType()),
-        T.StructField("data", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-    ])),
-    T.StructField("_unparsed", T.StringType()),
-])
-PAGE_CORRUPT_COLUMN = "_unparsed"
+# Body of a landed page, followed by an end mark.  Records stay texts here, so that an
+# odd one cannot hide the others; the total is text so a malformed one cannot either.
+PAGE_SCHEMA = ("array<struct<response: struct<total: string, data: array<string>>, "
+               "end: boolean>>")
+RECORD_SCHEMA = "struct<" + ", ".join(f"`{key}`: string" for key in RECORD_FIELDS) + ">"
 
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -75,7 +68,5 @@ FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Columns of the raw table as stored by this package: the raw columns, the
-# month partition and the lineage of rows loaded from pages.
+# The reporting month by which the raw table is partitioned.
 RAW_PARTITION = "period_month"
-LINEAGE_COLUMNS = ["source_page_id", "source_position"]

@@ -1,15 +1,13 @@
-"""The raw landing table.
+"""The raw landing table: Parquet files by reporting month, written by Spark.
 
-Every append writes its rows into a folder of its own, by reporting month, and
-then adds a commit to the table's ledger.  Readers see committed folders only,
-so an append that stops halfway leaves nothing visible, and several appends can
-run at once.  The ledger holds, for each commit and slice, the records offered,
-the rows written and the highest id.
+Within a month, rows lie in one folder per backfill slice and one for everything
+else.  Loading a slice again replaces its folders and touches no other, so a retry
+takes the place of an earlier try; all other loads append.  A month is read from its
+own folder, whatever else the table holds.
 
-Rows loaded from pages keep their page and position.  Rows of a continuous load
-also keep their arrival time: pages may land in any order, so an earlier
-arrival of a key can still come.  Reads show the earliest arrival of each such
-key; all other rows never change.
+Rows loaded from pages keep their page, position and fetch time.  Of rows from a
+continuous load also the key's earliest arrival counts: pages may land in any order,
+so an earlier one can still come.  Reads show only the earliest of each such key.
 
 A table may also have a read-only seed: rows stored elsewhere before this
 table took over loading.  Reads return the seed and the stored rows together.
@@ -18,42 +16,31 @@ table took over loading.  Reads return the seed and the stored rows together.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.functions.calendar import month_start
 from gridshare.operators.dedup import keep_first
 from gridshare.sources.pages import page_audit as feed_audit
-from gridshare.sinks.tables import append_rows
+from gridshare.sinks.tables import append_rows, overwrite_partitions
 from gridshare.schemas import KEY_COLUMNS, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 
-COMMIT = "commit_id"
-STORED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [
+SLICE = "load_slice"
+ADDED = "added"          # the folder of all loads but backfills
+LINEAGE = T.StructType([
     T.StructField("source_page_id", T.LongType()),
     T.StructField("source_position", T.IntegerType()),
-    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("run_id", T.LongType()),
-    T.StructField("slice_start", T.StringType()),
-    T.StructField(COMMIT, T.StringType()),
-    T.StructField(RAW_PARTITION, T.DateType()),
+    T.StructField("continuous", T.BooleanType()),
 ])
-
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("load_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("slice_start", T.StringType()),
-    T.StructField("offered", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("max_id", T.LongType()),
-    T.StructField("load_time", T.TimestampNTZType()),
-    T.StructField(COMMIT, T.StringType()),
-])
-SEED, CONTINUOUS = "seed", "stream"
+STORED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, *LINEAGE.fields,
+                              T.StructField(RAW_PARTITION, T.DateType()),
+                              T.StructField(SLICE, T.StringType())])
+ARRIVAL = ["fetched_at", "source_page_id", "source_position"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -103,72 +90,53 @@ class RawTable:
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.ledger_path = f"{self.path}_loads"
+        self.ids_path = f"{self.path}_ids"
         self.seed = seed
 
-    # -- layout -----------------------------------------------------------
     def ensure(self) -> RawTable:
-        """Create the empty partitioned table and its ledger if absent.
-
-        The ledger starts with the seed's highest id, so new ids never meet it."""
+        """Create the empty partitioned table if absent."""
         if not path_exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], STORED_SCHEMA)
-            empty.write.mode("append").partitionBy(COMMIT, RAW_PARTITION).parquet(self.path)
-        if not path_exists(self.spark, self.ledger_path):
-            seeded = self.spark.range(0).select(F.lit(None).cast("bigint").alias("id")) \
-                if self.seed is None else self.seed
-            top = seeded.agg(F.max("id").alias("max_id"))
-            self._commit(top, SEED, SEED, SEED, dt.datetime(1970, 1, 1))
+            append_rows(self.spark.createDataFrame([], STORED_SCHEMA), self.path,
+                        [RAW_PARTITION, SLICE])
         return self
 
-    def _commit(self, entries: DataFrame, commit: str, kind: str, load_id: str,
-                load_time: dt.datetime) -> None:
-        """Write ledger rows; the commit's own folder keeps writers apart."""
-        fixed = {"load_id": F.lit(load_id), "kind": F.lit(kind), "load_time": F.lit(load_time)}
-        columns = [fixed[f.name] if f.name in fixed
-                   else F.col(f.name) if f.name in entries.columns else F.lit(None)
-                   for f in LEDGER_SCHEMA.fields if f.name != COMMIT]
-        types = [f for f in LEDGER_SCHEMA.fields if f.name != COMMIT]
-        (entries.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, types)])
-                .coalesce(1).write.parquet(f"{self.ledger_path}/{COMMIT}={commit}"))
-
-    def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-
-    def stored(self) -> DataFrame:
-        """Committed rows at ``path`` with lineage and partition columns,
-        arrivals that an earlier one has replaced included."""
-        commits = self.ledger().select(COMMIT).distinct()
-        return (self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
-                .join(commits, COMMIT, "left_semi").select(*STORED_SCHEMA.fieldNames()))
-
-    def current(self) -> DataFrame:
-        """Committed rows as they count now: of a key's arrivals the earliest."""
-        stored = self.stored()
-        if self.ledger().filter(F.col("kind") == CONTINUOUS).isEmpty():
-            return stored
-        whole = F.col("arrived_at").isNotNull()
+    # -- reads ------------------------------------------------------------
+    def stored(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """Rows at ``path`` with lineage and partition columns, later arrivals of a
+        continuous load included.  Of ``months`` only the folders are listed."""
+        reader = self.spark.read.schema(STORED_SCHEMA)
+        if months is None:
+            rows = reader.parquet(self.path)
+        else:
+            folders = [f"{self.path}/{RAW_PARTITION}={m or '__HIVE_DEFAULT_PARTITION__'}"
+                       for m in months]
+            known = [f for f in folders if path_exists(self.spark, f)]
+            if not known:
+                return self.spark.createDataFrame([], STORED_SCHEMA)
+            rows = reader.option("basePath", self.path).parquet(*known)
+        # A replaced folder that has no rows any more holds one row without an id.
+        return rows.filter(F.col("id").isNotNull())
+
+    def current(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """Stored rows as they count now: of continuously loaded keys the earliest."""
+        stored = self.stored(months)
+        whole = F.coalesce("continuous", F.lit(False))
         for column in KEY_COLUMNS:
             whole = whole & F.col(column).isNotNull()
-        order = [F.col(c).asc() for c in ("arrived_at", "source_page_id", "source_position")]
         # The month is part of the key's day; naming it lets a filter on months
         # reach the scan.
-        first = keep_first(stored.filter(whole), [RAW_PARTITION, *KEY_COLUMNS], order)
+        first = keep_first(stored.filter(whole), [RAW_PARTITION, *KEY_COLUMNS],
+                           [F.col(c).asc() for c in ARRIVAL])
         return first.unionByName(stored.filter(~whole))
 
-    def _seed_rows(self) -> DataFrame | None:
+    def read_all(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """Seed and stored rows, with their month, optionally of some months only."""
+        rows = self.current(months).select(*RAW_COLUMNS, RAW_PARTITION)
         if self.seed is None:
-            return None
-        extra = [f for f in STORED_SCHEMA.fields if f.name not in RAW_COLUMNS]
-        return self.seed.select(
-            *RAW_COLUMNS,
-            *[month_start(F.col("period")).alias(f.name) if f.name == RAW_PARTITION
-              else F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-
-    def read_all(self) -> DataFrame:
-        """Seed and stored rows, with lineage and partition columns."""
-        seed = self._seed_rows()
-        return self.current() if seed is None else seed.unionByName(self.current())
+            return rows
+        seed = self.seed if months is None else self.seed.filter(month_ranges("period", months))
+        return seed.select(*RAW_COLUMNS, month_start(F.col("period")).alias(RAW_PARTITION)) \
+                   .unionByName(rows)
 
     def read(self) -> DataFrame:
         """The table's rows with exactly the raw columns."""
@@ -177,13 +145,10 @@ class RawTable:
     # -- lookups ----------------------------------------------------------
     def keys_in_months(self, months: list[dt.date | None], settled: bool = False) -> DataFrame:
         """Stored logical keys of the given reporting months only; ``settled``
-        leaves out keys of a continuous load, which an earlier arrival may take.
-
-        The stored part is pruned by partition; the seed by a range filter on
-        ``period`` that reaches its scan."""
-        stored = self.stored().filter(self._months_filter(months))
+        leaves out keys of a continuous load, which an earlier arrival may take."""
+        stored = self.stored(months)
         if settled:
-            stored = stored.filter(F.col("arrived_at").isNull())
+            stored = stored.filter(~F.coalesce("continuous", F.lit(False)))
         keys = stored.select(*KEY_COLUMNS)
         if self.seed is not None:
             keys = self.seed.filter(month_ranges("period", months)) \
@@ -191,26 +156,18 @@ class RawTable:
         return keys
 
     def loaded_records(self, months: list[dt.date | None]) -> DataFrame:
-        """(page_id, position) of the page records already stored.
+        """(page_id, position, fetched_at) of the page records already stored.
 
-        A record lies in the month partition of its reporting day, so only the
-        partitions of a batch's months are scanned."""
-        return (self.stored().filter(self._months_filter(months))
-                .filter(F.col("source_page_id").isNotNull())
+        A record lies in the month of its reporting day, so a batch's months are
+        enough.  The fetch time tells a page fetched again from its first fetch,
+        whose records may have had other positions."""
+        return (self.stored(months).filter(F.col("source_page_id").isNotNull())
                 .select(F.col("source_page_id").alias("page_id"),
-                        F.col("source_position").alias("position")).distinct())
+                        F.col("source_position").alias("position"), "fetched_at").distinct())
 
     def arrivals(self, months: list[dt.date | None]) -> DataFrame:
         """Stored rows of continuous loads in the given months."""
-        return (self.stored().filter(self._months_filter(months))
-                .filter(F.col("arrived_at").isNotNull()))
-
-    @staticmethod
-    def _months_filter(months: list[dt.date | None]):
-        part = F.col(RAW_PARTITION).isin([m for m in months if m is not None])
-        if None in months:
-            part = part | F.col(RAW_PARTITION).isNull()
-        return part
+        return self.stored(months).filter("continuous")
 
     def quarantine(self, pages: DataFrame) -> None:
         """Record pages that cannot be loaded (no envelope, malformed or a
@@ -225,39 +182,46 @@ class RawTable:
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}_quarantine")
 
+    # -- ids --------------------------------------------------------------
     def max_id(self) -> int:
-        """Highest id of the seed and of every committed load."""
-        return self.ledger().agg(F.max("max_id")).first()[0] or 0
+        """The highest id given out so far, read from one small file per load."""
+        if path_exists(self.spark, self.ids_path):
+            taken = self.spark.read.schema("id bigint").parquet(self.ids_path)
+        elif self.seed is not None:
+            taken = self.seed
+        else:
+            return 0
+        return taken.agg(F.max("id")).first()[0] or 0
+
+    def take_ids(self, last: int) -> None:
+        """Note that ids up to ``last`` are given out, before any row has them."""
+        last = max(last, self.max_id())
+        self.spark.range(last, last + 1, 1, 1).write.mode("append").parquet(self.ids_path)
 
     # -- writes -----------------------------------------------------------
-    def append(self, rows: DataFrame, kind: str, load_id: str, load_time: dt.datetime,
-               offered: DataFrame | None = None) -> int:
-        """Append rows (raw columns plus any lineage) and commit them.
-
-        ``offered`` (run_id, slice_start, offered) says how many records each
-        slice brought, so that slices of which nothing was written are listed
-        too.  The rows are computed once, while they are written; their counts
-        come from the written files.  Returns the number of rows."""
-        commit = f"c{uuid.uuid4().hex}"
-        stored = [f for f in STORED_SCHEMA.fields if f.name not in (COMMIT, RAW_PARTITION)]
-        folder = f"{self.path}/{COMMIT}={commit}"
-        append_rows(rows.select(
-            *[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)
-              .alias(f.name) for f in stored],
-            month_start(F.col("period")).alias(RAW_PARTITION)), folder, [RAW_PARTITION])
-        schema = T.StructType([*stored, STORED_SCHEMA[RAW_PARTITION]])
-        written = (self.spark.read.schema(schema).parquet(folder)
-                   .groupBy("run_id", "slice_start")
-                   .agg(F.count("*").alias("rows"), F.max("id").alias("max_id")))
-        if offered is not None:
-            slices = offered.select(F.col("run_id").alias("o_run"),
-                                    F.col("slice_start").alias("o_start"), "offered")
-            written = (written.join(slices, F.col("run_id").eqNullSafe(F.col("o_run"))
-                                    & F.col("slice_start").eqNullSafe(F.col("o_start")),
-                                    "full_outer")
-                       .select(F.coalesce("run_id", "o_run").alias("run_id"),
-                               F.coalesce("slice_start", "o_start").alias("slice_start"),
-                               "offered", F.coalesce("rows", F.lit(0)).alias("rows"), "max_id"))
-        self._commit(written, commit, kind, load_id, load_time)
-        own = self.ledger().filter(F.col(COMMIT) == commit)
-        return own.agg(F.sum("rows")).first()[0] or 0
+    def _stored_rows(self, rows: DataFrame, folder: Column) -> DataFrame:
+        own = {RAW_PARTITION: month_start(F.col("period")), SLICE: folder}
+        return rows.select(*[
+            (own[f.name] if f.name in own else F.col(f.name) if f.name in rows.columns
+             else F.lit(None)).cast(f.dataType).alias(f.name) for f in STORED_SCHEMA.fields])
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows (raw columns plus any lineage)."""
+        append_rows(self._stored_rows(rows, F.lit(ADDED)), self.path, [RAW_PARTITION, SLICE])
+
+    def replace_slice(self, rows: DataFrame, name: str,
+                      emptied: Iterable[dt.date | None] = ()) -> None:
+        """Store ``rows`` in place of all that the slice ``name`` had.
+
+        ``emptied`` are months with earlier rows of the slice and no new ones.  Spark
+        moves the new folders into place when all are written; a failure before
+        leaves the old."""
+        # Only folders with new rows are replaced, so a month that the slice no
+        # longer reaches gets a row without an id.
+        marks = self.spark.createDataFrame([(m,) for m in emptied], f"{RAW_PARTITION} date")
+        marks = marks.select(*[
+            F.col(f.name) if f.name == RAW_PARTITION
+            else F.lit(name if f.name == SLICE else None).cast(f.dataType).alias(f.name)
+            for f in STORED_SCHEMA.fields])
+        overwrite_partitions(self._stored_rows(rows, F.lit(name)).unionByName(marks), self.path,
+                             [RAW_PARTITION, SLICE])

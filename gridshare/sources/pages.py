@@ -1,11 +1,10 @@
 """Landed API response pages: parsing, classification and record extraction.
 
-Each page body is parsed once with an explicit schema (never inferred).
-Records are read as string maps, so every value keeps its received text and
-a key's presence is visible even when its value is null.  Pages delivered
-twice are copies.  Bodies are parsed where they are read and only what a report
-needs goes on, so repeats are dropped from small rows and no page body is ever
-shuffled.
+Each page body is parsed once, strictly and with an explicit schema (never
+inferred), inside the generator that makes the rows.  Values keep their received
+text.  Pages delivered twice are copies.  Bodies are parsed where they are read and
+only what a report needs goes on, so repeats are dropped from small rows and no page
+body is ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions.values import lenient_int, period_timestamp
-from gridshare.schemas import PAGE_BODY_SCHEMA, PAGE_CORRUPT_COLUMN, RECORD_FIELDS
+from gridshare.schemas import PAGE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": PAGE_CORRUPT_COLUMN}
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
 
 OK, EMPTY, NO_ENVELOPE, MALFORMED, ERROR_STATUS = (
     "ok", "empty", "no_envelope", "malformed", "error_status")
@@ -25,9 +25,10 @@ RECORD_COLUMNS = ["period", "respondent", "respondent_name", "fueltype", "type_n
                   "timezone", "timezone_description", "value", "value_units"]
 
 
-# A bare number after a "value" key.  Quoted, it keeps its literal; parsed as a
+# A JSON number after a "value" key.  Quoted, it keeps its literal; parsed as a
 # number it would come back in another spelling (12.70 as 12.7, 1e3 as 1000.0).
-BARE_VALUE = r'(?<!\\)"value"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+BARE_VALUE = (r'(?<!\\)"value"(\s*:\s*)'
+              r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
 # More run ids than this are not sent to every task.
 BROADCAST_RUNS = 1_000_000
 
@@ -39,49 +40,75 @@ def known_runs(runs: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_RUNS else ids
 
 
+def enclosed(body: Column) -> Column:
+    """The body as first of two array elements.  The second one is only found if the
+    body is one whole JSON value with nothing after it."""
+    return F.concat(F.lit("["), F.regexp_replace(body, BARE_VALUE, '"value"$1"$2"'),
+                    F.lit(', {"end": true}]'))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Every delivered page with its parsed body in ``doc`` instead of ``body``,
-    ``records`` (how many) and an ``outcome``: error_status (not HTTP 200),
-    malformed (not valid JSON), no_envelope (no response.data array), empty (an
-    empty array) or ok."""
-    text = F.regexp_replace("body", BARE_VALUE, '"value"$1"$2"')
-    parsed = pages.withColumn("doc", F.from_json(text, PAGE_BODY_SCHEMA, PARSE_OPTIONS))
-    data = F.col("doc.response.data")
-    corrupt = F.col(f"doc.{PAGE_CORRUPT_COLUMN}").isNotNull()
-    outcome = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200),
-                      F.lit(ERROR_STATUS))
-                .when(corrupt & F.try_parse_json(F.col("body")).isNull(), F.lit(MALFORMED))
-                .when(corrupt | data.isNull(), F.lit(NO_ENVELOPE))
-                .when(F.size(data) == 0, F.lit(EMPTY))
-                .otherwise(F.lit(OK)))
-    return parsed.withColumn("outcome", outcome).drop("body").withColumn(
-        "records", F.when(F.col("outcome") == OK, F.size(data)).otherwise(0).cast("int"))
+    """Every delivered page with its parsed body as ``doc``."""
+    # A generator's output is a column of its own, so that no filter or column
+    # built on it parses the body again.
+    return pages.select("*", F.explode(F.array(
+        F.from_json(enclosed(F.col("body")), PAGE_SCHEMA, STRICT_JSON))).alias("doc"))
+
+
+ENVELOPE, DATA = "doc[0].response", "doc[0].response.data"
+
+
+def is_whole() -> Column:
+    """Whether the body was one JSON object."""
+    return F.coalesce((F.size("doc") == 2) & F.expr("doc[1].end"), F.lit(False))
+
+
+def outcome_of_page() -> Column:
+    """error_status (not HTTP 200), malformed (not valid JSON), no_envelope (no
+    response.data array), empty (an empty array) or ok."""
+    data = F.expr(DATA)
+    # Only a body that is no object is looked at again: a number or a list is valid.
+    other = F.try_variant_get(F.try_parse_json(enclosed(F.col("body"))), "$[1].end", "boolean")
+    return (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200),
+                   F.lit(ERROR_STATUS))
+            .when(is_whole(), F.when(data.isNull(), F.lit(NO_ENVELOPE))
+                               .when(F.size(data) == 0, F.lit(EMPTY)).otherwise(F.lit(OK)))
+            .when(other, F.lit(NO_ENVELOPE)).otherwise(F.lit(MALFORMED)))
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """One row per page: its columns without the body, outcome, records, the
-    service's ``announced`` record total (NULL if unparseable) and
+    """One row per page: its columns without the body, outcome, ``records`` (how
+    many), the service's ``announced`` record total (NULL if unparseable) and
     ``deliveries``, the number of copies landed."""
-    announced = F.when(F.col(f"doc.{PAGE_CORRUPT_COLUMN}").isNull(),
-                       F.col("doc.response.total").try_cast("bigint"))
-    small = parse_pages(pages).withColumn("announced", announced).drop("doc")
+    small = parse_pages(pages).select(
+        *[c for c in pages.columns if c != "body"], outcome_of_page().alias("outcome"),
+        F.when(is_whole() & (F.col("http_status") == 200), F.size(F.expr(DATA))).alias("size"),
+        F.when(is_whole(), F.expr(f"{ENVELOPE}.total").try_cast("bigint")).alias("announced"))
+    small = small.withColumn("records", F.greatest("size", F.lit(0))).drop("size")
     return small.groupBy(*small.columns).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
 
 
-def record_maps(parsed: DataFrame, *keep: str) -> DataFrame:
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages that hold records."""
+    return parse_pages(pages.filter("http_status = 200")).filter(is_whole())
+
+
+def record_fields(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per record of each delivered usable page: ``page_id``, ``position``
-    and the record map ``rec``, plus the page columns in ``keep``."""
-    return (parsed.filter(F.col("outcome") == OK)
-                  .select("page_id", *keep,
-                          F.posexplode("doc.response.data").alias("position", "rec")))
+    and the record's fields as ``rec``, plus the page columns in ``keep``.
+
+    An element that is no object gives a row without fields."""
+    records = F.transform(F.expr(DATA), lambda r: F.from_json(r, RECORD_SCHEMA, STRICT_JSON))
+    return usable_pages(pages).select("page_id", *keep,
+                                      F.posexplode(records).alias("position", "rec"))
 
 
 def field(key: str) -> Column:
     """A record field by its received key; NULL when absent or null."""
-    return F.try_element_at(F.col("rec"), F.lit(key))
+    return F.col("rec")[key]
 
 
-def typed_records(maps: DataFrame, *keep: str) -> DataFrame:
+def typed_records(pages: DataFrame, *keep: str) -> DataFrame:
     """Typed record columns: texts as received, value and period coerced.
     Records of a page delivered again are dropped."""
     cols = []
@@ -92,21 +119,19 @@ def typed_records(maps: DataFrame, *keep: str) -> DataFrame:
             cols.append(period_timestamp(field(key)).alias(name))
         else:
             cols.append(field(key).alias(name))
-    return maps.select("page_id", *keep, F.col("position").cast("int").alias("position"),
-                       *cols).distinct()
+    return record_fields(pages, *keep).select("page_id", *keep, "position", *cols).distinct()
 
 
 def parse_envelope(pages: DataFrame) -> DataFrame:
     """One typed row per generation record of every usable page."""
-    recs = typed_records(record_maps(parse_pages(pages), "run_id"), "run_id")
-    return recs.select("page_id", "run_id", "position", *RECORD_COLUMNS)
+    return typed_records(pages, "run_id").select("page_id", "run_id", "position",
+                                                 *RECORD_COLUMNS)
 
 
 def arriving_records(pages: DataFrame) -> DataFrame:
     """Typed records with the page columns that decide arrival order and
-    lineage: run_id, fetched_at, slice_start."""
-    keep = ("run_id", "fetched_at", "slice_start")
-    return typed_records(record_maps(parse_pages(pages), *keep), *keep)
+    lineage: run_id, fetched_at, slice_start, slice_end."""
+    return typed_records(pages, "run_id", "fetched_at", "slice_start", "slice_end")
 
 
 def page_audit(pages: DataFrame) -> DataFrame:
@@ -117,10 +142,9 @@ def page_audit(pages: DataFrame) -> DataFrame:
 
 def value_texts(pages: DataFrame) -> DataFrame:
     """Each record's value as received text and as a lenient integer."""
-    maps = record_maps(parse_pages(pages))
     text = field("value")
-    return maps.select("page_id", F.col("position").cast("int").alias("position"),
-                       text.alias("value_text"), lenient_int(text).alias("value")).distinct()
+    return record_fields(pages).select("page_id", "position", text.alias("value_text"),
+                                       lenient_int(text).alias("value")).distinct()
 
 
 def value_rejects(pages: DataFrame) -> DataFrame:
@@ -138,8 +162,10 @@ def record_key_drift(pages: DataFrame) -> DataFrame:
     NULL entry (map keys are never NULL) besides its keys, so the NULL group
     counts records.  The result, one row per key name, is checkpointed, and
     the record total is read from it without parsing the pages again."""
-    keys = record_maps(parse_pages(pages)).select(
-        "page_id", "position", F.map_keys("rec").alias("keys")).distinct()
+    keys = (usable_pages(pages).select("page_id", F.posexplode(F.expr(DATA)))
+            .select("page_id", F.col("pos").alias("position"), F.coalesce(
+                F.json_object_keys("col"), F.array().cast("array<string>")).alias("keys"))
+            .distinct())
     entries = keys.select(F.explode(F.concat("keys",
                                              F.array(F.lit(None).cast("string"))))
                           .alias("key_name"))

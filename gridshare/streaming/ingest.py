@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridshare.plans.loads import (as_raw_rows, months_of, new_records, offered_by,
-                                   replay_table, with_new_ids)
+from gridshare.plans.loads import (as_raw_rows, months_of, new_records, replay_table,
+                                   with_new_ids)
 from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_months
 from gridshare.schemas import FEED_PAGE_SCHEMA, KEY_COLUMNS
 from gridshare.session import fresh_folder
-from gridshare.sinks.raw_table import CONTINUOUS, RawTable, is_directory, path_exists
+from gridshare.sinks.raw_table import ARRIVAL, RawTable, is_directory, path_exists
 from gridshare.sources.tables import read_load_runs, table_path
 from gridshare.sources import pages as feed
 
@@ -65,12 +65,13 @@ class WaitingPages:
             return None
         pages = self.spark.read.schema(FEED_PAGE_SCHEMA).parquet(self.path)
         if path_exists(self.spark, self.done_path):
-            done = self.spark.read.schema("page_id bigint").parquet(self.done_path)
-            pages = pages.join(done, "page_id", "left_anti")
+            done = self.spark.read.schema("page_id bigint, fetched_at timestamp_ntz") \
+                .parquet(self.done_path)
+            pages = pages.join(done, done.columns, "left_anti")
         return pages.join(runs, "run_id", "left_semi").select(*FEED_PAGE_SCHEMA.fieldNames())
 
     def loaded(self, pages: DataFrame) -> None:
-        pages.select("page_id").distinct().write.mode("append").parquet(self.done_path)
+        pages.select("page_id", "fetched_at").distinct().write.mode("append").parquet(self.done_path)
 
 
 def winning_records(table: RawTable, records: DataFrame,
@@ -79,13 +80,11 @@ def winning_records(table: RawTable, records: DataFrame,
     any that a continuous load has stored, and new records with a NULL key part."""
     arrived = table.arrivals(months)
     fresh = new_records(records, table.keys_in_months(months, settled=True))
-    known = arrived.select(F.col("source_page_id").alias("page_id"),
-                           F.col("source_position").alias("position")).distinct()
-    fresh = fresh.join(known, ["page_id", "position"], "left_anti")
+    known = table.loaded_records(months)
+    fresh = fresh.join(known, known.columns, "left_anti")
     best = arrived.groupBy(*[F.col(k).alias(f"b_{k}") for k in KEY_COLUMNS]).agg(
-        F.min(F.struct("arrived_at", "source_page_id", "source_position")).alias("best"))
-    own = F.struct(F.col("fetched_at").alias("arrived_at"),
-                   F.col("page_id").alias("source_page_id"),
+        F.min(F.struct(*ARRIVAL)).alias("best"))
+    own = F.struct("fetched_at", F.col("page_id").alias("source_page_id"),
                    F.col("position").alias("source_position"))
     same = [F.col(k) == F.col(f"b_{k}") for k in KEY_COLUMNS]
     return (fresh.join(best, same, "left").filter(F.col("best").isNull() | (own < F.col("best")))
@@ -119,11 +118,10 @@ class IngestBatch:
         table.quarantine(incoming)
         if months:
             latest = incoming.agg(F.max("fetched_at")).first()[0]
-            new = with_new_ids(winning_records(table, records, months), table.max_id())
-            rows = as_raw_rows(new, latest).withColumn("arrived_at", F.col("fetched_at"))
-            table.append(rows, CONTINUOUS, f"stream-{batch_id}", latest, offered_by(records))
+            new, _ = with_new_ids(table, winning_records(table, records, months))
+            table.append(as_raw_rows(new, latest).withColumn("continuous", F.lit(True)))
         if self.warehouse is not None:
-            refresh_months(self.warehouse, table.read_all(), months)
+            refresh_months(self.warehouse, table.read_all(months), months)
         if waited is not None:
             waiting.loaded(waited)
         if not unknown.isEmpty():

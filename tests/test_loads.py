@@ -6,13 +6,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from gridshare.plans.cycle import refresh_cycle
+
 from gridshare.plans.loads import (historical_backfill, incremental_load, insert_if_absent,
-                                   key_anti_join, records_of)
+                                   key_anti_join, load_report, records_of)
 from gridshare.plans.staging import stg_energy_data
-from gridshare.schemas import FEED_PAGE_SCHEMA, RAW_COLUMNS
+from gridshare.schemas import FEED_PAGE_SCHEMA
 from gridshare.sinks.raw_table import RawTable
+from gridshare.sinks.warehouse import Warehouse
+from gridshare.sources.pages import arriving_records
+from gridshare.streaming.ingest import IngestBatch
 from tests.golden import GOLDEN_ROWS, golden_raw
 
 LOAD_TIME = dt.datetime(2024, 4, 2)
@@ -24,25 +30,25 @@ def table_at(spark, folder, seed=None) -> RawTable:
 
 def test_insert_if_absent_into_empty_table(spark, raw, workdir):
     table = table_at(spark, workdir)
-    assert insert_if_absent(table, raw, load_time=LOAD_TIME) == 13
+    assert insert_if_absent(table, raw) == 13
     stored_ids = sorted(r["id"] for r in table.read().collect())
     assert stored_ids == [i for i in range(1, 15) if i != 2]
 
 
 def test_replaying_a_batch_only_repeats_null_keys(spark, raw, workdir):
     table = table_at(spark, workdir)
-    insert_if_absent(table, raw, load_time=LOAD_TIME)
+    insert_if_absent(table, raw)
     staged_before = sorted(stg_energy_data(table.read()).collect())
-    assert insert_if_absent(table, raw, load_time=LOAD_TIME) == 2
+    assert insert_if_absent(table, raw) == 2
     assert table.read().count() == 15
     assert sorted(stg_energy_data(table.read()).collect()) == staged_before
 
 
 def test_revised_value_is_ignored(spark, raw, workdir):
     table = table_at(spark, workdir)
-    insert_if_absent(table, raw, load_time=LOAD_TIME)
+    insert_if_absent(table, raw)
     revision = golden_raw(spark, [(99, "2024-01-31", "CISO", "SUN", "Solar", "Pacific", 999)])
-    assert insert_if_absent(table, revision, load_time=LOAD_TIME) == 0
+    assert insert_if_absent(table, revision) == 0
     staged = {r["id"]: r["amt_energy"] for r in stg_energy_data(table.read()).collect()}
     assert staged["31_01_2024_CISO_SUN_Pacific"] == 100
 
@@ -51,16 +57,14 @@ def test_insert_checks_keys_already_in_the_seed(spark, raw, workdir):
     seed = raw.filter(F.col("id") <= 6)
     table = table_at(spark, workdir, seed=seed)
     rest = raw.filter(F.col("id") > 6)
-    assert insert_if_absent(table, rest, load_time=LOAD_TIME) == 8
+    assert insert_if_absent(table, rest) == 8
     assert table.read().count() == 14
 
 
 def test_append_twice_keeps_duplicates(spark, raw, workdir):
     table = table_at(spark, workdir)
-    rows = raw.select(*RAW_COLUMNS, F.lit(None).cast("bigint").alias("source_page_id"),
-                      F.lit(None).cast("int").alias("source_position"))
-    table.append(rows, "backfill", "a", LOAD_TIME)
-    table.append(rows, "backfill", "b", LOAD_TIME)
+    table.append(raw)
+    table.append(raw)
     assert table.read().count() == 28
     assert stg_energy_data(table.read()).count() == 12
 
@@ -152,14 +156,14 @@ def test_new_ids_continue_above_seed(spark, raw, workdir):
 def test_ids_never_repeat_after_inserting_low_ids(spark, raw, workdir):
     pages, runs = landed(spark)
     table = table_at(spark, workdir, seed=raw.filter(F.col("id") > 10))
-    insert_if_absent(table, raw.filter(F.col("id") <= 5), load_time=LOAD_TIME)
+    insert_if_absent(table, raw.filter(F.col("id") <= 5))
     incremental_load(table, records_of(pages, runs, "incremental"), LOAD_TIME)
     ids = [r["id"] for r in table.read().collect()]
     assert len(set(ids)) == len(ids)
     assert max(ids) > 14
 
 
-def test_ledger_counts_offered_and_written_records_per_run(spark, workdir):
+def test_report_counts_offered_and_written_records_per_run(spark, workdir):
     pages, runs = landed(spark)
     table = table_at(spark, workdir)
     incremental_load(table, records_of(pages, runs, "incremental"), LOAD_TIME)
@@ -169,47 +173,90 @@ def test_ledger_counts_offered_and_written_records_per_run(spark, workdir):
                                         dt.datetime(2024, 3, 3))], FEED_PAGE_SCHEMA)
     more = runs.limit(1).withColumn("run_id", F.lit(22).cast("bigint")) \
         .withColumn("kind", F.lit("incremental"))
-    assert incremental_load(table, records_of(again, more, "incremental"), LOAD_TIME) == 0
-    ledger = table.ledger().filter(F.col("run_id").isNotNull()).collect()
-    assert sorted((r["run_id"], r["offered"], r["rows"]) for r in ledger) == [
+    later = records_of(again, more, "incremental")
+    assert incremental_load(table, later, LOAD_TIME) == 0
+    every = records_of(pages, runs, "incremental").unionByName(later)
+    assert sorted(map(tuple, load_report(table, every).collect())) == [
         (20, 3, 3), (21, 3, 2), (22, 1, 0)]
 
 
 def test_stopped_backfill_continues_with_the_missing_slices(spark, workdir, monkeypatch):
     pages, runs = landed(spark)
     table = table_at(spark, workdir)
-    append = RawTable.append
+    replace = RawTable.replace_slice
 
-    def stop_in_february(self, rows, *args):
-        if not rows.filter(F.col("slice_start") == "2024-02-01").isEmpty():
+    def stop_in_february(self, rows, name, *args):
+        if "2024-02-01" in name:
             raise RuntimeError("stopped")
-        return append(self, rows, *args)
+        return replace(self, rows, name, *args)
 
-    monkeypatch.setattr(RawTable, "append", stop_in_february)
-    try:
+    monkeypatch.setattr(RawTable, "replace_slice", stop_in_february)
+    with pytest.raises(RuntimeError, match="stopped"):
         historical_backfill(table, records_of(pages, runs, "backfill"), LOAD_TIME)
-    except RuntimeError as stopped:
-        assert "stopped" in str(stopped)
     assert table.read().count() == 2
     monkeypatch.undo()
     assert historical_backfill(table, records_of(pages, runs, "backfill"), LOAD_TIME) == 1
-    ledger = table.ledger().filter(F.col("kind") == "backfill").collect()
-    assert sorted((r["slice_start"], r["rows"]) for r in ledger) == [
-        ("2024-01-01", 2), ("2024-02-01", 1)]
+    assert table.read().count() == 3
+
+
+# ---- runs that are fetched again ---------------------------------------------------
+
+def fetched(spark, records, hour, page_id=1, end="2024-01-31", run=10):
+    """A made-up page, as it came at an hour of the day."""
+    return spark.createDataFrame([page(page_id, run, "2024-01-01", end, records,
+                                       dt.datetime(2024, 4, 1, hour))], FEED_PAGE_SCHEMA)
+
+
+FIRST = [rec("2024-01-02", "CISO", "SUN", "2"), rec("2024-01-01", "CISO", "SUN", "1")]
+AGAIN = [rec("2024-01-03", "CISO", "SUN", "3"), *FIRST]
+
 
+def values(table):
+    return sorted(((r["period"].day if r["period"] else 0, r["value"])
+                   for r in table.read().collect()))
 
-def test_rows_of_an_unfinished_append_stay_invisible(spark, raw, workdir, monkeypatch):
+
+def test_a_slice_fetched_again_replaces_its_rows(spark, workdir):
     table = table_at(spark, workdir)
+    other = fetched(spark, [rec("2024-01-09", "CISO", "SUN", "9")], 1, page_id=2, end="2024-01-09")
 
-    def stop(*args):
-        raise RuntimeError("stopped before the commit")
+    def load(pages):
+        return historical_backfill(table, arriving_records(pages), LOAD_TIME)
 
-    monkeypatch.setattr(RawTable, "_commit", stop)
-    try:
-        insert_if_absent(table, raw, load_time=LOAD_TIME)
-    except RuntimeError:
-        pass
-    assert table.read().count() == 0
-    monkeypatch.undo()
-    assert insert_if_absent(table, raw, load_time=LOAD_TIME) == 13
-    assert table.read().count() == 13
+    assert load(fetched(spark, [*FIRST, rec(None, "CISO", "SUN", "0")], 1).union(other)) == 4
+    assert values(table) == [(0, 0), (1, 1), (2, 2), (9, 9)]
+    assert load(fetched(spark, AGAIN, 2)) == 3
+    assert values(table) == [(1, 1), (2, 2), (3, 3), (9, 9)]  # none left without a day
+    assert load(fetched(spark, AGAIN, 2)) == 0
+    # Both fetches landed together: the newest counts.
+    assert load(fetched(spark, FIRST, 1).union(fetched(spark, AGAIN, 2))) == 0
+    assert values(table) == [(1, 1), (2, 2), (3, 3), (9, 9)]
+    assert len({r["id"] for r in table.read().collect()}) == 4
+
+
+def test_later_pages_of_one_fetch_join_their_slice(spark, workdir):
+    table = table_at(spark, workdir)
+    second = fetched(spark, [rec("2024-01-01", "CISO", "WND", "5")], 1, page_id=2)
+    for pages, new in ((fetched(spark, AGAIN, 1), 3), (second, 1), (second, 0)):
+        assert historical_backfill(table, arriving_records(pages), LOAD_TIME) == new
+    assert values(table) == [(1, 1), (1, 5), (2, 2), (3, 3)]
+
+
+def test_a_failed_repeat_leaves_the_slice(spark, workdir):
+    table = table_at(spark, workdir)
+    historical_backfill(table, arriving_records(fetched(spark, FIRST, 1)), LOAD_TIME)
+    broken = table.stored().withColumn("value", F.raise_error(F.lit("broken")).cast("int"))
+    with pytest.raises(Exception, match="broken"):
+        table.replace_slice(broken, "10_2024-01-01_2024-01-31")
+    assert values(table) == [(1, 1), (2, 2)]
+
+
+def test_polls_find_what_a_repeated_fetch_adds(spark, workdir):
+    runs = landed(spark)[1].filter("run_id = 20")
+    stream, cycle = table_at(spark, f"{workdir}/stream"), table_at(spark, f"{workdir}/cycle")
+    for i, (records, hour) in enumerate([(FIRST, 1), (AGAIN, 2), (AGAIN, 2)]):
+        pages = fetched(spark, records, hour, run=20)
+        IngestBatch(stream, runs)(pages, i)
+        refresh_cycle(cycle, Warehouse(spark, f"{workdir}/marts"), pages, runs)
+        days = [(r, r) for r in range(1, len(records) + 1)]
+        assert values(stream) == values(cycle) == days

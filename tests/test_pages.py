@@ -141,3 +141,44 @@ def test_no_page_body_is_shuffled(spark, small_dir):
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
         moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
         assert moved and not any("body#" in columns or "doc#" in columns for columns in moved)
+
+
+@pytest.mark.parametrize("literal", ["007", "1.2.3", "5e", "NaN", "+5", ".5", "5,", "0x1F"])
+def test_what_is_no_json_number_makes_a_page_malformed(spark, literal):
+    text = '{"response": {"data": [{"value": "1"}, {"value": %s}]}}' % literal
+    pages = pages_df(spark, [(text, 200)])
+    assert feed.page_audit(pages).first()["outcome"] == "malformed"
+    assert feed.parse_envelope(pages).count() == 0
+
+
+def test_only_one_whole_json_value_is_a_valid_body(spark):
+    good = body([record("1")])
+    wanted = {good: "ok", f" {good}\n": "ok", f"{good} and more": "malformed",
+              f"{good} {{}}": "malformed", f"{good}, {{}}": "malformed", f"{good},": "malformed",
+              f"{good}] x": "malformed", good.replace('"', "'"): "malformed", "": "malformed",
+              "[]": "no_envelope", "5": "no_envelope", "null": "no_envelope",
+              '"text"': "no_envelope", '{"response": []}': "no_envelope",
+              '{"response": {"data": {}}}': "no_envelope", '{"response": {"data": []}}': "empty"}
+    pages = pages_df(spark, [(text, 200) for text in wanted])
+    found = sorted(feed.page_audit(pages).collect(), key=lambda r: r["page_id"])
+    assert {text: r["outcome"] for text, r in zip(wanted, found)} == wanted
+    assert feed.parse_envelope(pages).count() == 2
+
+
+def test_an_odd_element_leaves_the_others(spark):
+    text = '{"response": {"data": [{"value": 1}, 5, null, ["x"], {"value": 2}]}}'
+    pages = pages_df(spark, [(text, 200)])
+    assert feed.page_audit(pages).first()["records"] == 5
+    rows = feed.parse_envelope(pages).orderBy("position").collect()
+    assert [r["value"] for r in rows] == [1, None, None, None, 2]
+    drift = {r["key_name"]: r["present"] for r in feed.record_key_drift(pages).collect()}
+    assert drift["value"] == 2
+
+
+def test_a_body_is_parsed_once(spark, small_dir):
+    from gridshare.sources.tables import read_feed_pages
+
+    pages = read_feed_pages(spark, small_dir)
+    for df in (feed.parse_envelope(pages), feed.value_texts(pages), feed.page_audit(pages)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType") == 1

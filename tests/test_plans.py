@@ -42,15 +42,10 @@ def test_day_filter_reaches_the_scan_through_the_windows(spark, small_dir):
 
 
 def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
-    from pyspark.sql import functions as F
-
-    from gridshare.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
     from gridshare.sinks.raw_table import RawTable
 
     table = RawTable(spark, f"{workdir}/raw").ensure()
-    rows = raw.select(*RAW_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
-                                      zip(LINEAGE_COLUMNS, ("bigint", "int"))])
-    table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
+    table.append(raw)
     kept = period_between(table.read_all(), "2024-02-01", "2024-02-29")
     text = plan(kept)
     assert "period_month" in partition_filters(text)
@@ -68,17 +63,15 @@ def test_lookups_and_refresh_prune_stored_months(spark, raw, workdir):
     from pyspark.sql import functions as F
 
     from gridshare.plans.rebuild import Warehouse, full_rebuild, refresh_months
-    from gridshare.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
     from gridshare.sinks.raw_table import RawTable
 
     table = RawTable(spark, f"{workdir}/raw").ensure()
-    rows = raw.filter(~F.col("id").isin(10, 11)).select(
-        *RAW_COLUMNS, *[F.lit(None).cast(t).alias(c)
-                        for c, t in zip(LINEAGE_COLUMNS, ("bigint", "int"))])
-    table.append(rows, "backfill", "golden", raw.first()["inserted_at"])
+    table.append(raw.filter(~F.col("id").isin(10, 11)))
     months = [dt.date(2024, 2, 1), None]
-    for df in (table.loaded_records(months), table.arrivals(months), table.keys_in_months(months)):
-        assert "period_month" in partition_filters(plan(df))
+    for df in (table.loaded_records(months), table.arrivals(months), table.keys_in_months(months),
+               table.read_all(months)):
+        folders = {f.split("period_month=")[1].split("/")[0] for f in df.inputFiles()}
+        assert folders == {"2024-02-01", "__HIVE_DEFAULT_PARTITION__"}
     warehouse = Warehouse(spark, f"{workdir}/wh")
     full_rebuild(warehouse, table.read())
     refresh_months(warehouse, table.read_all(), months)
