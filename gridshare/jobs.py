@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.plans import (checks, cycle, feeds, filters, history, loads, marts,
-                             quality, rebuild, requests, serving, staging)
-from gridshare.streaming import ingest
+from gridshare.plans import (checks, cycle, feeds, filters, history, loads, marts, outlook,
+                             quality, rebuild, reconcile, requests, series, serving, staging)
+from gridshare.streaming import ingest, silence
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,6 +81,14 @@ JOBS: dict[str, Job] = {
     "page_completeness": feeds.run_page_completeness,
     "slice_record_counts": feeds.run_slice_record_counts,
     "facet_coverage": feeds.run_facet_coverage,
+    # landed pages against the raw table
+    "source_reconciliation": reconcile.run_source_reconciliation,
+    "value_history": reconcile.run_value_history,
+    # series and shares over time
+    "value_outliers": series.run_value_outliers,
+    "gap_estimates": series.run_gap_estimates,
+    "share_forecast": outlook.run_share_forecast,
+    "share_change_points": outlook.run_share_change_points,
     # loads
     "incremental_load": loads.run_incremental_load,
     "historical_backfill": loads.run_historical_backfill,
@@ -91,4 +99,5 @@ JOBS: dict[str, Job] = {
     # streaming
     "stream_ingest": ingest.run_stream_ingest,
     "stream_mart_refresh": ingest.run_stream_mart_refresh,
+    "silent_series_alerts": silence.run_silent_series_alerts,
 }

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import iso_day_text
 from gridshare.plans.requests import month_slices
-from gridshare.sinks.tables import store_and_read
+from gridshare.session import shared_folder
+from gridshare.sinks.tables import replace_table, store_and_read
 from gridshare.sources import pages as feed
 from gridshare.sources.tables import read_feed_pages, read_load_runs
 
+WITHOUT_ROWS = "pages_without_rows"
+
 
 def slice_record_counts(load_runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Pages and records landed per backfill slice, zero when none."""
@@ -46,11 +49,15 @@ def pages_without_rows(pages: DataFrame) -> DataFrame:
     return feed.page_audit(pages).filter(F.col("records") == 0)
 
 
-def run_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every usable page; the pages giving no rows are
-    stored beside them as a quarantine list, keyed by page_id."""
+def run_parse_envelope(spark: SparkSession, data_dir: str,
+                       warehouse: str | None = None) -> DataFrame:
+    """Typed records of every usable page.
+
+    The pages giving no rows are listed in the table ``pages_without_rows`` of the
+    folder ``warehouse``, or else of the session's shared folder."""
     pages = read_feed_pages(spark, data_dir)
-    store_and_read(spark, "pages_without_rows", pages_without_rows(pages))
+    folder = warehouse or f"{shared_folder(spark)}/gridshare"
+    replace_table(pages_without_rows(pages), f"{folder.rstrip('/')}/{WITHOUT_ROWS}")
     return feed.parse_envelope(pages)
 
 

@@ -134,6 +134,19 @@ def arriving_records(pages: DataFrame) -> DataFrame:
     return typed_records(pages, "run_id", "fetched_at", "slice_start", "slice_end")
 
 
+def signs_of_life(pages: DataFrame) -> DataFrame:
+    """(respondent, fueltype, heard_at): when each series came in a page.
+
+    The first and the last page of all count too, as rows without a series."""
+    heard = record_fields(pages, "fetched_at").select(
+        field("respondent").alias("respondent"), field("fueltype").alias("fueltype"),
+        F.col("fetched_at").alias("heard_at")).dropna().distinct()
+    ends = pages.agg(F.array(F.min("fetched_at"), F.max("fetched_at")).alias("ends"))
+    none = F.lit(None).cast("string")
+    return heard.unionByName(ends.select(
+        none.alias("respondent"), none.alias("fueltype"), F.explode("ends").alias("heard_at")))
+
+
 def page_audit(pages: DataFrame) -> DataFrame:
     """Every distinct page with its outcome, record count and deliveries."""
     return page_facts(pages).select("page_id", "run_id", "http_status", "outcome",
