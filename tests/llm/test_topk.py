@@ -21,16 +21,31 @@ def test_bounds_keep_every_best_row():
     rng = np.random.default_rng(1)
     for n, width, high in ((5, 3, 9), (400, 16, 40), (700, 8, 3), (50, 2, 10 ** 9)):
         rows, queries = rng.integers(-high, high, (n, width)), rng.integers(-high, high, (9, width))
-        for q, (at, score) in zip(queries, best_rows(queries, rows, 7)):
+        for q, (at, score, _) in zip(queries, best_rows(queries, rows, 7)):
             exact = rows @ q
             wanted = np.flatnonzero(exact >= np.sort(exact)[::-1][:7].min())
             assert set(wanted) <= set(at)
             assert (score == exact[at]).all()
 
 
+def test_reading_stops_when_no_other_row_can_qualify():
+    """A few rows lead every list by far; the rest all look alike."""
+    rng = np.random.default_rng(3)
+    rows = rng.integers(-3, 4, (6400, 8))
+    rows[:9] = 100
+    (at, score, read), = best_rows(np.ones((1, 8), np.int64), rows, 9)
+    assert set(range(9)) <= set(at) and (np.sort(score)[-9:] == 800).all()
+    assert read == 100
+    # A floor from elsewhere ends the search where no row of these can reach it.
+    (at, _, read), = best_rows(np.ones((1, 8), np.int64), rows[9:], 9, np.array([500]))
+    assert len(at) == 0 and read < 100
+
+
 def test_search_over_several_blocks_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROW_BLOCK", 60)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(topk, "ROW_PART", 25)
+    monkeypatch.setattr(topk, "QUERY_PART", 2)
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(0, .3, 6).round(2).tolist()) for i in range(300)]
     rows += [(i, [.5] * 6) for i in range(300, 420)]  # many equal vectors tie
