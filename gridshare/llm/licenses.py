@@ -2,9 +2,11 @@
 
 A block of text that repeats a license's wording shrinks to almost nothing when
 it is compressed with that wording as a dictionary.  Blocks of a wording's own
-length are cut wherever a text shares a run of words with it.  One counts only
-if it gains enough and the words that differ are few and not in the license's
-name or version; they are returned with the notice.
+length are cut wherever a text shares a run of words with it, and the wordings
+compete for them by the bytes that they save.  Only a winner is compared word by
+word: it counts if the words that differ are few and not in the license's name or
+version.  They are returned with the notice; a winner that fails makes room for the
+next.
 """
 
 from __future__ import annotations
@@ -230,26 +232,34 @@ class Wordings:
                 room = 2 * wording.most_changed
                 yield wording, max(0, start - room), start + len(wording.words) + room
 
+    def saved(self, wording: Wording, words: list[str]) -> tuple[int, float]:
+        """Bytes that the wording saves as a dictionary for ``words``, and their share."""
+        data = " ".join(words).encode("utf-8", "surrogatepass")
+        plain = len(self.plain.compress(data))
+        saved = plain - len(wording.compressor.compress(data))
+        return saved, saved / plain
+
     def find(self, text: str) -> list[tuple[int, int, str, float, list[str]]]:
         """Start, end, license, gain and changed words of each notice, in order.
 
-        Where several wordings fit the same words, the one that explains most stays."""
+        Where several wordings fit the same words, the one that saves most stays."""
         placed = placed_words(text)
         words = [w for w, _, _ in placed]
-        fitting = []
-        for wording, a, b in self.candidates(words):
-            if compared := wording.compare(words[a:b]):
-                changed, start, end = compared
-                data = " ".join(words[a + start:a + end]).encode("utf-8", "surrogatepass")
-                gain = 1 - len(wording.compressor.compress(data)) / len(self.plain.compress(data))
-                if gain >= LEAST_GAIN:
-                    fitting.append((len(changed) - len(wording.words), -gain, a + start, a + end,
-                                    wording.license, changed))
+        ranked = [(-self.saved(wording, words[a:b])[0], i, wording, a, b)
+                  for i, (wording, a, b) in enumerate(self.candidates(words))]
         taken, found = set(), []
-        for _, loss, start, end, name, changed in sorted(fitting):
-            if taken.isdisjoint(range(start, end)):
-                taken.update(range(start, end))
-                found.append((placed[start][1], placed[end - 1][2], name, -loss, changed))
+        for loss, _, wording, a, b in sorted(ranked):
+            if loss >= 0 or taken.issuperset(range(a, min(b, len(words)))):
+                continue
+            if not (compared := wording.compare(words[a:b])):
+                continue
+            changed, start, end = compared
+            notice = range(a + start, a + end)
+            gain = self.saved(wording, words[a + start:a + end])[1]
+            if gain >= LEAST_GAIN and taken.isdisjoint(notice):
+                taken.update(notice)
+                found.append((placed[notice[0]][1], placed[notice[-1]][2], wording.license, gain,
+                              changed))
         return sorted(found)
 
 

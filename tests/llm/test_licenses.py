@@ -7,6 +7,7 @@ import textwrap
 
 from pyspark.sql import functions as F
 
+from gridshare.llm import licenses
 from gridshare.llm.licenses import CUE, NOTICES, Wordings, license_notices
 
 MIT = NOTICES["MIT"][1]
@@ -64,3 +65,20 @@ def test_every_changed_notice_keeps_a_cue():
         named = " ".join(w for w, n in zip(wording.words, wording.name_of) if n is not None)
         cues = re.findall(CUE, " ".join(wording.words))
         assert re.search(CUE, named) or len(cues) > wording.most_changed, wording.words
+
+
+def test_the_wording_that_saves_most_wins(monkeypatch):
+    """Two long notices differ in one word only, and each would pass for the other."""
+    plain = ("You may copy this recipe, print it, bake it and share the bread with your friends and "
+             "neighbours, as long as every license notice stays on the page and nobody is asked to "
+             "pay for what the garden gave")
+    other = plain.replace("garden", "orchard")
+    monkeypatch.setattr(licenses, "NOTICES", {"Bread": (plain,), "Cake": (other,)})
+    wordings = Wordings()
+    for wording in wordings.known:
+        assert wording.compare(wordings.known[0].words) and wording.compare(wordings.known[1].words)
+    assert [f[2:3] + f[4:] for f in wordings.find(f"Well. {other}. Enjoy.")] == [("Cake", [])]
+    assert [f[2:3] + f[4:] for f in wordings.find(f"Well. {plain}. Enjoy.")] == [("Bread", [])]
+    # Without the ranking the first wording takes both.
+    monkeypatch.setattr(Wordings, "saved", lambda *_: (1, 1.0))
+    assert [f[2] for f in wordings.find(other)] == ["Bread"]
