@@ -90,8 +90,15 @@ def occurrences(documents: DataFrame, benchmark: DataFrame,
                       .filter((F.col("rank") == 1) & (F.col("present") == whole))
                       .select("window", "offset", "shingle"), "window-prefixes")
     start, length = F.col("at") - F.col("offset"), F.size("window")
-    matched = (found.join(_small(prefixes, prefixes.count(), broadcast_rows), "shingle")
-               .filter((start >= 0) & (start + length <= F.size("w")))
+    if prefixes.count() <= broadcast_rows:
+        candidates = found.join(F.broadcast(prefixes), "shingle")
+    else:
+        # Only places move; those that lead to a window meet their text again.
+        places = (found.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"),
+                               "at", "shingle").join(prefixes, "shingle").filter(start >= 0))
+        candidates = places.join(texts, F.col("of_id").eqNullSafe(F.col("doc_id"))
+                                 & (F.col("of_key") == F.col("text_key")))
+    matched = (candidates.filter((start >= 0) & (start + length <= F.size("w")))
                .filter(F.slice("w", start + 1, length) == F.col("window"))
                .select("doc_id", "text_key", "window", start.alias("start"),
                        length.alias("length")))

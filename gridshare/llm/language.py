@@ -25,6 +25,7 @@ PIECES = 4             # each with so many pieces of one window's length
 EPOCHS, STEP, BATCH = 12, 0.02, 128
 FOLDS, HELD_OUT = 5, 0
 NONE = "und"
+LEAST_SCORE = 0.4      # average probability from which a text counts as written in a language
 
 
 @dataclass
@@ -161,12 +162,15 @@ def identify_languages(documents: DataFrame, net: ByteNetwork) -> DataFrame:
 def drop_unidentified(documents: DataFrame, net: ByteNetwork) -> DataFrame:
     """Keep the documents written in some language; columns stay as they are.
 
-    A network that knows no language cannot tell, so every text with a letter stays."""
+    Texts without a letter go, and so do those in which no language reaches
+    LEAST_SCORE: a mixture, or none that the network knows.  A network that knows no
+    language cannot tell, so every text with a letter stays."""
     if not net.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
     packed = documents.select(F.struct(*documents.columns).alias("document"),
                               predicted(net, F.col("text")).alias("p"))
-    return packed.filter(F.col("p.lang_pred") != NONE).select("document.*")
+    certain = (F.col("p.lang_pred") != NONE) & (F.col("p.score") >= LEAST_SCORE)
+    return packed.filter(certain).select("document.*")
 
 
 def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints within two bits.
 
 A fingerprint has 64 bits; each is set if more than half of the text's word
 shingles have it set in their hash.  Documents whose fingerprints differ in at
 most two bits are linked, and linked documents form groups.
 
-The lookup table indexes each half of a fingerprint under every value at most
-one bit away, together with the other half as it stands.  Two fingerprints
-within two bits always meet in such an entry: both bits may lie in one half or
-one in each, and the value midway between the two is a neighbour of both.
+Every fingerprint is entered under itself and under each value one bit away.  Two
+fingerprints within two bits always meet in such an entry: the value midway between
+them is a neighbour of both.  Whole fingerprints are looked up and not parts of
+them, since near copies share most parts and would all meet in a few entries.
 An entry never holds more than 65 fingerprints, however many near copies the
 corpus has, so there are no crowded buckets and no pairs of all copies.
 """
@@ -25,7 +25,6 @@ from gridshare.llm.components import components
 
 SEED = 42
 BITS = 64
-SEGMENTS = (range(0, 32), range(32, 64))
 MAX_DISTANCE = 2
 
 
@@ -69,7 +68,7 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     Within an entry every fingerprint is paired with the smallest one there:
     the links left out join the same fingerprints through that one."""
     flipped = [F.col("fp").bitwiseXOR(F.lit(int(np.uint64(1 << bit).astype(np.int64))))
-               for segment in SEGMENTS for bit in segment]
+               for bit in range(BITS)]
     table = fingerprints.select("fp", F.explode(F.array("fp", *flipped)).alias("entry"))
     matches = table.withColumn("near", F.min("fp").over(Window.partitionBy("entry")))
     distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("near")))

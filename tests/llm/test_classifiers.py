@@ -60,6 +60,14 @@ def test_languages(corpus):
     assert kept.columns == table.columns and kept.count() == table.count() - 3
 
 
+def test_a_text_in_no_one_language_is_dropped(corpus, documents):
+    rnd, net = random.Random(4), language.fit_languages(corpus[0], per_language=300)
+    mixture = " ".join(sentence(rnd, lang, 300) for lang in SYLLABLES)
+    half = f"{sentence(rnd, 'en', 900)} {sentence(rnd, 'de', 300)}"
+    kept = language.drop_unidentified(documents([(1, mixture), (2, half)]), net)
+    assert [r.doc_id for r in kept.collect()] == [2]
+
+
 def test_toxicity_finds_the_sentences(corpus):
     table, labels, rows = corpus
     found = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels)).withColumn(

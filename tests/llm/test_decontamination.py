@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridshare.llm.decontamination import contamination, drop_contaminated
+from gridshare.llm.decontamination import contamination, drop_contaminated, occurrences
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -59,6 +59,21 @@ def test_hits_equal_brute_force(tables, broadcast_rows):
     assert sum(r.n_hit > 0 for r in found) > 10
 
 
+def test_word_positions_travel_without_their_text(spark, tables):
+    table, benchmark, _, _ = tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = occurrences(table, benchmark, 0)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [columns.split(", ") for columns in
+             re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    names = [{c.split("#")[0] for c in columns} for columns in moved]
+    assert any({"at", "shingle"} <= n for n in names)
+    assert not any("w" in n and "at" in n for n in names)
+
+
 def test_clean_documents_stay_as_they_are(tables):
     table, benchmark, rows, items = tables
     kept = drop_contaminated(table, benchmark)
