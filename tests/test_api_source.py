@@ -75,7 +75,7 @@ def test_failed_page_fails_the_job(spark):
         pages.collect()
 
 
-def test_repeated_fetch_replaces_its_pages(spark, key, workdir):
+def test_repeated_fetch_replaces_its_pages_and_rows(spark, key, workdir):
     from gridshare.plans.fetch import backfill_from_service, land
     from gridshare.sinks.raw_table import RawTable
 
@@ -84,10 +84,10 @@ def test_repeated_fetch_replaces_its_pages(spark, key, workdir):
     land(spark, fetch_pages(spark, URL, "2024-01-01", "2024-01-25", run_id=2 ** 40, **request),
          f"{workdir}/landing", 2 ** 40)
     table = RawTable(spark, f"{workdir}/raw")
-    for expected in (25, 0):
+    for _ in range(2):
         assert backfill_from_service(spark, table, URL, "2024-01-01", "2024-01-25", 2 ** 40,
-                                     f"{workdir}/landing", **request) == expected
-    assert table.read().count() == 25
+                                     f"{workdir}/landing", **request) == 25
+        assert table.read().select("period").distinct().count() == table.read().count() == 25
 
 
 def test_rejected_key_fails_without_showing_it(spark, monkeypatch):
