@@ -7,6 +7,8 @@ calendar day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,18 @@ def daily_series(staging: DataFrame) -> DataFrame:
             .agg(F.sum("amt_energy").alias("value")))
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def median(values: Column) -> Column:
     """Median of an array without NULLs; of an even count the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) \
-        + F.get(ordered, F.floor(n / 2).cast("int"))
-    return middle.cast("double") / 2
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int"))
+                + F.get(ordered, F.floor(n / 2).cast("int"))).cast("double") / 2
+    return once(F.sort_array(values), middle)
 
 
 def value_outliers(staging: DataFrame, spreads: float = SPREADS) -> DataFrame:
@@ -44,12 +52,17 @@ def value_outliers(staging: DataFrame, spreads: float = SPREADS) -> DataFrame:
     number = F.datediff("day", F.lit("1970-01-01").cast("date"))
     before = (Window.partitionBy(*SERIES, F.dayofweek("day")).orderBy(number)
               .rangeBetween(-7 * WEEKS, -7))
-    judged = (days.withColumn("past", F.collect_list("value").over(before))
-              .filter(F.size("past") >= LEAST).withColumn("usual", median(F.col("past"))))
-    distance = F.transform("past", lambda v: F.abs(v - F.col("usual")))
-    return (judged.withColumn("spread", median(distance))
-            .filter(F.abs(F.col("value") - F.col("usual")) > F.lit(spreads) * F.col("spread"))
-            .select("day", *SERIES, "value", "usual", "spread"))
+    compared = days.withColumn("past", F.collect_list("value").over(before)) \
+                   .filter(F.size("past") >= LEAST)
+
+    def judge(usual: Column) -> Column:
+        distance = F.transform("past", lambda v: F.abs(v - usual))
+        return F.struct(usual.alias("usual"), median(distance).alias("spread"))
+
+    # The generator keeps the judgement from being made again in the filter.
+    return (compared.select("day", *SERIES, "value",
+                            F.inline(F.array(once(median(F.col("past")), judge))))
+            .filter(F.abs(F.col("value") - F.col("usual")) > F.lit(spreads) * F.col("spread")))
 
 
 def gap_estimates(staging: DataFrame) -> DataFrame:
