@@ -17,6 +17,7 @@ seeded with the folder's raw rows; their load time is the latest
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -62,9 +63,9 @@ def records_of(pages: DataFrame, load_runs: DataFrame, kind: str | None) -> Data
     return feed.arriving_records(pages.join(runs, "run_id", "left_semi"))
 
 
-def months_of(records: DataFrame, day: str = "period") -> list[dt.date | None]:
+def months_of(records: DataFrame) -> list[dt.date | None]:
     """Distinct reporting months of a batch (a short list, one per month)."""
-    return [r[0] for r in records.select(month_start(F.col(day))).distinct().collect()]
+    return [r[0] for r in records.select(month_start(F.col("period"))).distinct().collect()]
 
 
 def key_anti_join(batch: DataFrame, stored: DataFrame,
@@ -173,11 +174,19 @@ def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datet
     staged = f"{fresh_folder(spark, 'backfill')}/pending"
     rows.write.partitionBy("of_slice").parquet(staged)
 
+    ready = spark.read.schema(rows.schema).parquet(staged)
+    filled = ready.select("of_slice", month_start(F.col("period")).alias("month")).distinct()
+    emptied = defaultdict(list)
+    for name, month in (held.join(pending, SLICE, "left_semi").select(SLICE, RAW_PARTITION)
+                        .distinct().join(filled, (F.col(SLICE) == F.col("of_slice"))
+                                         & F.col(RAW_PARTITION).eqNullSafe(F.col("month")),
+                                         "left_anti").collect()):
+        emptied[name].append(month)
+
     def load(one) -> None:
         name = one[SLICE]
-        part = spark.read.schema(rows.schema).parquet(staged).filter(F.col("of_slice") == name)
-        had = months_of(held.filter(F.col(SLICE) == name), RAW_PARTITION)
-        table.replace_slice(part.drop("of_slice"), name, set(had) - set(months_of(part)))
+        part = ready.filter(F.col("of_slice") == name).drop("of_slice")
+        table.replace_slice(part, name, emptied.get(name, ()))
 
     with ThreadPoolExecutor(max(1, slices_at_once)) as pool:
         list(pool.map(load, pending.toLocalIterator()))
