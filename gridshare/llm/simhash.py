@@ -4,12 +4,15 @@ A fingerprint has 64 bits; each is set if more than half of the text's word
 shingles have it set in their hash.  Documents whose fingerprints differ in at
 most two bits are linked, and linked documents form groups.
 
-Every fingerprint is entered under itself and under each value one bit away.  Two
-fingerprints within two bits always meet in such an entry: the value midway between
-them is a neighbour of both.  Whole fingerprints are looked up and not parts of
-them, since near copies share most parts and would all meet in a few entries.
-An entry never holds more than 65 fingerprints, however many near copies the
-corpus has, so there are no crowded buckets and no pairs of all copies.
+Of two fingerprints within two bits, one half differs in at most one bit.  So every
+fingerprint is entered in a table under each of its halves and looked up there under
+all values one bit away from a half; what is found counts if the whole distance is at
+most two.
+
+Near copies share halves by the thousand.  A table entry with more than ``CROWDED``
+fingerprints is not read pair by pair.  All that look it up meet under whole values
+instead: under themselves and each value one bit away.  The value midway between two
+fingerprints within two bits is such a neighbour of both, and has 65 at most.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from gridshare.llm.components import components
 SEED = 42
 BITS = 64
 MAX_DISTANCE = 2
+HALF = 32
+CROWDED = 64  # fingerprints under one half that are still compared one by one
 
 
 def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
@@ -62,17 +67,51 @@ def hexadecimal(number: Column) -> Column:
     return F.lpad(F.lower(F.hex(number)), 16, "0")
 
 
-def near_pairs(fingerprints: DataFrame) -> DataFrame:
+def _halves(fp: Column) -> list[Column]:
+    """Both halves as table keys: 32 bits, and above them which half it is."""
+    return [fp.bitwiseAND(F.lit(2 ** HALF - 1)),
+            F.shiftrightunsigned(fp, HALF) + F.lit(2 ** HALF)]
+
+
+def _lookups(half: Column) -> Column:
+    """The half itself and every value with one more bit set.  Of two halves one bit
+    apart, the one without the bit finds the other."""
+    return F.array_distinct(F.array(half, *[half.bitwiseOR(F.lit(1 << b)) for b in range(HALF)]))
+
+
+def _distance(first: str, second: str) -> Column:
+    return F.bit_count(F.col(first).bitwiseXOR(F.col(second)))
+
+
+def _pairs_by_midpoint(fingerprints: DataFrame) -> DataFrame:
     """Pairs (fp, near) that link all of the distinct ``fp`` within two bits.
 
-    Within an entry every fingerprint is paired with the smallest one there:
+    Under a value every fingerprint is paired with the smallest one there:
     the links left out join the same fingerprints through that one."""
     flipped = [F.col("fp").bitwiseXOR(F.lit(int(np.uint64(1 << bit).astype(np.int64))))
                for bit in range(BITS)]
-    table = fingerprints.select("fp", F.explode(F.array("fp", *flipped)).alias("entry"))
-    matches = table.withColumn("near", F.min("fp").over(Window.partitionBy("entry")))
-    distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("near")))
-    return matches.filter((distance > 0) & (distance <= MAX_DISTANCE)).select("fp", "near")
+    table = fingerprints.select("fp", F.explode(F.array("fp", *flipped)).alias("value"))
+    matches = table.withColumn("near", F.min("fp").over(Window.partitionBy("value")))
+    return matches.filter(_distance("fp", "near").between(1, MAX_DISTANCE)).select("fp", "near")
+
+
+def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Pairs (fp, near) that link all of the distinct ``fp`` within two bits."""
+    fp = F.col("fp")
+    # Counting stops one past the limit, so no entry is ever gathered whole.
+    rank = F.row_number().over(Window.partitionBy("entry").orderBy("fp"))
+    table = (fingerprints.select("fp", F.explode(F.array(*_halves(fp))).alias("entry"))
+             .withColumn("rank", rank).filter(F.col("rank") <= crowded + 1)
+             .groupBy("entry").agg(F.collect_list("fp").alias("members")))
+    lookups = fingerprints.select(
+        "fp", F.explode(F.concat(*[_lookups(h) for h in _halves(fp)])).alias("entry"))
+    found = F.when(F.size("members") <= crowded, F.col("members")) \
+             .otherwise(F.array(F.lit(None).cast("bigint")))
+    met = stored(lookups.join(table, "entry").select("fp", F.explode(found).alias("near"))
+                 .filter(F.col("near").isNull() | _distance("fp", "near").between(1, MAX_DISTANCE)),
+                 "near-fingerprints")
+    in_crowds = met.filter("near IS NULL").select("fp").distinct()
+    return met.filter("near IS NOT NULL").unionByName(_pairs_by_midpoint(in_crowds))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -65,14 +66,28 @@ def test_groups_equal_brute_force(documents):
     assert len(set(groups.values())) < len(groups) - 20  # the copies are linked
 
 
-def test_every_pair_within_two_bits_is_connected(spark):
+def neighbours(rnd, base, n):
+    return {base} | {base ^ (1 << rnd.randrange(63)) ^ (1 << rnd.randrange(63)) for _ in range(n)}
+
+
+def same_half(rnd, shift, n):
+    """Fingerprints that share one half; many also have others within two bits."""
+    half = rnd.getrandbits(31) << (32 - shift)
+    free = {rnd.getrandbits(31) for _ in range(n)}
+    free |= {v ^ (1 << rnd.randrange(31)) ^ (1 << rnd.randrange(31)) for v in free}
+    return {half | v << shift for v in free}
+
+
+@pytest.mark.parametrize("crowded", [0, 3, 64])
+def test_every_pair_within_two_bits_is_connected(spark, crowded):
     rnd = random.Random(5)
-    base = rnd.getrandbits(63)
-    values = {base} | {base ^ (1 << rnd.randrange(63)) ^ (1 << rnd.randrange(63))
-                       for _ in range(150)} | {rnd.getrandbits(63) for _ in range(50)}
-    fingerprints = {v: v for v in values}
+    values = (neighbours(rnd, rnd.getrandbits(63), 150) | {rnd.getrandbits(63) for _ in range(50)}
+              | same_half(rnd, 0, 60) | same_half(rnd, 32, 60) | {0, 1, 6, -1, -2 ** 63})
+    fingerprints = {v: v & MASK for v in values}
     table = spark.createDataFrame([(v,) for v in values], "fp bigint")
-    linked = {r.node: r.component for r in components(near_pairs(table)).collect()}
+    pairs = near_pairs(table, crowded)
+    assert all(0 < ((r.fp ^ r.near) & MASK).bit_count() <= 2 for r in pairs.collect())
+    linked = {r.node: r.component for r in components(pairs).collect()}
     assert {v: linked.get(v, v) for v in values} == plain_groups(fingerprints)
 
 
