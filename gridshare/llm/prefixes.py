@@ -264,7 +264,11 @@ def prefix_tree(turns: DataFrame) -> DataFrame:
     parents = over_edges.select(F.col("shared").alias("parent_shared"),
                                 F.col("conv_id").alias("known_parent"))
     every = nodes.filter("shared is null").unionByName(over_edges)
-    return every.join(parents, "parent_shared", "left").select(
+    # Most nodes have their parent in the block; in a join they would share one NULL key.
+    known = F.lit(None).cast("bigint")
+    inner = every.filter("parent_shared is null").withColumn("known_parent", known)
+    outer = every.filter("parent_shared is not null").join(parents, "parent_shared", "left")
+    return inner.unionByName(outer).select(
         "conv_id", "depth", F.coalesce("known_parent", "parent_conv_id").alias("parent_conv_id"),
         "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256"))

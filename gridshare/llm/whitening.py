@@ -171,12 +171,27 @@ def moments(vectors: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return n, total, summed / max(n, 1) - np.outer(shift, shift)
 
 
+def deviations(vectors: np.ndarray, n: int, total: np.ndarray) -> list[int]:
+    """Sum of (n * x - total) ** 2 over the dimensions of each vector x, exact at any ``n``.
+
+    With x and the mean taken from a whole number in between, the large factor ``n``
+    comes in only once per vector, in Python's integers."""
+    middle = np.array([round(int(s) / n) for s in total], np.int64)
+    apart, rest = vectors - middle, total - n * middle
+    widest = float(np.abs(apart).max(initial=0))
+    if widest * max(widest, float(np.abs(rest).max(initial=0))) * max(1, len(total)) > 2 ** 62:
+        apart, rest = apart.astype(object), rest.astype(object)
+    squares, products = (apart * apart).sum(axis=1), apart @ rest
+    own = sum(int(r) ** 2 for r in rest)
+    return [n * n * int(s) - 2 * n * int(p) + own for s, p in zip(squares, products)]
+
+
 def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     """(vec_id, component, n, deviation, whitened, explained, identity_error).
 
     One row per vector and component, numbered from 1 by falling variance.
     ``deviation`` is the exact sum of (n * x - S) ** 2 over the dimensions, S being
-    their sums; ``explained`` the component's share of the whole variance;
+    their sums, a decimal as it outgrows 64 bits with many vectors; ``explained`` the component's share of the whole variance;
     ``identity_error`` how far the whitened values' covariance is from the identity.
     Directions without variance have no component, so equal vectors, a single one
     or none give no rows."""
@@ -186,14 +201,10 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     scaled, mean = directions / np.sqrt(values), total / max(n, 1)
     explained = values / (np.trace(covariance) or 1)
 
-    @F.arrow_udf("struct<deviation: long, whitened: array<double>>")
+    @F.arrow_udf("struct<deviation: decimal(38,0), whitened: array<double>>")
     def projected(rows: pa.Array) -> pa.Array:
         x = _matrix(rows)
-        apart = n * x - total
-        # Python's integers where the sum could leave 64 bits; too large a result fails.
-        if np.abs(apart.astype(float)).max(initial=0) ** 2 * max(1, x.shape[1]) > 2 ** 62:
-            apart = apart.astype(object)
-        deviation = pa.array((apart ** 2).sum(axis=1), pa.int64())
+        deviation = pa.array(deviations(x, n, total), pa.decimal128(38, 0))
         white = pa.array(list((x - mean) @ scaled), pa.list_(pa.float64()))
         return pa.StructArray.from_arrays([deviation, white], ["deviation", "whitened"])
 
@@ -213,5 +224,8 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
 
 
 def run_whitened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All embeddings projected on their eight strongest components, whitened."""
-    return whiten(read_table(spark, data_dir, "embeddings"))
+    """All embeddings projected on their eight strongest components, whitened.
+
+    A ``deviation`` that does not fit into 64 bits is NULL."""
+    white = whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))

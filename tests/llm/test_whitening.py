@@ -67,6 +67,15 @@ def test_whitened_values_equal_a_plain_version(spark):
     assert 0 <= found[0].identity_error < 1e-9
 
 
+@pytest.mark.parametrize("n,reach", [(3, 50), (10 ** 10, 900), (10 ** 6, 2 ** 40)])
+def test_deviations_are_exact_whatever_the_number_of_vectors(n, reach):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-reach, reach, (20, 6)) + 100_000
+    total = rng.integers(99_000 * n, 101_000 * n, 6)
+    plain = [sum((n * int(c) - int(s)) ** 2 for c, s in zip(v, total)) for v in x]
+    assert whitening.deviations(x, n, total) == plain
+
+
 def test_vectors_without_variance_have_no_components(spark):
     def rows(*vectors):
         return spark.createDataFrame([("x", i, v, "y") for i, v in enumerate(vectors)], EMBEDDING)
