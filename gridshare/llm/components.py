@@ -5,6 +5,10 @@ side of the smaller nodes, then from the side of the larger ones, until every
 node hangs directly on the smallest node of its component.  The passes are
 joins and aggregations; no component is gathered in one task, and only two
 numbers per pass reach the driver.
+
+Every intermediate table is written and read back, not checkpointed: a checkpoint keeps
+the planner's estimate of its size, which each join multiplies by the other side's.  Over
+the passes that number grows to millions of digits and fills the driver's memory.
 """
 
 from __future__ import annotations
@@ -12,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.session import shared_folder
+from gridshare.llm.common import stored
 
 
 def _tied(directed: DataFrame) -> DataFrame:
     """Tie the neighbours ``b`` of each ``a`` to the least of ``a`` and them."""
     # Both join sides are materialised, so that a node with very many
     # neighbours is split over several tasks.
-    directed = directed.checkpoint()
-    least = (directed.groupBy("a").agg(F.min("b").alias("m"))
-             .select("a", F.least("a", "m").alias("m")).checkpoint())
+    directed = stored(directed, "directed-links")
+    least = stored(directed.groupBy("a").agg(F.min("b").alias("m"))
+                   .select("a", F.least("a", "m").alias("m")), "least-neighbours")
     return directed.join(least, "a")
 
 
@@ -49,14 +53,14 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns; direction, repeats and self-links do not
     matter, and rows with a NULL end are no links.  ``component`` is the
     smallest node reachable.  An empty table gives an empty table."""
-    shared_folder(links.sparkSession)
     first, second = links.columns
-    links = (links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"),
-                          (F.col(first) != F.col(second)).alias("linked"))
-             .filter("linked").select("a", "b").distinct().checkpoint())
+    links = stored(links.select(F.greatest(first, second).alias("a"),
+                                F.least(first, second).alias("b"),
+                                (F.col(first) != F.col(second)).alias("linked"))
+                   .filter("linked").select("a", "b").distinct(), "links")
     state = _state(links)
     while state[0]:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = stored(_small_star(_large_star(links)), "links")
         before, state = state, _state(links)
         if state == before:
             break
