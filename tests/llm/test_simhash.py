@@ -100,6 +100,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert components(links.limit(0)).count() == 0
 
 
+def test_size_estimates_do_not_grow_with_the_passes(spark):
+    found = components(spark.range(100).selectExpr("id AS x", "id + 1 AS y"))
+    assert found.count() == 100
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 40
+
+
 def test_one_document_of_each_group_stays(documents):
     rows = [(4, "a b c d"), (2, "a b c d"), (2, "a b c d"), (None, "a b c d"),
             (None, "alone without any number"), (None, "alone without any number"),
