@@ -17,7 +17,6 @@ seeded with the folder's raw rows; their load time is the latest
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -42,7 +41,7 @@ def arrival_order() -> list[Column]:
             F.col("position").asc()]
 
 
-# Slices of a backfill that are written at the same time.
+# Groups of a backfill's slices that are written at the same time.
 SLICES_AT_ONCE = 8
 
 
@@ -144,14 +143,15 @@ def newest_fetch(records: DataFrame) -> DataFrame:
 
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
                         slices_at_once: int = SLICES_AT_ONCE) -> int:
-    """Store every record, repeated keys included, each slice on its own.
+    """Store every record, repeated keys included, slice by slice.
 
     A slice (run, first and last day requested) with a page that is stored from an
     earlier fetch was fetched again: its records replace all that it had.  Otherwise
     new pages join the slice's stored ones.  Slices whose pages are stored completely
     are skipped, so a restarted backfill loads only what is missing.  The pending
-    records are numbered once and staged by slice, and each slice's job reads just
-    its own.  Returns the number of records stored."""
+    records are numbered once and staged in groups of slices, twice as many as are
+    written at the same time; each slice's folders are moved into place on their own.
+    Returns the number of records stored."""
     table.ensure()
     spark, page = records.sparkSession, [SLICE, "page_id", "fetched_at"]
     records = newest_fetch(records).withColumn(SLICE, slice_name()).checkpoint(eager=True)
@@ -162,34 +162,36 @@ def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datet
             .checkpoint(eager=True))
     complete = held.groupBy(*page).agg(F.sum("n").alias("n"))
     pending = offered.join(complete, [*page, "n"], "left_anti").select(SLICE).distinct()
+    groups = 2 * max(1, slices_at_once)
+    pending = (number_rows(pending, [F.col(SLICE)], "place")
+               .select(SLICE, (F.col("place") % groups).alias("of_group")))
     earlier = held.select(SLICE, "page_id", F.col("fetched_at").alias("before"))
     again = (offered.join(earlier, [SLICE, "page_id"]).filter("before < fetched_at")
              .select(SLICE).distinct())
-    joined = (stored.join(pending, SLICE, "left_semi").join(again, SLICE, "left_anti")
+    joined = (stored.join(pending, SLICE).join(again, SLICE, "left_anti")
               .join(offered.select(SLICE, "page_id"), [SLICE, "page_id"], "left_anti")
               .withColumnRenamed("page_id", "source_page_id"))
-    new, count = with_new_ids(table, records.join(pending, SLICE, "left_semi"))
-    rows = as_raw_rows(new, load_time, SLICE)
-    rows = rows.unionByName(joined.select(*rows.columns)).withColumnRenamed(SLICE, "of_slice")
+    new, count = with_new_ids(table, records.join(pending, SLICE))
+    rows = as_raw_rows(new, load_time, SLICE, "of_group")
+    # Only folders that get a row are replaced, so each that a slice had gets one.
+    marks = (held.select(SLICE, F.col(RAW_PARTITION).cast("timestamp_ntz").alias("period"))
+             .distinct().join(pending, SLICE))
+    rows = (rows.unionByName(joined.select(*rows.columns))
+            .unionByName(marks, allowMissingColumns=True))
     staged = f"{fresh_folder(spark, 'backfill')}/pending"
-    rows.write.partitionBy("of_slice").parquet(staged)
-
+    rows.write.partitionBy("of_group").parquet(staged)
     ready = spark.read.schema(rows.schema).parquet(staged)
-    filled = ready.select("of_slice", month_start(F.col("period")).alias("month")).distinct()
-    emptied = defaultdict(list)
-    for name, month in (held.join(pending, SLICE, "left_semi").select(SLICE, RAW_PARTITION)
-                        .distinct().join(filled, (F.col(SLICE) == F.col("of_slice"))
-                                         & F.col(RAW_PARTITION).eqNullSafe(F.col("month")),
-                                         "left_anti").collect()):
-        emptied[name].append(month)
-
-    def load(one) -> None:
-        name = one[SLICE]
-        part = ready.filter(F.col("of_slice") == name).drop("of_slice")
-        table.replace_slice(part, name, emptied.get(name, ()))
+
+    def load(group) -> None:
+        part = ready.filter(F.col("of_group") == group["of_group"]).drop("of_group")
+        if group["slices"] == 1:
+            table.replace_slice(part, group["first"])
+        else:
+            table.replace_slices(part)
 
     with ThreadPoolExecutor(max(1, slices_at_once)) as pool:
-        list(pool.map(load, pending.toLocalIterator()))
+        list(pool.map(load, pending.groupBy("of_group").agg(
+            F.count("*").alias("slices"), F.min(SLICE).alias("first")).collect()))
     return count
 
 

@@ -114,7 +114,7 @@ class RawTable:
             if not known:
                 return self.spark.createDataFrame([], STORED_SCHEMA)
             rows = reader.option("basePath", self.path).parquet(*known)
-        # A replaced folder that has no rows any more holds one row without an id.
+        # A replaced folder also holds a row without an id, in case it has no other.
         return rows.filter(F.col("id").isNotNull())
 
     def current(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
@@ -209,19 +209,15 @@ class RawTable:
         """Append rows (raw columns plus any lineage)."""
         append_rows(self._stored_rows(rows, F.lit(ADDED)), self.path, [RAW_PARTITION, SLICE])
 
-    def replace_slice(self, rows: DataFrame, name: str,
-                      emptied: Iterable[dt.date | None] = ()) -> None:
-        """Store ``rows`` in place of all that the slice ``name`` had.
-
-        ``emptied`` are months with earlier rows of the slice and no new ones.  Spark
-        moves the new folders into place when all are written; a failure before
-        leaves the old."""
-        # Only folders with new rows are replaced, so a month that the slice no
-        # longer reaches gets a row without an id.
-        marks = self.spark.createDataFrame([(m,) for m in emptied], f"{RAW_PARTITION} date")
-        marks = marks.select(*[
-            F.col(f.name) if f.name == RAW_PARTITION
-            else F.lit(name if f.name == SLICE else None).cast(f.dataType).alias(f.name)
-            for f in STORED_SCHEMA.fields])
-        overwrite_partitions(self._stored_rows(rows, F.lit(name)).unionByName(marks), self.path,
+    def replace_slice(self, rows: DataFrame, name: str) -> None:
+        """Store ``rows`` in place of all that the slice ``name`` had."""
+        self.replace_slices(rows.withColumn(SLICE, F.lit(name)))
+
+    def replace_slices(self, rows: DataFrame) -> None:
+        """Store ``rows``, which name their slices, in place of all that these had.
+
+        Spark moves the new folders into place one by one when all are written; a
+        failure before leaves the old.  Folders without new rows stay: a month that a
+        slice no longer reaches needs a row without an id."""
+        overwrite_partitions(self._stored_rows(rows, F.col(SLICE)), self.path,
                              [RAW_PARTITION, SLICE])
