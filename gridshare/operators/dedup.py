@@ -7,7 +7,9 @@ order, so the result never depends on partitioning or arrival in tasks.
 Plan: ``row_number`` over the key, filtered to 1.  Spark turns this into a
 ``WindowGroupLimit`` that keeps one row per key inside every map task before
 the shuffle, so a key repeated millions of times ships at most one row per
-task -- a hot key cannot overload one reducer.
+task -- a hot key cannot overload one reducer.  That step sorts all rows of its
+task, and a task that reads a large file can have very many.  So the rows are first
+dealt out by their columns that differ most, which a hot key's rows do as well.
 """
 
 from __future__ import annotations
@@ -21,12 +23,15 @@ from gridshare.schemas import KEY_COLUMNS
 
 
 def keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
-               order: Sequence[Column] | None = None) -> DataFrame:
-    """Keep the first row of each key under ``order`` (default: lowest id)."""
+               order: Sequence[Column] | None = None,
+               spread: Sequence[str] = ("id",)) -> DataFrame:
+    """Keep the first row of each key under ``order`` (default: lowest id).
+
+    ``spread`` names columns in which most rows differ, those of one key too."""
     order = list(order) if order else [F.col("id").asc()]
     w = Window.partitionBy(*keys).orderBy(*order)
     rank = "__dedup_rank"
-    return (df.withColumn(rank, F.row_number().over(w))
+    return (df.repartition(*spread).withColumn(rank, F.row_number().over(w))
               .filter(F.col(rank) == 1)
               .drop(rank))
 

@@ -87,7 +87,8 @@ def new_records(batch: DataFrame, stored_keys: DataFrame,
     """The batch rows an insert-if-absent writes: the first arrival of each
     fully non-NULL key that is not stored, and every row with a NULL part."""
     complete = batch.filter(full_key())
-    first = keep_first(complete, KEY_COLUMNS, order or arrival_order())
+    spread = ["id"] if order else ["page_id", "position"]
+    first = keep_first(complete, KEY_COLUMNS, order or arrival_order(), spread)
     fresh = key_anti_join(first, stored_keys)
     return fresh.unionByName(batch.filter(~full_key()))
 

@@ -127,3 +127,12 @@ def test_zone_duplicate_share_matches_brute_force(skewed):
     got = {(r["month"], r["respondent"]): [r["keys"], r["multi_zone_keys"]]
            for r in zone_duplicate_share(df).collect()}
     assert got == {k: v for k, v in per_group.items()}
+
+
+def test_rows_are_dealt_out_before_the_first_sort(skewed, spark, tmp_path):
+    """One task may read a whole file, but must not sort all of it."""
+    skewed[1].coalesce(1).write.parquet(f"{tmp_path}/raw")
+    plan = dedup_first(spark.read.parquet(f"{tmp_path}/raw"))._jdf.queryExecution() \
+        .sparkPlan().toString()
+    scan_side = plan[plan.rindex("WindowGroupLimit"):]
+    assert "Exchange" in scan_side or "Repartition" in scan_side
