@@ -26,7 +26,8 @@ def _tied(directed: DataFrame) -> DataFrame:
     directed = stored(directed, "directed-links")
     least = stored(directed.groupBy("a").agg(F.min("b").alias("m"))
                    .select("a", F.least("a", "m").alias("m")), "least-neighbours")
-    return directed.join(least, "a")
+    # Both grow with the links: neither is sent whole to every task.
+    return directed.join(least.hint("merge"), "a")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -107,7 +107,10 @@ def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
         "fp", F.explode(F.concat(*[_lookups(h) for h in _halves(fp)])).alias("entry"))
     found = F.when(F.size("members") <= crowded, F.col("members")) \
              .otherwise(F.array(F.lit(None).cast("bigint")))
-    met = stored(lookups.join(table, "entry").select("fp", F.explode(found).alias("near"))
+    # The planner takes the lookups for as small as the table they are made from, and
+    # would send all 66 of every fingerprint to each task by way of the driver.
+    met = stored(lookups.join(table.hint("merge"), "entry")
+                 .select("fp", F.explode(found).alias("near"))
                  .filter(F.col("near").isNull() | _distance("fp", "near").between(1, MAX_DISTANCE)),
                  "near-fingerprints")
     in_crowds = met.filter("near IS NULL").select("fp").distinct()
@@ -128,14 +131,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")),
                       "distinct-fingerprints")
     linked = components(near_pairs(distinct.select("fp")))
-    rooted = stored(distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+    # All these tables grow with the documents, so none is sent whole to every task.
+    linked = linked.withColumnRenamed("node", "fp").hint("merge")
+    rooted = stored(distinct.join(linked, "fp", "left")
                     .select("fp", "first_id", F.coalesce("component", "fp").alias("root")),
                     "rooted-fingerprints")
     least = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")),
                    "component-ids")
-    named = stored(rooted.join(least, "root").select("fp", "component_id", "root"),
+    named = stored(rooted.join(least.hint("merge"), "root").select("fp", "component_id", "root"),
                    "named-fingerprints")
-    return marked.join(named, "fp")
+    return marked.join(named.hint("merge"), "fp")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -151,7 +156,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFr
                               F.struct(*documents.columns).alias("document"))
     keys = ["id_key", "text_key"]  # one shuffle serves the join and the window
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return (packed.join(kept, keys).withColumn("copy", first).filter("copy = 1")
+    return (packed.join(kept.hint("merge"), keys).withColumn("copy", first).filter("copy = 1")
             .select("document.*"))
 
 

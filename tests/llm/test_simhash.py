@@ -9,6 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from gridshare.llm import simhash
+from gridshare.llm.common import stored
 from gridshare.llm.components import components
 from gridshare.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs
 
@@ -106,6 +108,19 @@ def test_size_estimates_do_not_grow_with_the_passes(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 40
 
 
+def test_lookups_are_not_sent_whole_to_every_task(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().sparkPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    fingerprints = stored(spark.range(300).select(F.xxhash64("id").alias("fp")), "some")
+    near_pairs(fingerprints).count()
+    assert "SortMergeJoin" in plans["near-fingerprints"]
+
+
 def test_one_document_of_each_group_stays(documents):
     rows = [(4, "a b c d"), (2, "a b c d"), (2, "a b c d"), (None, "a b c d"),
             (None, "alone without any number"), (None, "alone without any number"),
