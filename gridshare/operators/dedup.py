@@ -4,12 +4,11 @@ NULL key parts compare equal here (unlike the key anti-join), so rows with
 NULL parts form their own groups.  The survivor is chosen by an explicit total
 order, so the result never depends on partitioning or arrival in tasks.
 
-Plan: ``row_number`` over the key, filtered to 1.  Spark turns this into a
-``WindowGroupLimit`` that keeps one row per key inside every map task before
-the shuffle, so a key repeated millions of times ships at most one row per
-task -- a hot key cannot overload one reducer.  That step sorts all rows of its
-task, and a task that reads a large file can have very many.  So the rows are first
-dealt out by their columns that differ most, which a hot key's rows do as well.
+Plan: ``row_number`` over the key, filtered to 1, in two steps.  Rows are first dealt
+out by the columns that differ most, and each share keeps one row per key: a key
+repeated millions of times is spread over all tasks and leaves only a few rows per task
+for the second step, which gathers each key.  Both steps sort the rows of a task, so
+there are as many tasks as it takes for none to get more than about ``TASK_ROWS``.
 """
 
 from __future__ import annotations
@@ -21,19 +20,33 @@ from pyspark.sql import functions as F
 
 from gridshare.schemas import KEY_COLUMNS
 
+TASK_ROWS = 500_000
+SHARES = 64  # per task, so that tasks get nearly equal numbers of rows
+
+
+def _first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = "__dedup_rank"
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, number).filter(F.col(rank) == 1).drop(rank)
+
 
 def keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
                order: Sequence[Column] | None = None,
                spread: Sequence[str] = ("id",)) -> DataFrame:
     """Keep the first row of each key under ``order`` (default: lowest id).
 
-    ``spread`` names columns in which most rows differ, those of one key too."""
+    ``spread`` names columns in which most rows differ, those of one key too.  The rows
+    are counted at once; of a plain Parquet table the files' footers tell."""
     order = list(order) if order else [F.col("id").asc()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    rank = "__dedup_rank"
-    return (df.repartition(*spread).withColumn(rank, F.row_number().over(w))
-              .filter(F.col(rank) == 1)
-              .drop(rank))
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = -(-df.count() // TASK_ROWS)
+    # Up to the session's own number Spark may still merge small tasks.
+    fixed = [tasks] if tasks > usual else []
+    share = "__dedup_share"
+    shares = F.pmod(F.xxhash64(*spread), F.lit(SHARES * max(tasks, usual)))
+    dealt = df.withColumn(share, shares).repartition(*fixed, share)
+    kept = _first(dealt, [share, *keys], order).drop(share)
+    return _first(kept.repartition(*fixed, *keys), keys, order)
 
 
 def dedup_first(raw: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:

@@ -75,4 +75,5 @@ def run_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_history(read_raw(spark, data_dir),
-                         feed.arriving_records(read_feed_pages(spark, data_dir)))
+                         feed.arriving_records(read_feed_pages(spark, data_dir))
+                         .checkpoint(eager=True))

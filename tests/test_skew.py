@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import pytest
 
+from gridshare.operators import dedup
 from gridshare.operators.dedup import dedup_first
 from gridshare.operators.profiling import value_revisions, zone_conflicts
 from gridshare.plans.loads import key_anti_join
@@ -136,3 +137,13 @@ def test_rows_are_dealt_out_before_the_first_sort(skewed, spark, tmp_path):
         .sparkPlan().toString()
     scan_side = plan[plan.rindex("WindowGroupLimit"):]
     assert "Exchange" in scan_side or "Repartition" in scan_side
+
+
+def test_more_rows_give_more_tasks(skewed, monkeypatch):
+    """Each task sorts its rows, so their number must not grow with the table."""
+    rows, df = skewed
+    expected = sorted(tuple(r) for r in dedup_first(df).collect())
+    monkeypatch.setattr(dedup, "TASK_ROWS", 100)
+    many = dedup_first(df)
+    assert many.rdd.getNumPartitions() == N // 100
+    assert sorted(tuple(r) for r in many.collect()) == expected
