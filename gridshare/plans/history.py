@@ -4,24 +4,24 @@ Late and revised rows change the marts afterwards.  Rebuilding the mart for
 every request would repeat the whole work each time; instead every change is
 kept as a step.  A key's surviving row holds from its load until a row with a
 lower id is loaded, so each (day, label) value, and each day's total, is a step
-function of time, and a request reads the step of its moment.
+function of time, and a request reads the step of its moment.  Steps and requests of a
+day and label are sorted by time together, so each request meets one step and not all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridshare.functions.calendar import month_spine, month_start
 from gridshare.functions.shares import percent_of
 from gridshare.operators.dedup import keep_first
 from gridshare.schemas import KEY_COLUMNS
 from gridshare.sources.tables import read_dashboard_requests, read_raw
 
 SIDES = ("seen", "current")
-END = "9999-12-31 00:00:00"
+SUMS = ("rows", "value", "known")
 
 
 def survivor_changes(raw: DataFrame) -> DataFrame:
@@ -46,57 +46,73 @@ def survivor_changes(raw: DataFrame) -> DataFrame:
             .select("day", "type_name", "c.*").filter("at is not null and day is not null"))
 
 
+def chart_value(sums: dict[str, Column]) -> Column:
+    """What a chart shows for these sums: NULL without a row, else its ``value``, which
+    is NULL if no row has one."""
+    return F.when(sums["rows"] > 0,
+                  F.struct(F.when(sums["known"] > 0, sums["value"]).alias("value")))
+
+
 def steps(changes: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Running sums per group: ``value`` holds from ``at`` to before ``until``."""
-    summed = changes.groupBy(*groups, "at").agg(*[F.sum(c).alias(c)
-                                                  for c in ("rows", "value", "known")])
+    """Running sums per group: ``shown`` holds from ``at`` to the group's next step."""
+    summed = changes.groupBy(*groups, "at").agg(*[F.sum(c).alias(c) for c in SUMS])
     order = Window.partitionBy(*groups).orderBy("at")
-    run = {c: F.sum(c).over(order) for c in ("rows", "value", "known")}
-    return (summed.select(*groups, "at", F.lead("at").over(order).alias("until"),
-                          run["rows"].alias("rows"),
-                          F.when(run["known"] > 0, run["value"]).alias("value"))
-            .filter("rows > 0"))
+    return summed.select(*groups, "at", F.struct(chart_value(
+        {c: F.sum(c).over(order) for c in SUMS}).alias("shown")).alias("step"))
+
+
+def asked_days(requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per request and day: whether the day is in its chart's range then and now."""
+    # One row with the load that first brought each calendar day.
+    days = (changes.groupBy("day").agg(F.min("at").alias("since"))
+            .agg(F.collect_list(F.struct("day", "since")).alias("days")))
+    moment = F.col("requested_at").cast("timestamp_ntz")
+    known = {"seen": F.filter("days", lambda d: d["since"] <= moment), "current": F.col("days")}
+    ranges = requests.withColumn("one", F.lit(0)).join(
+        F.broadcast(days.withColumn("one", F.lit(0))), "one").select(
+        "request_id", "labels", moment.alias("at"), "days",
+        *[F.coalesce(own, end(known[side]["day"])).alias(f"{side}_{name}") for side in SIDES
+          for name, own, end in (("lo", F.col("start_day"), F.array_min),
+                                 ("hi", F.col("end_day"), F.array_max))])
+    within = [F.coalesce(F.col("day").between(F.col(f"{side}_lo"), F.col(f"{side}_hi")),
+                         F.lit(False)).alias(f"in_{side}") for side in SIDES]
+    return (ranges.withColumn("day", F.explode(F.col("days")["day"]))
+            .select("request_id", "labels", "at", "day", *within).filter("in_seen or in_current"))
 
 
 def chart_as_seen(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Per request, day and label: value and share in the chart of the rows
     loaded by then (``seen_``) and in the chart of all rows (``current_``)."""
     changes = survivor_changes(raw).checkpoint(eager=True)
-    labels = steps(changes, ["day", "type_name"]).withColumn("total", F.lit(False))
-    totals = (steps(changes, ["day"]).withColumn("type_name", F.lit(None).cast("string"))
-              .withColumn("total", F.lit(True)))
-    mart = labels.unionByName(totals).withColumn("month", month_start(F.col("day")))
-
-    # One row with the load that first brought each calendar day.
-    days = (changes.groupBy("day").agg(F.min("at").alias("since"))
-            .agg(F.collect_list(F.struct("day", "since")).alias("days")))
-    charts = requests.select(
-        "request_id", "labels", "start_day", "end_day",
-        F.explode(F.array(*[F.struct(F.lit(side).alias("side"), at.cast("timestamp_ntz")
-                                     .alias("moment"))
-                            for side, at in zip(SIDES, (F.col("requested_at"), F.lit(END)))]))
-        .alias("c")).select("*", "c.*", F.lit(0).alias("one"))
-    known = F.transform(F.filter("days", lambda d: d["since"] <= F.col("moment")),
-                        lambda d: d["day"])
-    charts = charts.join(F.broadcast(days.withColumn("one", F.lit(0))), "one").select(
-        "request_id", "labels", "side", "moment",
-        F.coalesce("start_day", F.array_min(known)).alias("lo"),
-        F.coalesce("end_day", F.array_max(known)).alias("hi"),
-        F.array_min(known).alias("first"), F.array_max(known).alias("last"))
-    span = month_spine(F.greatest("lo", "first"), F.least("hi", "last"))
+    # A day's total is one more series of that day.
+    series = changes.withColumn("total", F.lit(False)).unionByName(
+        changes.withColumn("type_name", F.lit(None).cast("string"))
+        .withColumn("total", F.lit(True)))
+    groups = ["day", "total", "type_name"]
+    now = series.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in SUMS]).select(
+        *groups, chart_value({c: F.col(c) for c in SUMS}).alias("now"))
     chosen = (F.col("total") | (F.coalesce(F.size("labels"), F.lit(0)) <= 0)
               | F.coalesce(F.array_contains("labels", F.col("type_name")), F.lit(False)))
-    rows = (charts.withColumn("month", F.explode(span)).join(mart, "month")
-            .filter(F.col("day").between(F.col("lo"), F.col("hi")) & chosen)
-            .filter((F.col("at") <= F.col("moment"))
-                    & (F.col("until").isNull() | (F.col("until") > F.col("moment")))))
-    day_total = F.max(F.when(F.col("total"), F.col("value"))).over(
-        Window.partitionBy("request_id", "side", "day"))
-    shares = rows.withColumn("day_total", day_total).filter("not total").withColumn(
-        "share_pct", percent_of(F.col("value"), F.col("day_total"), "null", "daily total"))
-    return shares.groupBy("request_id", "day", "type_name").agg(
-        *[F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{name}")
-          for side in SIDES for c, name in (("value", "value"), ("share_pct", "share_pct"))])
+    asked = (asked_days(requests, changes).join(now, "day").filter(chosen).drop("labels")
+             .withColumn("asked", F.lit(True)))
+    # All that follows stays within a day, so this is the only shuffle of these rows.
+    both = (steps(series, groups).withColumn("asked", F.lit(False))
+            .unionByName(asked, allowMissingColumns=True).repartition("day"))
+    so_far = (Window.partitionBy(*groups).orderBy("at", "asked")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    then = F.last("step", ignorenulls=True).over(so_far)
+    rows = both.withColumn("then", then).filter("asked").select(
+        "request_id", *groups, F.when(F.col("in_seen"), F.col("then.shown")).alias("seen"),
+        F.when(F.col("in_current"), F.col("now")).alias("current"))
+    chart = Window.partitionBy("day", "request_id")
+    totals = {side: F.max(F.when(F.col("total"), F.col(f"{side}.value"))).over(chart)
+              for side in SIDES}
+    shares = (rows.select("*", *[total.alias(f"{side}_total") for side, total in totals.items()])
+              .filter("not total and (seen is not null or current is not null)"))
+    return shares.groupBy("request_id", "day", "type_name").agg(*[
+        F.max(column).alias(f"{side}_{name}") for side in SIDES
+        for name, column in (("value", F.col(f"{side}.value")), ("share_pct", percent_of(
+            F.col(f"{side}.value"), F.col(f"{side}_total"), "null", "daily total")))])
 
 
 def run_chart_as_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from gridshare.plans.history import chart_as_seen
 from gridshare.plans.marts import daily_share
 from gridshare.plans.serving import date_bounds, share_series
 from gridshare.plans.staging import stg_energy_data
+from gridshare.schemas import RAW_SCHEMA
 from gridshare.sources.tables import read_raw
 
 D = dt.date
@@ -45,3 +46,21 @@ def test_equals_a_mart_of_each_moment(spark, small_dir):
     assert len({k[0] for k in found}) == 4
     for key, values in expected.items():
         assert found[key] == pytest.approx(values, nan_ok=True), key
+
+
+def test_a_request_does_not_meet_every_load(spark):
+    """200 loads of one day and 200 requests between them, made up for this test."""
+    day, start = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    raw = spark.createDataFrame(
+        [(i, day, f"OP{i}", "Op", "SUN", "Solar", "Central", "Central", 1, "MWh",
+          start + dt.timedelta(hours=i)) for i in range(200)], RAW_SCHEMA)
+    requests = spark.createDataFrame(
+        [(i, start + dt.timedelta(hours=i, minutes=1), None, None, None) for i in range(200)],
+        "request_id bigint, requested_at timestamp_ntz, labels array<string>, start_day date, "
+        "end_day date")
+    charts = chart_as_seen(requests, raw)
+    assert {(r[0], r[3], r[5]) for r in charts.collect()} == {(i, i + 1, 200) for i in range(200)}
+    # A join that compares times looks at every load for every request.
+    joins = [line for line in charts._jdf.queryExecution().sparkPlan().toString().split("\n")
+             if "Join" in line]
+    assert joins and not [line for line in joins if "<=" in line]
