@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,4 +64,4 @@ def test_a_request_does_not_meet_every_load(spark):
     # A join that compares times looks at every load for every request.
     joins = [line for line in charts._jdf.queryExecution().sparkPlan().toString().split("\n")
              if "Join" in line]
-    assert joins and not [line for line in joins if "<=" in line]
+    assert joins and not [line for line in joins if re.search(r"#\d+L? [<>]=? \w+#", line)]
