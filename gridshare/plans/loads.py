@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridshare.functions.calendar import month_start
@@ -137,9 +137,10 @@ def slice_name() -> Column:
 
 def newest_fetch(records: DataFrame) -> DataFrame:
     """Of pages landed from several fetches only the newest one's records."""
-    newest = records.groupBy("page_id").agg(F.max("fetched_at").alias("newest"))
-    return (records.join(newest, "page_id").filter(F.col("fetched_at").eqNullSafe(F.col("newest")))
-            .select(*records.columns))
+    # A window reads its input once; a join with the newest times would parse all bodies twice.
+    newest = F.max("fetched_at").over(Window.partitionBy("page_id"))
+    return (records.withColumn("newest", newest)
+            .filter(F.col("fetched_at").eqNullSafe(F.col("newest"))).drop("newest"))
 
 
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridshare.plans.cycle import refresh_cycle
 
 from gridshare.plans.loads import (historical_backfill, incremental_load, insert_if_absent,
-                                   key_anti_join, load_report, records_of)
+                                   key_anti_join, load_report, newest_fetch, records_of)
 from gridshare.plans.staging import stg_energy_data
 from gridshare.schemas import FEED_PAGE_SCHEMA
 from gridshare.sinks.raw_table import RawTable
@@ -234,6 +234,15 @@ def test_a_slice_fetched_again_replaces_its_rows(spark, workdir):
     assert len({r["id"] for r in table.read().collect()}) == 4
 
 
+def test_finding_the_newest_fetch_parses_bodies_once(spark):
+    pages = fetched(spark, FIRST, 1).union(fetched(spark, AGAIN, 2))
+    records = arriving_records(pages.repartition(2))
+    newest = newest_fetch(records)
+    assert sorted(r["value"] for r in newest.collect()) == [1, 2, 3]
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (records, newest)]
+    assert plans[0].count("Generate posexplode") == plans[1].count("Generate posexplode") == 1
+
+
 def test_later_pages_of_one_fetch_join_their_slice(spark, workdir):
     table = table_at(spark, workdir)
     second = fetched(spark, [rec("2024-01-01", "CISO", "WND", "5")], 1, page_id=2)
