@@ -33,6 +33,8 @@ from gridshare.sources.tables import read_load_runs, table_path
 from gridshare.sources import pages as feed
 
 DEFAULT_TRIGGER = "30 minutes"
+# More fetched pages than this are not sent to every task.
+BROADCAST_PAGES = 1_000_000
 
 
 def page_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
@@ -91,6 +93,17 @@ def winning_records(table: RawTable, records: DataFrame,
             .select(*fresh.columns))
 
 
+def without_records(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """The pages that gave none of ``records``, found without parsing a body.
+
+    The fetches that did are sent to every task if they are few enough, so that no
+    body moves."""
+    gave = records.select("page_id", "fetched_at").distinct()
+    if gave.count() <= BROADCAST_PAGES:
+        gave = F.broadcast(gave)
+    return pages.join(gave, gave.columns, "left_anti").select(*pages.columns)
+
+
 class IngestBatch:
     """The per-micro-batch load, usable as a ``foreachBatch`` function.
 
@@ -115,7 +128,7 @@ class IngestBatch:
             incoming = incoming.unionByName(waited)
         records = feed.arriving_records(incoming).checkpoint(eager=True)
         months = months_of(records)
-        table.quarantine(incoming)
+        table.quarantine(without_records(incoming, records))
         if months:
             latest = incoming.agg(F.max("fetched_at")).first()[0]
             new, _ = with_new_ids(table, winning_records(table, records, months))

@@ -103,6 +103,18 @@ def test_replay_quarantines_bad_pages_once(spark, workdir):
     assert got == [(90, "error_status"), (91, "malformed")]
 
 
+def test_only_pages_without_records_are_audited(spark, workdir, monkeypatch):
+    """Parsing is most of a load's work; pages with records were parsed before."""
+    from gridshare.streaming.ingest import IngestBatch
+
+    pages, runs = landed(spark)
+    audited = []
+    monkeypatch.setattr(RawTable, "quarantine", lambda self, p: audited.extend(
+        r["page_id"] for r in p.collect()))
+    IngestBatch(RawTable(spark, f"{workdir}/raw"), runs)(pages, 0)
+    assert audited == [5]
+
+
 def test_landing_order_and_splits_do_not_change_the_result(spark, workdir):
     from gridshare.streaming.ingest import IngestBatch
 
