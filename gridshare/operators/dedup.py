@@ -39,9 +39,11 @@ def keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
     are counted at once; of a plain Parquet table the files' footers tell."""
     order = list(order) if order else [F.col("id").asc()]
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = -(-df.count() // TASK_ROWS)
-    # Up to the session's own number Spark may still merge small tasks.
-    fixed = [tasks] if tasks > usual else []
+    needed = -(-df.count() // TASK_ROWS)
+    tasks = max(needed, df.sparkSession.sparkContext.defaultParallelism)
+    # Spark merges tasks by their compressed bytes, which say little about their rows.
+    # Only rows that fit in one task are left to it.
+    fixed = [tasks] if needed > 1 else []
     share = "__dedup_share"
     shares = F.pmod(F.xxhash64(*spread), F.lit(SHARES * max(tasks, usual)))
     dealt = df.withColumn(share, shares).repartition(*fixed, share)

@@ -147,3 +147,14 @@ def test_more_rows_give_more_tasks(skewed, monkeypatch):
     many = dedup_first(df)
     assert many.rdd.getNumPartitions() == N // 100
     assert sorted(tuple(r) for r in many.collect()) == expected
+
+
+def test_tasks_are_not_merged_beyond_their_rows(skewed, spark, monkeypatch):
+    """Rows that compress well must not end up in a few tasks."""
+    monkeypatch.setattr(dedup, "TASK_ROWS", 100)
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        tasks = dedup_first(skewed[1]).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert tasks == max(N // 100, spark.sparkContext.defaultParallelism)
