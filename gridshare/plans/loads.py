repeated_fetch_load: choose a backfill's pages before moving their records

Symptom: A backfill shuffled all records to find the newest fetch of each page and again to pick the pending slices, read the highest stored id twice from the seed table, and read the rows of slices that it was about to replace.
Evidence: repeated_fetch_load over 0.01 GB read 2,347,563 rows and shuffled 34 MB; its plan had 80 exchanges.
Fix: Newest fetches and pending slices are found on one row per page, and these pages are sent to the records while they are at most 100,000. The seed's highest id is read once, stored rows are read only where new pages join a slice, and looking for the earliest arrivals skips files of other loads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3620 -> 3334 s, shuffle 6.14 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.75 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 18053 -> 15873 s, shuffle 37.62 -> 24.63 GB, spill 2.85 -> 2.99 GB, read 26.56 -> 16.53 GB, longest task 235 -> 208 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 3627 -> 3499 s, shuffle 6.15 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.75 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -43,6 +43,8 @@ def arrival_order() -> list[Column]:
 
 # Groups of a backfill's slices that are written at the same time.
 SLICES_AT_ONCE = 8
+# More pages than this are not sent to every task.
+BROADCAST_PAGES = 100_000
 
 
 def full_key() -> Column:
@@ -143,6 +145,19 @@ def newest_fetch(records: DataFrame) -> DataFrame:
             .filter(F.col("fetched_at").eqNullSafe(F.col("newest"))).drop("newest"))
 
 
+def records_in(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """The records of ``pages`` (slice, page and fetch time, each once), with the other
+    columns that these have.
+
+    The pages are sent to every task if they are few enough, so that no record moves."""
+    page = [SLICE, "page_id", "fetched_at"]
+    wanted = pages.withColumnsRenamed({c: f"of_{c}" for c in page})
+    if pages.count() <= BROADCAST_PAGES:
+        wanted = F.broadcast(wanted)
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in page]
+    return records.join(wanted, same).drop(*[f"of_{c}" for c in page])
+
+
 def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datetime,
                         slices_at_once: int = SLICES_AT_ONCE) -> int:
     """Store every record, repeated keys included, slice by slice.
@@ -156,8 +171,10 @@ def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datet
     Returns the number of records stored."""
     table.ensure()
     spark, page = records.sparkSession, [SLICE, "page_id", "fetched_at"]
-    records = newest_fetch(records).withColumn(SLICE, slice_name()).checkpoint(eager=True)
-    offered = records.groupBy(*page).agg(F.count("*").alias("n"))
+    records = records.withColumn(SLICE, slice_name()).checkpoint(eager=True)
+    # What to load is decided on one row per page.
+    offered = (newest_fetch(records.groupBy(*page).agg(F.count("*").alias("n")))
+               .checkpoint(eager=True))
     stored = (table.stored().withColumnRenamed("source_page_id", "page_id")
               .join(offered.select(SLICE).distinct(), SLICE, "left_semi"))
     held = (stored.groupBy(*page, RAW_PARTITION).agg(F.count("*").alias("n"))
@@ -170,16 +187,21 @@ def historical_backfill(table: RawTable, records: DataFrame, load_time: dt.datet
     earlier = held.select(SLICE, "page_id", F.col("fetched_at").alias("before"))
     again = (offered.join(earlier, [SLICE, "page_id"]).filter("before < fetched_at")
              .select(SLICE).distinct())
-    joined = (stored.join(pending, SLICE).join(again, SLICE, "left_anti")
-              .join(offered.select(SLICE, "page_id"), [SLICE, "page_id"], "left_anti")
-              .withColumnRenamed("page_id", "source_page_id"))
-    new, count = with_new_ids(table, records.join(pending, SLICE))
+
+    def staying(rows: DataFrame) -> DataFrame:
+        """Of stored rows or pages those that new pages of their slice join."""
+        return (rows.join(pending, SLICE).join(again, SLICE, "left_anti")
+                .join(offered.select(SLICE, "page_id"), [SLICE, "page_id"], "left_anti"))
+
+    new, count = with_new_ids(table, records_in(records, offered.drop("n").join(pending, SLICE)))
     rows = as_raw_rows(new, load_time, SLICE, "of_group")
+    if not staying(held).isEmpty():
+        joined = staying(stored).withColumnRenamed("page_id", "source_page_id")
+        rows = rows.unionByName(joined.select(*rows.columns))
     # Only folders that get a row are replaced, so each that a slice had gets one.
     marks = (held.select(SLICE, F.col(RAW_PARTITION).cast("timestamp_ntz").alias("period"))
              .distinct().join(pending, SLICE))
-    rows = (rows.unionByName(joined.select(*rows.columns))
-            .unionByName(marks, allowMissingColumns=True))
+    rows = rows.unionByName(marks, allowMissingColumns=True)
     staged = f"{fresh_folder(spark, 'backfill')}/pending"
     rows.write.partitionBy("of_group").parquet(staged)
     ready = spark.read.schema(rows.schema).parquet(staged)

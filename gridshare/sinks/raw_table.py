@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,14 +121,15 @@ class RawTable:
     def current(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
         """Stored rows as they count now: of continuously loaded keys the earliest."""
         stored = self.stored(months)
-        whole = F.coalesce("continuous", F.lit(False))
+        # Plain columns reach the scan, which then skips the files of other loads.
+        whole = F.col("continuous")
         for column in KEY_COLUMNS:
             whole = whole & F.col(column).isNotNull()
         # The month is part of the key's day; naming it lets a filter on months
         # reach the scan.
         first = keep_first(stored.filter(whole), [RAW_PARTITION, *KEY_COLUMNS],
                            [F.col(c).asc() for c in ARRIVAL])
-        return first.unionByName(stored.filter(~whole))
+        return first.unionByName(stored.filter(~F.coalesce(whole, F.lit(False))))
 
     def read_all(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
         """Seed and stored rows, with their month, optionally of some months only."""
@@ -183,15 +185,17 @@ class RawTable:
         return self.spark.read.parquet(f"{self.path}_quarantine")
 
     # -- ids --------------------------------------------------------------
+    @cached_property
+    def seed_max(self) -> int:
+        """The seed's highest id, read once since the seed never changes."""
+        return self.seed.agg(F.max("id")).first()[0] or 0
+
     def max_id(self) -> int:
         """The highest id given out so far, read from one small file per load."""
         if path_exists(self.spark, self.ids_path):
             taken = self.spark.read.schema("id bigint").parquet(self.ids_path)
-        elif self.seed is not None:
-            taken = self.seed
-        else:
-            return 0
-        return taken.agg(F.max("id")).first()[0] or 0
+            return taken.agg(F.max("id")).first()[0] or 0
+        return 0 if self.seed is None else self.seed_max
 
     def take_ids(self, last: int) -> None:
         """Note that ids up to ``last`` are given out, before any row has them."""

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from gridshare.plans.cycle import refresh_cycle
 
 from gridshare.plans.loads import (historical_backfill, incremental_load, insert_if_absent,
-                                   key_anti_join, load_report, newest_fetch, records_of)
+                                   key_anti_join, load_report, newest_fetch, records_in,
+                                   records_of, slice_name)
 from gridshare.plans.staging import stg_energy_data
 from gridshare.schemas import FEED_PAGE_SCHEMA
-from gridshare.sinks.raw_table import RawTable
+from gridshare.sinks.raw_table import SLICE, RawTable
 from gridshare.sinks.warehouse import Warehouse
 from gridshare.sources.pages import arriving_records
 from gridshare.streaming.ingest import IngestBatch
@@ -243,6 +244,24 @@ def test_finding_the_newest_fetch_parses_bodies_once(spark):
     assert plans[0].count("Generate posexplode") == plans[1].count("Generate posexplode") == 1
 
 
+def test_records_of_unknown_page_or_time_are_loaded(spark, workdir):
+    records = arriving_records(fetched(spark, AGAIN, 1))
+    for i, column in enumerate(("page_id", "fetched_at")):
+        table = table_at(spark, f"{workdir}/{i}")
+        unknown = records.withColumn(column, F.lit(None).cast(records.schema[column].dataType))
+        assert historical_backfill(table, unknown, LOAD_TIME) == 3
+        assert values(table) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_choosing_pages_does_not_move_their_records(spark):
+    records = arriving_records(fetched(spark, AGAIN, 1)).withColumn(SLICE, slice_name())
+    records = records.unionByName(records.withColumn("page_id", F.lit(2).cast("bigint"))).checkpoint()
+    pages = records.filter("page_id = 1").select(SLICE, "page_id", "fetched_at").distinct()
+    chosen = records_in(records, pages.withColumn("of_group", F.lit(0)).checkpoint())
+    assert [r["page_id"] for r in chosen.collect()] == [1, 1, 1]
+    assert "Exchange hashpartitioning" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_later_pages_of_one_fetch_join_their_slice(spark, workdir):
     table = table_at(spark, workdir)
     second = fetched(spark, [rec("2024-01-01", "CISO", "WND", "5")], 1, page_id=2)

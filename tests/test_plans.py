@@ -52,6 +52,16 @@ def test_period_filter_prunes_stored_month_partitions(spark, raw, workdir):
     assert sorted(r["id"] for r in kept.collect()) == [5, 6, 7, 8, 9]
 
 
+def test_looking_for_the_earliest_arrivals_skips_other_loads(spark, raw, workdir):
+    from gridshare.sinks.raw_table import RawTable
+
+    table = RawTable(spark, f"{workdir}/raw").ensure()
+    table.append(raw)
+    text = plan(table.read())
+    assert "IsNotNull(continuous)" in text
+    assert table.read().count() == raw.count()
+
+
 def partition_filters(text: str) -> str:
     start = text.index("PartitionFilters: [") + len("PartitionFilters: [")
     return text[start:text.index("]", start)]
