@@ -130,6 +130,19 @@ def test_zone_duplicate_share_matches_brute_force(skewed):
     assert got == {k: v for k, v in per_group.items()}
 
 
+def test_only_common_keys_are_shuffled_twice(skewed, monkeypatch):
+    rows, df = skewed
+
+    def shuffles(kept):
+        return kept._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
+
+    usual = shuffles(dedup_first(df)) - shuffles(df)
+    monkeypatch.setattr(dedup, "TASK_ROWS", N)  # the hot key has a third of these
+    assert (usual, shuffles(dedup_first(df)) - shuffles(df)) == (1, 2)
+    expected = sorted(min(g, key=lambda r: r[0]) for g in by_key(rows).values())
+    assert sorted(tuple(r) for r in dedup_first(df).collect()) == expected
+
+
 def test_rows_are_dealt_out_before_the_first_sort(skewed, spark, tmp_path):
     """One task may read a whole file, but must not sort all of it."""
     skewed[1].coalesce(1).write.parquet(f"{tmp_path}/raw")
