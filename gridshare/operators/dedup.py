value_history: keep each figure's reports in one task for all steps

Symptom: Finding the last report of each moment shuffled the reports by figure and moment, and ordering the versions shuffled them again by figure.
Evidence: value_history over 0.01 GB shuffled 72 MB, with 5 exchanges, 4 windows and 3 sorts in its plan.
Fix: The step that keeps one report per moment can deal rows out by some of its key columns. It now gathers whole figures, so the versions are found in the same tasks and order. Figures with very many reports are still thinned out in many tasks first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1732 -> 1341 s, shuffle 8.62 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9197 -> 6621 s, shuffle 52.63 -> 19.49 GB, spill 2.49 -> 2.85 GB, read 7.76 -> 7.60 GB, longest task 208 -> 233 s, peak JVM execution memory of a task 2517 -> 1711 MB; with hot keys, at 1 GB of input CPU 1758 -> 1311 s, shuffle 8.62 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -49,14 +49,17 @@ def _count_rows(df: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
 
 def keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
                order: Sequence[Column] | None = None,
-               spread: Sequence[str] = ("id",)) -> DataFrame:
+               spread: Sequence[str] = ("id",),
+               gather: Sequence[str] | None = None) -> DataFrame:
     """Keep the first row of each key under ``order`` (default: lowest id).
 
-    ``spread`` names columns in which most rows differ, those of one key too.  The rows
-    are counted at once."""
+    ``spread`` names columns in which most rows differ, those of one key too.  Rows equal
+    in ``gather``, some of the keys (default: all), end up in one task, so that a window
+    over these columns needs no further shuffle.  The rows are counted at once."""
     order = list(order) if order else [F.col("id").asc()]
+    gather = list(gather or keys)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, common = _count_rows(df, keys)
+    rows, common = _count_rows(df, gather)
     needed = -(-rows // TASK_ROWS)
     tasks = max(needed, df.sparkSession.sparkContext.defaultParallelism)
     # Spark merges tasks by their compressed bytes, which say little about their rows.
@@ -65,9 +68,10 @@ def keep_first(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
     if common:
         share = "__dedup_share"
         shares = F.pmod(F.xxhash64(*spread), F.lit(SHARES * max(tasks, usual)))
-        dealt = df.withColumn(share, F.when(_key_group(keys).isin(common), shares))
-        df = _first(dealt.repartition(*fixed, *keys, share), [*keys, share], order).drop(share)
-    return _first(df.repartition(*fixed, *keys), keys, order)
+        dealt = df.withColumn(share, F.when(_key_group(gather).isin(common), shares))
+        df = _first(dealt.repartition(*fixed, *gather, share), [*gather, share,
+                    *[k for k in keys if k not in gather]], order).drop(share)
+    return _first(df.repartition(*fixed, *gather), keys, order)
 
 
 def dedup_first(raw: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:

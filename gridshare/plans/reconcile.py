@@ -60,7 +60,7 @@ def value_history(stored: DataFrame, landed: DataFrame) -> DataFrame:
         reports(landed, "fetched_at", "page_id", "position").withColumn("source", F.lit(1)))
     # One report per moment leaves a figure as many rows as there were loads.
     last = keep_first(every, [*FIGURE, "at"], [F.col("source").desc(), F.col("place").desc()],
-                      ["place"])
+                      ["place"], gather=FIGURE)
     order = Window.partitionBy(*FIGURE).orderBy("at")
     changed = F.lag("value").over(order).isNull() | (F.lag("value").over(order) != F.col("value"))
     return last.withColumn("changed", changed).filter("changed").select(

@@ -12,12 +12,14 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridshare.operators import dedup
 from gridshare.operators.dedup import dedup_first
 from gridshare.operators.profiling import value_revisions, zone_conflicts
 from gridshare.plans.loads import key_anti_join
 from gridshare.plans.marts import daily_share
+from gridshare.plans.reconcile import value_history
 from gridshare.plans.staging import stg_energy_data
 from gridshare.schemas import RAW_SCHEMA
 
@@ -143,6 +145,20 @@ def test_only_common_keys_are_shuffled_twice(skewed, monkeypatch):
     assert sorted(tuple(r) for r in dedup_first(df).collect()) == expected
 
 
+def test_value_history_gathers_each_figure_once(skewed, spark, monkeypatch):
+    df = skewed[1].withColumn("inserted_at", F.col("inserted_at") + F.make_dt_interval(
+        F.lit(0), F.lit(0), (F.col("id") % 50).cast("int")))
+    landed = spark.createDataFrame([], "period timestamp_ntz, respondent string, fueltype string, "
+                                   "timezone string, value int, fetched_at timestamp_ntz, "
+                                   "page_id bigint, position int")
+    usual = value_history(df, landed)
+    plan = usual._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = sorted(tuple(r) for r in usual.collect())
+    monkeypatch.setattr(dedup, "TASK_ROWS", N)  # the hot figures are spread first
+    assert sorted(map(tuple, value_history(df, landed).collect())) == found and found
+
+
 def test_rows_are_dealt_out_before_the_first_sort(skewed, spark, tmp_path):
     """One task may read a whole file, but must not sort all of it."""
     skewed[1].coalesce(1).write.parquet(f"{tmp_path}/raw")
